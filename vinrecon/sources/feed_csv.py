@@ -1,7 +1,7 @@
 """The ';'-separated feed file: read it as text, write the corrected feed, its backup and the report.
 
 CSV options are chosen so a write followed by a read gives the same strings back: ``''`` is written
-as ``""`` and read back as ``''`` (an unquoted empty field is null), spaces at either end are kept,
+as ``""`` and read back as ``''``, null is an unquoted empty field, spaces at either end are kept,
 and a value holding ``;``, ``"`` or a line break is quoted with ``"`` doubled inside.
 """
 
@@ -28,7 +28,9 @@ _CSV_OPTIONS = {
 }
 
 _WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""', "quoteAll": "false", "lineSep": "\n"}
-_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": "", "mode": "FAILFAST"}
+# On read, a quoted empty field is '' and an unquoted one is null: the null marker is set to a
+# character that never occurs in the feed, so '' is not turned into null.
+_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "mode": "FAILFAST"}
 
 
 def read_feed(spark: SparkSession, path: str, columns, multi_line: bool = False) -> DataFrame:
@@ -96,4 +98,4 @@ def read_written_feed(spark: SparkSession, path: str, columns) -> DataFrame:
 
 def file_date(source_file_col) -> F.Column:
     """The date in a feed file name such as ``feed_20240131.csv``."""
-    return F.to_date(F.regexp_extract(source_file_col, r"(\d{8})", 1), "yyyyMMdd")
+    return F.try_to_date(F.regexp_extract(source_file_col, r"(\d{8})", 1), "yyyyMMdd")
