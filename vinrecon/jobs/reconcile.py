@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.daily import run_daily
-from ..plans.reconcile import reconcile_run
+from ..plans.reconcile import read_run_outputs, reconcile_files, reconcile_run, write_runs
 from ..session import new_work_dir
-from ..sources.tables import load_reconcile_inputs
+from ..sources.tables import load_master_tables, load_reconcile_inputs
 from ._sql import CONSENT_CHANGES, FEED_COLUMN_LIST, NORMALIZED_FEED, consent_select, dated_select
 
 AS_OF = date(2026, 1, 1)
@@ -127,3 +127,27 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts at each stage of one run."""
     inputs, result = _result(spark, tables_dir)
     return result.summary(inputs.feed)
+
+
+def multi_day_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every daily feed file reconciled in date order (as_of its file date, 90 days), carrying the backlog.
+
+    Writes one output folder per run (partitioned by run date) and the versioned backlog, from
+    which the snapshot after any run is a filter; returns the written outputs.
+    """
+    inputs = load_reconcile_inputs(spark, tables_dir)
+    result = reconcile_files(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, LOOKBACK_DAYS)
+    root = new_work_dir(spark, "multi-day")
+    write_runs(result, root)
+    return read_run_outputs(spark, root, result.columns)
+
+
+def scheduled_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily entry point: backup, corrected feed, statuses, audit report, then the next backlog.
+
+    The whole feed table is the day's input; returns the audit report as written.
+    """
+    inputs = load_reconcile_inputs(spark, tables_dir)
+    done = run_daily(spark, inputs, new_work_dir(spark, "daily"), run_id="run-20260101", as_of=AS_OF,
+                     days=LOOKBACK_DAYS, masters=load_master_tables(spark, tables_dir))
+    return done.report()

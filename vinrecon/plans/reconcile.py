@@ -304,3 +304,17 @@ def reconcile_files(
 def _small(runs: DataFrame, n_runs: int) -> DataFrame:
     """The run table with a broadcast hint, given its row count is within bounds."""
     return F.broadcast(runs) if n_runs <= _BROADCAST_RUNS_LIMIT else runs
+
+
+def write_runs(result: ReconcileResult, root: str) -> dict[str, str]:
+    """Write every run's output (one folder per run date), the run table and the versioned backlog."""
+    paths = {"output": f"{root}/output", "runs": f"{root}/runs", "backlog": f"{root}/backlog_history"}
+    result.runs.write.mode("overwrite").parquet(paths["runs"])
+    result.output_rows().write.mode("overwrite").partitionBy("run_date").parquet(paths["output"])
+    result.backlog_history.write.mode("overwrite").parquet(paths["backlog"])
+    return paths
+
+
+def read_run_outputs(spark, root: str, columns) -> DataFrame:
+    """The written outputs of all runs, run date first."""
+    return spark.read.parquet(f"{root}/output").select(F.col("run_date").cast("date"), *columns)
