@@ -151,3 +151,11 @@ def scheduled_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     done = run_daily(spark, inputs, new_work_dir(spark, "daily"), run_id="run-20260101", as_of=AS_OF,
                      days=LOOKBACK_DAYS, masters=load_master_tables(spark, tables_dir))
     return done.report()
+
+
+def backlog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versioned backlog of the multi-day reconcile: each row with the run date that parked it
+    (null for rows already in the backlog) and the run date that closed it (null while pending)."""
+    inputs = load_reconcile_inputs(spark, tables_dir)
+    result = reconcile_files(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, LOOKBACK_DAYS)
+    return result.dated_history()

@@ -80,6 +80,14 @@ class ReconcileResult:
         """The backlog after the last run: every row kept, released vins closed, parked rows pending."""
         return backlog_snapshot(self.backlog_history, self.n_runs - 1, self.columns)
 
+    def dated_history(self) -> DataFrame:
+        """The versioned backlog with run dates: ``parked_on`` and ``closed_on`` (null when not)."""
+        runs = _small(self.runs, self.n_runs)
+        parked = runs.select(F.col("run_idx").alias("parked_idx"), F.col("run_date").alias("parked_on"))
+        closed = runs.select(F.col("run_idx").alias("closed_idx"), F.col("run_date").alias("closed_on"))
+        return (self.backlog_history.join(parked, "parked_idx", "left").join(closed, "closed_idx", "left")
+                .select(*self.columns, STATE_COLUMN, "parked_on", "closed_on"))
+
     def changed_vins(self, run_idx: int | None = None) -> DataFrame:
         """Distinct vins whose survey consent the override changed (of one run, or of all runs)."""
         rows = self.merged.where(override_condition())
@@ -310,7 +318,10 @@ def write_runs(result: ReconcileResult, root: str) -> dict[str, str]:
     """Write every run's output (one folder per run date), the run table and the versioned backlog."""
     paths = {"output": f"{root}/output", "runs": f"{root}/runs", "backlog": f"{root}/backlog_history"}
     result.runs.write.mode("overwrite").parquet(paths["runs"])
-    result.output_rows().write.mode("overwrite").partitionBy("run_date").parquet(paths["output"])
+    # Rebalance lets adaptive execution pack small runs together and split a large one, so each
+    # run folder gets few files without any run being forced through a single task.
+    result.output_rows().hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date") \
+        .parquet(paths["output"])
     result.backlog_history.write.mode("overwrite").parquet(paths["backlog"])
     return paths
 
