@@ -15,6 +15,7 @@ from ..functions import (
     override_condition,
 )
 from ..schemas import CHANNEL_CONSENTS, CODE_COLUMNS, PUBLIC_TYPE, STATE_COLUMN, feed_columns_of
+from .skew import DEFAULT_HOT_VINS, match_split
 
 # Feed dates that a register delivery date replaces, and the one that takes its noon form.
 DAY_DATE_COLUMNS: tuple[str, ...] = ("valid_from", "delivery_date", "survey_consent_date")
@@ -50,14 +51,15 @@ def delivered_keys(deliveries: DataFrame, keys: DataFrame, key: str = "vin") ->
     return deliveries.select(key).join(keys.select(key), key, "left_semi").distinct()
 
 
-def split_by_match(feed: DataFrame, deliveries: DataFrame, key: str = "vin") -> tuple[DataFrame, DataFrame]:
+def split_by_match(feed: DataFrame, deliveries: DataFrame, key: str = "vin",
+                   hot_values=DEFAULT_HOT_VINS) -> tuple[DataFrame, DataFrame]:
     """(delivered, undelivered): a partition of the feed by presence of its key in the register.
 
     Semi and anti joins never multiply rows, however often a key repeats in the register. The
-    register side is reduced to its distinct keys before the shuffle.
+    register side is reduced to its distinct keys before the shuffle, and rows with a hot key
+    value (the blank vin) are matched without one.
     """
-    register_keys = deliveries.select(key).distinct()
-    return feed.join(register_keys, key, "left_semi"), feed.join(register_keys, key, "left_anti")
+    return match_split(feed, deliveries, key, hot_values)
 
 
 def delivery_dates(deliveries: DataFrame, keys: DataFrame | None = None, key: str = "vin") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import clean_mobile, is_blank, is_day_text, override_condition
 from ..schemas import FEED_COLUMNS
 from ..sources.feed_csv import file_date
+from .skew import flag_match
 
 
 def repeated_rows_per_key(raw_feed: DataFrame, key_expr, key: str = "vin") -> DataFrame:
@@ -75,10 +76,9 @@ def lag_quantiles(pairs: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def match_rate_per_file(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per feed file: rows, rows whose vin is in the register, and their share."""
-    keys = deliveries.select("vin").distinct().withColumn("_hit", F.lit(1))
-    joined = feed.select("source_file", "vin").join(keys, "vin", "left")
-    return joined.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("_hit").alias("delivered_rows")
+    flagged = flag_match(feed.select("source_file", "vin"), deliveries, "_hit")
+    return flagged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_hit"), 1)).alias("delivered_rows")
     ).withColumn("match_rate", F.col("delivered_rows") / F.col("rows"))
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from ..functions import override_condition
 from ..operators.feed import drop_public, normalize_feed, override_consent, overwrite_dates
+from ..operators.skew import DEFAULT_HOT_VINS, match_split
 from ..schemas import (
     PRIVATE_TYPE,
     STATE_COLUMN,
@@ -169,11 +170,14 @@ def reconcile_runs(
     resend_requests: DataFrame,
     days: int = DEFAULT_LOOKBACK_DAYS,
     n_runs: int | None = None,
+    hot_vins=DEFAULT_HOT_VINS,
 ) -> ReconcileResult:
     """Reconcile feed rows tagged with ``run_idx`` against runs ``(run_idx, run_date)``.
 
     ``run_idx`` runs from 0 to n-1 in date order; ``run_date`` is each run's ``as_of``. The
     backlog holds the feed columns and ``processed``. Unknown feed columns pass through.
+    Feed rows with a ``hot_vins`` value (the blank vin by default) are matched against the
+    register without a shuffle.
     """
     if n_runs is None:
         n_runs = runs.count()
@@ -182,9 +186,7 @@ def reconcile_runs(
     small_runs = _small(runs, n_runs)
 
     clean = normalize_feed(feed.select("run_idx", *columns)).select(F.col("run_idx").cast("int"), *columns)
-    register_keys = deliveries.select("vin").distinct()
-    delivered = clean.join(register_keys, "vin", "left_semi")
-    undelivered = clean.join(register_keys, "vin", "left_anti")
+    delivered, undelivered = match_split(clean, deliveries, "vin", hot_vins)
 
     state = backlog.select(*columns, F.col(STATE_COLUMN))
     pending_private = ~F.col(STATE_COLUMN) & (F.col("vehicle_type") == PRIVATE_TYPE)
