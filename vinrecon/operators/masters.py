@@ -57,30 +57,33 @@ def end_customer_emails(corporate_sales: DataFrame, customers: DataFrame) -> Dat
     )
 
 
-def best_emails(buyers: DataFrame, contacts: DataFrame, ends: DataFrame) -> DataFrame:
-    """Distinct (vin, customer_code, best_email) for buyer rows (vin, customer_code, email).
-
-    The result for a sale is the set of its first-stage e-mails that are not blank, plus, when any
-    first-stage e-mail is blank, the fallback of every end-customer e-mail of the vin (the default
-    address when there is none). That is the same set as trying every (contact, end customer)
-    combination, without ever forming those pairs.
+def with_best_email(rows: DataFrame, contacts: DataFrame, ends: DataFrame, own: str = "email",
+                    out: str = "best_email") -> DataFrame:
+    """Add the contact e-mail of each row (vin and buyer e-mail ``own``) in one pass.
+
+    Only rows that need a fallback join it: rows whose buyer e-mail is blank join the corporate
+    contacts of their vin, and rows whose first-stage e-mail is still blank join the end-customer
+    e-mails of their vin. The joins are keyed on the vin and a constant flag, so a row that needs
+    nothing meets no partner and is never multiplied. The result for a row is the set of e-mails
+    that trying every (contact, end customer) combination would give, without forming the pairs.
     """
-    own = buyers.where(~is_blank("email")).select(
-        "vin", "customer_code", best_email_stage1(F.col("email"), F.lit(None).cast("string")).alias("stage1")
-    )
-    no_own = (
-        buyers.where(is_blank("email")).select("vin", "customer_code", "email")
-        .join(contacts.select("vin", "contact_email").distinct(), "vin", "left")
-        .select("vin", "customer_code", best_email_stage1(F.col("email"), F.col("contact_email")).alias("stage1"))
-    )
-    stage1 = own.unionByName(no_own)
-    kept = stage1.where(~is_blank("stage1")).select("vin", "customer_code", F.col("stage1").alias("best_email"))
-    needs_fallback = stage1.where(is_blank("stage1")).select("vin", "customer_code").distinct()
-    fallback = (
-        needs_fallback.join(ends.select("vin", "email").distinct(), "vin", "left")
-        .select("vin", "customer_code", best_email_fallback(F.col("email")).alias("best_email"))
+    contact_side = contacts.select("vin", F.col("contact_email").alias("_contact")).distinct() \
+        .withColumn("_needs_contact", F.lit(True))
+    end_side = ends.select("vin", F.col("email").alias("_end")).distinct().withColumn("_needs_end", F.lit(True))
+    staged = (
+        rows.withColumn("_needs_contact", is_blank(own))
+        .join(contact_side, ["vin", "_needs_contact"], "left")
+        .withColumn("_stage1", best_email_stage1(F.col(own), F.col("_contact")))
+        .withColumn("_needs_end", is_blank("_stage1"))
+        .join(end_side, ["vin", "_needs_end"], "left")
     )
-    return kept.unionByName(fallback).distinct()
+    best = F.when(F.col("_needs_end"), best_email_fallback(F.col("_end"))).otherwise(F.col("_stage1"))
+    return staged.withColumn(out, best).drop("_needs_contact", "_contact", "_stage1", "_needs_end", "_end")
+
+
+def best_emails(buyers: DataFrame, contacts: DataFrame, ends: DataFrame) -> DataFrame:
+    """Distinct (vin, customer_code, best_email) for buyer rows (vin, customer_code, email)."""
+    return with_best_email(buyers, contacts, ends).select("vin", "customer_code", "best_email").distinct()
 
 
 def with_model(vehicles: DataFrame, models: DataFrame) -> DataFrame:

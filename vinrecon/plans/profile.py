@@ -33,13 +33,13 @@ from ..functions import (
     with_dial_code,
 )
 from ..operators.masters import (
-    best_emails,
     contact_emails,
     eligible_sales,
     end_customer_emails,
     exclude_keys,
     known_city_customers,
     with_model,
+    with_best_email,
     with_policy,
 )
 from ..sources.tables import MasterTables
@@ -76,14 +76,12 @@ def customer_profile(masters: MasterTables, keys: DataFrame | None = None) -> Da
         "customer_id", "id_type", "customer_code", "name", "surname", "landline", "mobile",
         F.col("email").alias("buyer_email"), "person_type", "opt_in",
     )
-    rows = sales.join(buyers, ["customer_id", "id_type"], "inner")
-
-    emails = best_emails(
-        rows.select("vin", "customer_code", F.col("buyer_email").alias("email")),
+    rows = with_best_email(
+        sales.join(buyers, ["customer_id", "id_type"], "inner"),
         contact_emails(masters.corporate_sales, masters.corporate_contacts),
         end_customer_emails(masters.corporate_sales, masters.customers),
+        own="buyer_email",
     )
-    rows = rows.join(emails, ["vin", "customer_code"], "inner")
 
     t, m = clean_landline("landline"), clean_mobile("mobile")
     consent = decode_opt_in("opt_in")
