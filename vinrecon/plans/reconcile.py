@@ -316,15 +316,18 @@ def _small(runs: DataFrame, n_runs: int) -> DataFrame:
     return F.broadcast(runs) if n_runs <= _BROADCAST_RUNS_LIMIT else runs
 
 
-def write_runs(result: ReconcileResult, root: str) -> dict[str, str]:
-    """Write every run's output (one folder per run date), the run table and the versioned backlog."""
-    paths = {"output": f"{root}/output", "runs": f"{root}/runs", "backlog": f"{root}/backlog_history"}
+def write_runs(result: ReconcileResult, root: str, history: bool = True) -> dict[str, str]:
+    """Write every run's output (one folder per run date), the run table and, unless ``history``
+    is false, the versioned backlog."""
+    paths = {"output": f"{root}/output", "runs": f"{root}/runs"}
     result.runs.write.mode("overwrite").parquet(paths["runs"])
     # Rebalance lets adaptive execution pack small runs together and split a large one, so each
     # run folder gets few files without any run being forced through a single task.
     result.output_rows().hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date") \
         .parquet(paths["output"])
-    result.backlog_history.write.mode("overwrite").parquet(paths["backlog"])
+    if history:
+        paths["backlog"] = f"{root}/backlog_history"
+        result.backlog_history.write.mode("overwrite").parquet(paths["backlog"])
     return paths
 
 

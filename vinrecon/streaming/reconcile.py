@@ -32,7 +32,7 @@ def reconcile_stream(
     resend_requests: DataFrame,
     days: int = DEFAULT_LOOKBACK_DAYS,
     fmt: str = "parquet",
-    max_files_per_trigger: int | None = 32,
+    max_files_per_trigger: int | None = 64,
 ):
     """Run the reconciliation stream over what has landed, then stop; returns the finished query.
 
@@ -46,11 +46,14 @@ def reconcile_stream(
             return
         base = store.latest_backlog()
         backlog = spark.read.parquet(base) if base else initial_backlog
-        result = reconcile_files(batch, backlog, deliveries, resend_requests, days)
-        run_dir = store.run_dir(run_id)
-        paths = write_runs(result, run_dir)
-        backlog_path = store.backlog_dir(run_id)
-        result.next_backlog().write.mode("overwrite").parquet(backlog_path)
+        rows = batch.persist()
+        try:
+            result = reconcile_files(rows, backlog, deliveries, resend_requests, days)
+            paths = write_runs(result, store.run_dir(run_id), history=False)
+            backlog_path = store.backlog_dir(run_id)
+            result.next_backlog().write.mode("overwrite").parquet(backlog_path)
+        finally:
+            rows.unpersist()
         store.commit(run_id, {"backlog": backlog_path, "paths": paths})
 
     stream = feed_file_stream(spark, landing, schema, fmt, max_files_per_trigger)
