@@ -122,7 +122,14 @@ def run_daily(
 
     base_path = store.latest_backlog()
     backlog = spark.read.parquet(base_path) if base_path else inputs.backlog
-    result = reconcile_run(inputs.feed, backlog, inputs.deliveries, inputs.resend_requests, as_of, days)
+    result = reconcile_run(inputs.feed, backlog, inputs.deliveries, inputs.resend_requests, as_of, days, persist=True)
+    try:
+        return _write_run(spark, store, inputs, result, run_id, as_of, masters, run_ts, stop_after)
+    finally:
+        result.release()
+
+
+def _write_run(spark, store, inputs, result, run_id, as_of, masters, run_ts, stop_after) -> DailyRun:
     run_dir = store.run_dir(run_id)
     paths = {
         "output": f"{run_dir}/output",

@@ -26,6 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +69,12 @@ class ReconcileResult:
     output: DataFrame
     backlog_history: DataFrame
     deliveries: DataFrame
+    persisted: tuple = ()
+
+    def release(self) -> None:
+        """Drop the cached intermediates of a run made with ``persist=True``."""
+        for frame in self.persisted:
+            frame.unpersist()
 
     def output_rows(self) -> DataFrame:
         """The corrected feed rows of every run with its run date."""
@@ -171,13 +178,16 @@ def reconcile_runs(
     days: int = DEFAULT_LOOKBACK_DAYS,
     n_runs: int | None = None,
     hot_vins=DEFAULT_HOT_VINS,
+    persist: bool = False,
 ) -> ReconcileResult:
     """Reconcile feed rows tagged with ``run_idx`` against runs ``(run_idx, run_date)``.
 
     ``run_idx`` runs from 0 to n-1 in date order; ``run_date`` is each run's ``as_of``. The
     backlog holds the feed columns and ``processed``. Unknown feed columns pass through.
     Feed rows with a ``hot_vins`` value (the blank vin by default) are matched against the
-    register without a shuffle.
+    register without a shuffle. With ``persist`` the normalised feed and the tagged backlog are
+    kept (memory, then disk) for callers that write several outputs of one run; call
+    ``release()`` afterwards. A lost executor's cached blocks are recomputed from lineage.
     """
     if n_runs is None:
         n_runs = runs.count()
@@ -186,6 +196,10 @@ def reconcile_runs(
     small_runs = _small(runs, n_runs)
 
     clean = normalize_feed(feed.select("run_idx", *columns)).select(F.col("run_idx").cast("int"), *columns)
+    persisted = []
+    if persist:
+        clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(clean)
     delivered, undelivered = match_split(clean, deliveries, "vin", hot_vins)
 
     state = backlog.select(*columns, F.col(STATE_COLUMN))
@@ -209,6 +223,9 @@ def reconcile_runs(
     release = candidates.join(first_run, "delivered_on").groupBy("vin").agg(F.min("release_idx").alias("release_idx"))
 
     tagged = state.join(release, "vin", "left")
+    if persist:
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(tagged)
     released = tagged.where(pending_private & F.col("release_idx").isNotNull()).select(
         F.col("release_idx").alias("run_idx"), *columns
     )
@@ -260,6 +277,7 @@ def reconcile_runs(
         output=output,
         backlog_history=history,
         deliveries=deliveries,
+        persisted=tuple(persisted),
     )
 
 
@@ -270,12 +288,13 @@ def reconcile_run(
     resend_requests: DataFrame,
     as_of: date,
     days: int = DEFAULT_LOOKBACK_DAYS,
+    persist: bool = False,
 ) -> ReconcileResult:
     """One run over the whole feed with the given ``as_of``. An empty feed gives a backlog-only run."""
     spark = feed.sparkSession
     runs = spark.createDataFrame([(0, as_of)], "run_idx int, run_date date")
     tagged = feed.withColumn("run_idx", F.lit(0))
-    return reconcile_runs(tagged, runs, backlog, deliveries, resend_requests, days, n_runs=1)
+    return reconcile_runs(tagged, runs, backlog, deliveries, resend_requests, days, n_runs=1, persist=persist)
 
 
 def runs_from_files(feed: DataFrame) -> DataFrame:
