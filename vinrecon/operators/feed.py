@@ -47,8 +47,13 @@ def with_pending_flag(df: DataFrame) -> DataFrame:
 
 
 def delivered_keys(deliveries: DataFrame, keys: DataFrame, key: str = "vin") -> DataFrame:
-    """Distinct register keys that also appear in ``keys``, whatever the delivery date."""
-    return deliveries.select(key).join(keys.select(key), key, "left_semi").distinct()
+    """Distinct register keys that also appear in ``keys``, whatever the delivery date.
+
+    Both sides are reduced to distinct keys before the join, so a key repeated on either side
+    (the blank vin of the feed) costs one row per task, not one row per repeat.
+    """
+    register = deliveries.select(key).distinct()
+    return register.join(keys.select(key).distinct(), key, "left_semi")
 
 
 def split_by_match(feed: DataFrame, deliveries: DataFrame, key: str = "vin",

@@ -8,6 +8,7 @@ inside batches) neither loses nor doubles a row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators.feed import normalize_feed, with_pending_flag
@@ -26,8 +27,15 @@ def feed_file_stream(spark: SparkSession, landing: str, schema: StructType, fmt:
     if fmt == "csv":
         from ..sources.feed_csv import _READ_OPTIONS
 
-        return reader.options(**{**_READ_OPTIONS, **(csv_options or {})}).csv(landing)
-    return reader.format(fmt).load(landing)
+        rows = reader.options(**{**_READ_OPTIONS, **(csv_options or {})}).csv(landing)
+    else:
+        rows = reader.format(fmt).load(landing)
+    # A feed file carries only feed columns: its name and arrival time come from the file itself.
+    if "source_file" not in rows.columns:
+        rows = rows.withColumn("source_file", F.col("_metadata.file_name"))
+    if "received_at" not in rows.columns:
+        rows = rows.withColumn("received_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    return rows
 
 
 def ingest_stream(spark: SparkSession, landing: str, schema: StructType, table_path: str, checkpoint: str,
