@@ -25,3 +25,25 @@ def test_match_split_equals_plain_joins(spark, register):
 def test_hot_keys_are_bounded_by_rows(spark):
     left = spark.createDataFrame([("",)] * 40 + [("A",)] * 3 + [("B",)], "vin string")
     assert {r.vin for r in hot_keys(left, "vin", 10).collect()} == {""}
+
+
+def test_hot_buyer_split_gives_the_same_profile(spark):
+    from tests.conftest import data_root, rows_of
+    from vinrecon.plans.profile import PROFILE_COLUMNS, customer_profile
+    from vinrecon.sources.tables import load_master_tables
+
+    masters = load_master_tables(spark, str(data_root() / "odd"))
+    plain = customer_profile(masters).toPandas()
+    split = customer_profile(masters, hot_key_min_rows=2).toPandas()
+    assert rows_of(split, PROFILE_COLUMNS) == rows_of(plain, PROFILE_COLUMNS)
+
+
+def test_split_hot_join_matches_plain_join(spark):
+    from vinrecon.operators.skew import split_hot_join
+
+    left = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i}") for i in range(60)], "id int, k string")
+    right = spark.createDataFrame([("hot", 1), ("hot", 2), ("k3", 3), ("zz", 4)], "k string, v int")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        got = sorted(tuple(r) for r in split_hot_join(left, right, ["k"], how, min_rows=5).collect())
+        want = sorted(tuple(r) for r in left.join(right, ["k"], how).collect())
+        assert got == want, how

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import best_email_fallback, best_email_stage1, gated_vin, is_blank
 from ..functions.vehicle import ISO_DAY_FORMAT
+from .skew import HOT_KEY_MIN_ROWS, split_hot_join
 
 # Dealer codes whose sales never reach the survey report, compared as exact text.
 BLOCKED_DEALERS: tuple[str, ...] = tuple(
@@ -32,13 +33,14 @@ def eligible_sales(vehicles: DataFrame, blocked=BLOCKED_DEALERS) -> DataFrame:
     )
 
 
-def with_buyer(sales: DataFrame, customers: DataFrame, columns=None) -> DataFrame:
+def with_buyer(sales: DataFrame, customers: DataFrame, columns=None, hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """Attach the buyer by id number and id type; a sale without a buyer drops out.
 
-    ``columns`` picks the customer columns to carry (all by default).
+    ``columns`` picks the customer columns to carry (all by default). A buyer with at least
+    ``hot_key_min_rows`` sales (a fleet lessor) is joined without a shuffle.
     """
     cust = customers if columns is None else customers.select("customer_id", "id_type", *columns)
-    return sales.join(cust, ["customer_id", "id_type"], "inner")
+    return split_hot_join(sales, cust, ["customer_id", "id_type"], "inner", min_rows=hot_key_min_rows)
 
 
 def contact_emails(corporate_sales: DataFrame, corporate_contacts: DataFrame) -> DataFrame:

@@ -52,3 +52,52 @@ def flag_match(left: DataFrame, keys: DataFrame, flag: str, key: str = "vin",
     """``left`` with a boolean ``flag``: whether its key is among ``keys``; hot values skip the shuffle."""
     matched, unmatched = match_split(left, keys, key, hot_values)
     return matched.withColumn(flag, F.lit(True)).unionByName(unmatched.withColumn(flag, F.lit(False)))
+
+
+# A join key holding at least this many rows of the large side is treated as hot.
+HOT_KEY_MIN_ROWS = 1_000_000
+# The most rows of the small side that may be broadcast for the hot keys.
+HOT_SIDE_MAX_ROWS = 2_000_000
+
+
+def split_hot_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
+                   min_rows: int = HOT_KEY_MIN_ROWS, max_broadcast_rows: int = HOT_SIDE_MAX_ROWS) -> DataFrame:
+    """Join where keys holding at least ``min_rows`` rows of ``left`` avoid the shuffle.
+
+    The hot keys are found with a grouped count that combines map-side (at most
+    ``rows / min_rows`` of them). The ``right`` rows of those keys are counted; within
+    ``max_broadcast_rows`` they are broadcast and the hot ``left`` rows join them in place, while
+    the other rows take the ordinary shuffle join. Beyond that bound the plain join runs and
+    adaptive execution splits the skewed partitions. ``how`` is one of inner, left, left_semi,
+    left_anti: joins that keep each left row on its own side.
+    """
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type for a hot-key split: {how}")
+    hot = left.groupBy(*on).count().where(F.col("count") >= min_rows).select(*on)
+    hot_count = hot.count()
+    if hot_count == 0:
+        return left.join(right, on, how)
+    hot = F.broadcast(hot.cache())
+    right_hot = right.join(hot, on, "left_semi")
+    if right_hot.count() > max_broadcast_rows:
+        hot.unpersist()
+        return left.join(right, on, how)
+    hot_rows = left.join(hot, on, "left_semi")
+    cold_rows = left.join(hot, on, "left_anti")
+    return hot_rows.join(F.broadcast(right_hot), on, how).unionByName(cold_rows.join(right, on, how))
+
+
+def join_unique_split(left: DataFrame, right: DataFrame, key: str = "vin", how: str = "left",
+                      hot_values=DEFAULT_HOT_VINS) -> DataFrame:
+    """Join ``right`` (one row per key) to ``left``; rows with a hot key value skip the shuffle.
+
+    With one ``right`` row per key, the rows for the hot values are at most one per value, so
+    broadcasting them is bounded whatever the data.
+    """
+    hot = [v for v in (hot_values or ()) if v is not None]
+    if not hot:
+        return left.join(right, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    return left.where(is_hot).join(F.broadcast(right.where(is_hot)), key, how).unionByName(
+        left.where(~is_hot).join(right.where(~is_hot), key, how)
+    )

@@ -38,10 +38,12 @@ from ..operators.masters import (
     end_customer_emails,
     exclude_keys,
     known_city_customers,
+    with_buyer,
     with_model,
     with_best_email,
     with_policy,
 )
+from ..operators.skew import HOT_KEY_MIN_ROWS
 from ..sources.tables import MasterTables
 
 PROFILE_COLUMNS: tuple[str, ...] = (
@@ -56,10 +58,12 @@ LANGUAGE = "SPA"
 FUEL_TYPE = "THERM"
 
 
-def customer_profile(masters: MasterTables, keys: DataFrame | None = None) -> DataFrame:
+def customer_profile(masters: MasterTables, keys: DataFrame | None = None,
+                     hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """The 33-column record per eligible, non-excluded sale with a known buyer, city and model.
 
-    ``keys`` (a frame with ``vin``) restricts the sales first, so only their rows are joined.
+    ``keys`` (a frame with ``vin``) restricts the sales first, so only their rows are joined. A
+    buyer with at least ``hot_key_min_rows`` sales is joined without a shuffle.
     """
     sales = eligible_sales(masters.vehicles)
     if keys is not None:
@@ -77,7 +81,7 @@ def customer_profile(masters: MasterTables, keys: DataFrame | None = None) -> Da
         F.col("email").alias("buyer_email"), "person_type", "opt_in",
     )
     rows = with_best_email(
-        sales.join(buyers, ["customer_id", "id_type"], "inner"),
+        with_buyer(sales, buyers, hot_key_min_rows=hot_key_min_rows),
         contact_emails(masters.corporate_sales, masters.corporate_contacts),
         end_customer_emails(masters.corporate_sales, masters.customers),
         own="buyer_email",
