@@ -115,7 +115,7 @@ def dedupe(df: DataFrame, columns=None) -> DataFrame:
 DEFECTS: tuple[str, ...] = ("blank_vin", "bad_type", "bad_flag", "bad_date", "bad_phone")
 
 
-def row_defects(df: DataFrame) -> DataFrame:
+def row_defects(df: DataFrame, explode: bool = True) -> DataFrame:
     """One row per (feed row, defect) on normalised rows; clean rows give nothing.
 
     The checks are column expressions gathered into an array and exploded, so every row is tested
@@ -132,9 +132,27 @@ def row_defects(df: DataFrame) -> DataFrame:
         "bad_phone": _any(~((F.col(c) == "") | F.col(c).rlike(r"^[0-9]+\z")) for c in ("phone_1", "phone_2")),
     }
     defects = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in checks.items()]))
+    if not explode:
+        return df.withColumn("defects", defects)
     return df.withColumn("defect", F.explode(defects))
 
 
+def quarantine_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, defects): rows with no defect unchanged, and one row per (row, defect).
+
+    The defects are computed once per row; a row goes on when its defect list is empty.
+    """
+    checked = row_defects_listed(df)
+    valid = checked.where(F.size("defects") == 0).drop("defects")
+    defects = checked.where(F.size("defects") > 0).withColumn("defect", F.explode("defects")).drop("defects")
+    return valid, defects
+
+
+def row_defects_listed(df: DataFrame) -> DataFrame:
+    """Each row with ``defects``, the array of its defect names (empty when clean)."""
+    return row_defects(df, explode=False)
+
+
 def _any(conds) -> F.Column:
     conds = list(conds)
     out = conds[0]
@@ -146,5 +164,5 @@ def _any(conds) -> F.Column:
 __all__ = [
     "CHANNEL_CONSENTS", "DAY_DATE_COLUMNS", "DEFECTS", "NOON_DATE_COLUMN", "changed_keys", "dedupe",
     "delivered_keys", "delivery_dates", "drop_public", "normalize_feed", "override_consent", "overwrite_dates",
-    "row_defects", "split_by_match", "with_pending_flag",
+    "quarantine_split", "row_defects", "split_by_match", "with_pending_flag",
 ]
