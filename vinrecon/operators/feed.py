@@ -148,6 +148,22 @@ def quarantine_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, defects
 
 
+def write_validated(df: DataFrame, path: str) -> None:
+    """Check every row once and write it under ``path/quarantined=true`` (with its defects) or
+    ``path/quarantined=false`` (unchanged), in a single pass."""
+    checked = row_defects_listed(df).withColumn("quarantined", F.size("defects") > 0)
+    checked.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+
+
+def read_validated(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """(quarantine, valid) from a folder written by ``write_validated``: one row per (row,
+    defect) in the quarantine, the rows without defects unchanged."""
+    table = spark.read.parquet(path).withColumn("quarantined", F.col("quarantined").cast("boolean"))
+    quarantine = table.where(F.col("quarantined")).withColumn("defect", F.explode("defects")).drop("defects", "quarantined")
+    valid = table.where(~F.col("quarantined")).drop("defects", "quarantined")
+    return quarantine, valid
+
+
 def row_defects_listed(df: DataFrame) -> DataFrame:
     """Each row with ``defects``, the array of its defect names (empty when clean)."""
     return row_defects(df, explode=False)
@@ -164,5 +180,5 @@ def _any(conds) -> F.Column:
 __all__ = [
     "CHANNEL_CONSENTS", "DAY_DATE_COLUMNS", "DEFECTS", "NOON_DATE_COLUMN", "changed_keys", "dedupe",
     "delivered_keys", "delivery_dates", "drop_public", "normalize_feed", "override_consent", "overwrite_dates",
-    "quarantine_split", "row_defects", "split_by_match", "with_pending_flag",
+    "quarantine_split", "read_validated", "row_defects", "split_by_match", "with_pending_flag", "write_validated",
 ]

@@ -1,103 +1,115 @@
-"""Joins that keep a hot key value off the shuffle.
-
-A key value that holds a large share of one side (the blank vin of the feed can hold a third of
-its rows) would send all those rows to one task of a shuffle join. Rows with a listed hot value
-are matched instead against a broadcast of the other side's rows for those values, which are at
-most one per value once the other side is reduced to distinct keys. The other rows take the
-ordinary shuffle join, and adaptive execution still splits any skew nobody listed.
+"""Joins that spread a hot key over many tasks.
+
+A key value that holds a large share of one side (the blank vin of the feed and of the backlog,
+a fleet lessor's customer id) would send all those rows to one task of a shuffle join. Rows with
+a hot key get a salt from a hash of the row (0 .. salts-1) and the other side's rows for hot keys
+are repeated once per salt; the join then runs on (key, salt). Each row still meets every
+partner it would have met, exactly once, so the result is the plain join's. Cold rows get salt 0
+and are neither repeated nor moved differently: one scan and one shuffle per side, as before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Key values known to be hot: the blank vin that feed rows without a vehicle id share.
 BLANK_VIN = ""
 DEFAULT_HOT_VINS: tuple[str, ...] = (BLANK_VIN,)
 
+# How many tasks a hot key is spread over.
+DEFAULT_SALTS = 32
 
-def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """Key values holding at least ``min_rows`` rows: never more than ``rows / min_rows`` of them.
+# A join key holding at least this many rows of the large side is treated as hot.
+HOT_KEY_MIN_ROWS = 1_000_000
+# The most hot keys one join will salt; beyond it the plain join runs and adaptive execution
+# splits skewed partitions.
+MAX_HOT_KEYS = 100_000
 
-    Counting combines map-side, so even a key holding most rows costs one small row per task.
+_SALT = "_salt"
+_HOT = "_hot"
+
+
+def salted_join(left: DataFrame, right: DataFrame, on, how: str, left_hot: Column, right_hot: Column,
+                salts: int = DEFAULT_SALTS, drop=()) -> DataFrame:
+    """``left.join(right, on, how)`` with the rows where ``left_hot`` / ``right_hot`` hold salted.
+
+    ``how`` keeps each left row on its own: inner, left, left_semi or left_anti. The salt is a
+    hash of the row, so a retried task sends every row where it went the first time. ``drop``
+    names helper columns to remove once the salt is set.
     """
-    return df.groupBy(key).count().where(F.col("count") >= min_rows).select(key)
+    on = [on] if isinstance(on, str) else list(on)
+    expected = left.drop(*drop).join(right.drop(*drop), on, how).columns
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    salted_left = left.withColumn(_SALT, F.when(left_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+    repeats = F.when(right_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = right.withColumn(_SALT, F.explode(repeats))
+    joined = salted_left.drop(*drop).join(salted_right.drop(*drop), [*on, _SALT], how)
+    return joined.select(*expected)
+
+
+def _value_test(key: str, hot_values) -> Column | None:
+    hot = [v for v in (hot_values or ()) if v is not None]
+    return F.coalesce(F.col(key).isin(hot), F.lit(False)) if hot else None
+
+
+def join_hot_values(left: DataFrame, right: DataFrame, key: str = "vin", how: str = "left",
+                    hot_values=DEFAULT_HOT_VINS, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Join on ``key`` with the listed hot values salted; the plain join when none are listed."""
+    test = _value_test(key, hot_values)
+    if test is None:
+        return left.join(right, key, how)
+    return salted_join(left, right, key, how, test, test, salts)
 
 
 def match_split(left: DataFrame, keys: DataFrame, key: str = "vin",
                 hot_values=DEFAULT_HOT_VINS) -> tuple[DataFrame, DataFrame]:
     """(matched, unmatched): rows of ``left`` whose key is, or is not, among ``keys``.
 
-    Neither side ever multiplies rows, and ``left`` keeps its column order. Rows with a hot key
-    value skip the shuffle.
+    Neither side ever multiplies rows (``keys`` is reduced to distinct values first), ``left``
+    keeps its column order, and rows with a hot key value are spread by salting.
     """
     columns = left.columns
     distinct_keys = keys.select(key).distinct()
-    hot = [v for v in (hot_values or ()) if v is not None]
-    if not hot:
-        return (left.join(distinct_keys, key, "left_semi").select(*columns),
-                left.join(distinct_keys, key, "left_anti").select(*columns))
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_rows, cold_rows = left.where(is_hot), left.where(~is_hot)
-    hot_present = F.broadcast(distinct_keys.where(is_hot))
-    cold_keys = distinct_keys.where(~is_hot)
-    matched = cold_rows.join(cold_keys, key, "left_semi").unionByName(hot_rows.join(hot_present, key, "left_semi"))
-    unmatched = cold_rows.join(cold_keys, key, "left_anti").unionByName(hot_rows.join(hot_present, key, "left_anti"))
+    matched = join_hot_values(left, distinct_keys, key, "left_semi", hot_values)
+    unmatched = join_hot_values(left, distinct_keys, key, "left_anti", hot_values)
     return matched.select(*columns), unmatched.select(*columns)
 
 
 def flag_match(left: DataFrame, keys: DataFrame, flag: str, key: str = "vin",
                hot_values=DEFAULT_HOT_VINS) -> DataFrame:
-    """``left`` with a boolean ``flag``: whether its key is among ``keys``; hot values skip the shuffle."""
-    matched, unmatched = match_split(left, keys, key, hot_values)
-    return matched.withColumn(flag, F.lit(True)).unionByName(unmatched.withColumn(flag, F.lit(False)))
+    """``left`` with a boolean ``flag``: whether its key is among ``keys``; one join, no fan-out."""
+    marks = keys.select(key).distinct().withColumn(flag, F.lit(True))
+    joined = join_hot_values(left, marks, key, "left", hot_values)
+    return joined.select(*left.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
-# A join key holding at least this many rows of the large side is treated as hot.
-HOT_KEY_MIN_ROWS = 1_000_000
-# The most rows of the small side that may be broadcast for the hot keys.
-HOT_SIDE_MAX_ROWS = 2_000_000
+def hot_keys(df: DataFrame, on, min_rows: int) -> DataFrame:
+    """Key values holding at least ``min_rows`` rows: never more than ``rows / min_rows`` of them.
+
+    Counting combines map-side, so even a key holding most rows costs one small row per task.
+    """
+    on = [on] if isinstance(on, str) else list(on)
+    return df.groupBy(*on).count().where(F.col("count") >= min_rows).select(*on)
 
 
 def split_hot_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
-                   min_rows: int = HOT_KEY_MIN_ROWS, max_broadcast_rows: int = HOT_SIDE_MAX_ROWS) -> DataFrame:
-    """Join where keys holding at least ``min_rows`` rows of ``left`` avoid the shuffle.
-
-    The hot keys are found with a grouped count that combines map-side (at most
-    ``rows / min_rows`` of them). The ``right`` rows of those keys are counted; within
-    ``max_broadcast_rows`` they are broadcast and the hot ``left`` rows join them in place, while
-    the other rows take the ordinary shuffle join. Beyond that bound the plain join runs and
-    adaptive execution splits the skewed partitions. ``how`` is one of inner, left, left_semi,
-    left_anti: joins that keep each left row on its own side.
+                   min_rows: int = HOT_KEY_MIN_ROWS, salts: int = DEFAULT_SALTS,
+                   max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Join where keys holding at least ``min_rows`` rows of ``left`` are found and salted.
+
+    The hot keys come from a grouped count (at most ``rows / min_rows`` of them, checked against
+    ``max_hot_keys`` before they are broadcast to mark the hot rows of both sides). With no hot
+    key the plain join runs.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for a hot-key split: {how}")
-    hot = left.groupBy(*on).count().where(F.col("count") >= min_rows).select(*on)
-    hot_count = hot.count()
-    if hot_count == 0:
-        return left.join(right, on, how)
-    hot = F.broadcast(hot.cache())
-    right_hot = right.join(hot, on, "left_semi")
-    if right_hot.count() > max_broadcast_rows:
+    hot = hot_keys(left, on, min_rows).cache()
+    n_hot = hot.count()
+    if n_hot == 0 or n_hot > max_hot_keys:
         hot.unpersist()
         return left.join(right, on, how)
-    hot_rows = left.join(hot, on, "left_semi")
-    cold_rows = left.join(hot, on, "left_anti")
-    return hot_rows.join(F.broadcast(right_hot), on, how).unionByName(cold_rows.join(right, on, how))
-
-
-def join_unique_split(left: DataFrame, right: DataFrame, key: str = "vin", how: str = "left",
-                      hot_values=DEFAULT_HOT_VINS) -> DataFrame:
-    """Join ``right`` (one row per key) to ``left``; rows with a hot key value skip the shuffle.
-
-    With one ``right`` row per key, the rows for the hot values are at most one per value, so
-    broadcasting them is bounded whatever the data.
-    """
-    hot = [v for v in (hot_values or ()) if v is not None]
-    if not hot:
-        return left.join(right, key, how)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    return left.where(is_hot).join(F.broadcast(right.where(is_hot)), key, how).unionByName(
-        left.where(~is_hot).join(right.where(~is_hot), key, how)
-    )
+    marks = F.broadcast(hot.withColumn(_HOT, F.lit(True)))
+    is_hot = F.coalesce(F.col(_HOT), F.lit(False))
+    return salted_join(left.join(marks, on, "left"), right.join(marks, on, "left"), on, how,
+                       is_hot, is_hot, salts, drop=(_HOT,))

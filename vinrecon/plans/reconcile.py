@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..functions import override_condition
 from ..operators.feed import drop_public, normalize_feed, override_consent, overwrite_dates
-from ..operators.skew import DEFAULT_HOT_VINS, join_unique_split, match_split
+from ..operators.skew import DEFAULT_HOT_VINS, join_hot_values, match_split
 from ..schemas import (
     PRIVATE_TYPE,
     STATE_COLUMN,
@@ -222,7 +222,7 @@ def reconcile_runs(
     )
     release = candidates.join(first_run, "delivered_on").groupBy("vin").agg(F.min("release_idx").alias("release_idx"))
 
-    tagged = join_unique_split(state, release, "vin", "left", hot_vins)
+    tagged = join_hot_values(state, release, "vin", "left", hot_vins)
     if persist:
         tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(tagged)
