@@ -33,6 +33,7 @@ from ..plans.profile import customer_profile as build_profile
 from ..plans.reconcile import reconcile_run
 from ..plans.report import audit_report as build_report
 from ..sources.tables import load_master_tables, load_reconcile_inputs, read_table
+from ..session import new_work_dir
 from .reconcile import AS_OF, LOOKBACK_DAYS
 
 _BLOCKED = ", ".join(f"'{c}'" for c in M.BLOCKED_DEALERS)
@@ -380,6 +381,14 @@ def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 19-column audit sheet of one run (as of 2026-01-01, 90 days)."""
     inputs = load_reconcile_inputs(spark, tables_dir)
-    result = reconcile_run(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, AS_OF, LOOKBACK_DAYS)
-    return build_report(load_master_tables(spark, tables_dir), inputs.deliveries, result.statuses(), result.changed_vins(0))
+    result = reconcile_run(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, AS_OF, LOOKBACK_DAYS,
+                           persist=True)
+    root = new_work_dir(spark, "audit")
+    try:
+        result.statuses().write.parquet(f"{root}/statuses")
+        result.changed_vins(0).write.parquet(f"{root}/changed_vins")
+    finally:
+        result.release()
+    statuses, changed = spark.read.parquet(f"{root}/statuses"), spark.read.parquet(f"{root}/changed_vins")
+    return build_report(load_master_tables(spark, tables_dir), inputs.deliveries, statuses, changed)
 
