@@ -9,7 +9,7 @@ Layout under a state folder on shared storage::
     runs/<run_id>/changed_vins  vins whose survey consent the run changed
     runs/<run_id>/report        audit report, when master tables are given
     backlog/<run_id>            backlog snapshot after the run (a new folder, never written in place)
-    commits/<run_id>.json       commit marker, written last
+    commits/<seq>.<run_id>.json commit marker, written last (the sequence number orders commits)
 
 A run id that has a commit marker is never applied again: a rerun returns the committed outputs.
 A run stopped at any point before its marker is simply run again from the last committed backlog:
@@ -46,26 +46,39 @@ class StateStore:
     def backlog_dir(self, run_id: str) -> str:
         return f"{self.root}/backlog/{run_id}"
 
-    def _marker(self, run_id: str) -> str:
-        return f"{self.root}/commits/{run_id}.json"
+    def _commit_dir(self) -> str:
+        return f"{self.root}/commits"
+
+    def _marker_names(self) -> list[str]:
+        """Marker names ``<seq>.<run_id>.json``, in commit order (the sequence is zero-padded)."""
+        return [n for n in fs.list_names(self.spark, self._commit_dir()) if n.endswith(".json")]
+
+    def _read(self, name: str) -> dict:
+        return json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{name}"))
 
     def commits(self) -> list[dict]:
-        names = [n for n in fs.list_names(self.spark, f"{self.root}/commits") if n.endswith(".json")]
-        entries = [json.loads(fs.read_text(self.spark, f"{self.root}/commits/{n}")) for n in names]
-        return sorted(entries, key=lambda e: e["seq"])
+        """Every commit entry, oldest first (reads each marker; for audits, not per run)."""
+        return [self._read(n) for n in self._marker_names()]
 
     def committed(self, run_id: str) -> dict | None:
-        if not fs.exists(self.spark, self._marker(run_id)):
-            return None
-        return json.loads(fs.read_text(self.spark, self._marker(run_id)))
+        suffix = f".{run_id}.json"
+        names = [n for n in self._marker_names() if n.endswith(suffix)]
+        return self._read(names[-1]) if names else None
+
+    def latest(self) -> dict | None:
+        """The newest commit entry: one listing and one small read, however many runs exist."""
+        names = self._marker_names()
+        return self._read(names[-1]) if names else None
 
     def latest_backlog(self) -> str | None:
-        entries = self.commits()
-        return entries[-1]["backlog"] if entries else None
+        entry = self.latest()
+        return entry["backlog"] if entry else None
 
     def commit(self, run_id: str, info: dict) -> dict:
-        entry = {"run_id": run_id, "seq": len(self.commits()) + 1, **info}
-        fs.write_text(self.spark, self._marker(run_id), json.dumps(entry, sort_keys=True))
+        last = self.latest()
+        seq = (last["seq"] if last else 0) + 1
+        entry = {"run_id": run_id, "seq": seq, **info}
+        fs.write_text(self.spark, f"{self._commit_dir()}/{seq:012d}.{run_id}.json", json.dumps(entry, sort_keys=True))
         return entry
 
 
