@@ -202,7 +202,11 @@ def reconcile_runs(
         persisted.append(clean)
     delivered, undelivered = match_split(clean, deliveries, "vin", hot_vins)
 
-    state = backlog.select(*columns, F.col(STATE_COLUMN))
+    # A feed column the backlog has never stored (a column added to the feed) starts out null there.
+    stored = set(backlog.columns)
+    state = backlog.select(
+        *[F.col(c) if c in stored else F.lit(None).cast("string").alias(c) for c in columns], F.col(STATE_COLUMN)
+    )
     pending_private = ~F.col(STATE_COLUMN) & (F.col("vehicle_type") == PRIVATE_TYPE)
 
     # Release run of each vin with pending private rows: the first run whose window holds one of
@@ -293,7 +297,9 @@ def reconcile_run(
     """One run over the whole feed with the given ``as_of``. An empty feed gives a backlog-only run."""
     spark = feed.sparkSession
     runs = spark.createDataFrame([(0, as_of)], "run_idx int, run_date date")
-    tagged = feed.withColumn("run_idx", F.lit(0))
+    # Run 0 is written as hash(vin) * 0, not as a literal: a literal run number is propagated by the
+    # optimizer into the salted joins, which Spark 4.1 then fails to plan under some filters.
+    tagged = feed.withColumn("run_idx", F.hash(F.col("vin")) * 0)
     return reconcile_runs(tagged, runs, backlog, deliveries, resend_requests, days, n_runs=1, persist=persist)
 
 

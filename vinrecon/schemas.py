@@ -28,6 +28,26 @@ FEED_COLUMNS: tuple[str, ...] = (
     "remarks",
 )
 
+# Column names of the feed file as it is delivered, for the columns the rules read (working name:
+# file name). Other file columns keep their names.
+EXTERNAL_FEED_NAMES: dict[str, str] = {
+    "vin": "SDI_VHCL.VIN",
+    "vehicle_type": "SDI_VHCL.VHCL_TYP_CD",
+    "consent_email": "SDI_PRTY.CMMNCTN_AGRMNT_EML_REN",
+    "consent_post": "SDI_PRTY.CMMNCTN_AGRMNT_PST_REN",
+    "consent_phone": "SDI_PRTY.CMMNCTN_AGRMNT_PHN_REN",
+    "consent_sms": "SDI_PRTY.CMMNCTN_AGRMNT_SMS_REN",
+    "survey_consent": "SDI_PRTY.SRVY_AGRMNT",
+    "phone_1": "SDI_PRTY.PHN_NMBR_1",
+    "phone_2": "SDI_PRTY.PHN_NMBR_2",
+    "delivery_dealer": "SDI_VHCL.DLVRY_DLR_CD",
+    "selling_dealer": "SDI_VHCL.SLLNG_DLR_CD",
+    "last_update": "SDI_VHCL.LAST_UPDATE_DATE",
+    "valid_from": "SDI_VHCL.VLD_FRM_DT",
+    "delivery_date": "SDI_VHCL.DLVRY_DT",
+    "survey_consent_date": "SDI_PRTY.SRVY_AGRMNT_DATE",
+}
+
 # Integer-coded feed columns that arrive as text, often with a float tail such as "41001.0".
 CODE_COLUMNS: tuple[str, ...] = ("phone_1", "phone_2", "delivery_dealer", "selling_dealer")
 

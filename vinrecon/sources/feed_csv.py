@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import STATE_COLUMN, text_schema
+from ..schemas import EXTERNAL_FEED_NAMES, STATE_COLUMN, text_schema
 
 FEED_SEPARATOR = ";"
 
@@ -47,6 +47,27 @@ def read_feed(spark: SparkSession, path: str, columns, multi_line: bool = False)
     return reader.csv(path)
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename the columns present in ``mapping`` (old name: new name); dotted names need no quoting."""
+    present = {old: new for old, new in mapping.items() if old in df.columns}
+    return df.withColumnsRenamed(present) if present else df
+
+
+def to_working_names(df: DataFrame, external=EXTERNAL_FEED_NAMES) -> DataFrame:
+    """File column names (``SDI_VHCL.VIN`` ...) to the working names the operators use."""
+    return rename_columns(df, {file_name: name for name, file_name in external.items()})
+
+
+def to_external_names(df: DataFrame, external=EXTERNAL_FEED_NAMES) -> DataFrame:
+    """Working names back to the file's column names, for the corrected feed file."""
+    return rename_columns(df, dict(external))
+
+
+def read_external_feed(spark: SparkSession, path: str, file_columns, multi_line: bool = False) -> DataFrame:
+    """Read feed files whose header uses the delivered names, in file order, and rename them."""
+    return to_working_names(read_feed(spark, path, file_columns, multi_line))
+
+
 def write_feed(df: DataFrame, path: str, dedupe: bool = True) -> None:
     """Write the corrected feed as one folder of ';' CSV parts with a header.
 
