@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import PRIVATE_TYPE, STATE_COLUMN, feed_columns_of
 from .feed import split_by_match, with_pending_flag
+from .sets import cap
 
 
 def pending(private: bool | None = None) -> Column:
@@ -81,7 +82,7 @@ def non_private_delivered(backlog: DataFrame, deliveries: DataFrame) -> DataFram
 
 def first_in_key_order(df: DataFrame, n: int, key: str = "vin") -> DataFrame:
     """The first ``n`` rows in byte order of ``key`` (a top-k: bounded work per partition)."""
-    return df.orderBy(key).limit(n)
+    return cap(df, n, key)
 
 
 def stuck_keys(backlog: DataFrame, deliveries: DataFrame, as_of: date, days: int) -> DataFrame:

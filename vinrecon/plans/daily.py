@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.feed import normalize_feed
 from ..schemas import feed_columns_of
 from ..sources import fs
-from ..sources.feed_csv import write_backup, write_feed
+from ..sources.feed_csv import write_backup, write_feed, write_report
 from ..sources.tables import MasterTables, ReconcileInputs
 from .reconcile import DEFAULT_LOOKBACK_DAYS, reconcile_run
 
@@ -167,7 +167,7 @@ def _write_run(spark, store, inputs, result, run_id, as_of, masters, run_ts, sto
         report = audit_report(masters, inputs.deliveries, spark.read.parquet(paths["statuses"]),
                               spark.read.parquet(paths["changed_vins"]))
         paths["report"] = f"{run_dir}/report"
-        report.write.mode("overwrite").parquet(paths["report"])
+        write_report(report, paths["report"], fmt="parquet", key="Vin", key_name="Vin")
     if stop_after == "outputs":
         return DailyRun(spark, {"run_id": run_id, "seq": None, "backlog": None, "paths": paths})
 

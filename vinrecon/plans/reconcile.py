@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 
 from ..functions import override_condition
 from ..operators.feed import drop_public, normalize_feed, override_consent, overwrite_dates
+from ..operators.sets import append, tagged_union
+from ..operators.sets import cap as first_in_order
 from ..operators.skew import DEFAULT_HOT_VINS, join_hot_values, match_split
 from ..schemas import (
     PRIVATE_TYPE,
@@ -125,18 +127,13 @@ class ReconcileResult:
         keeps its own first ``cap`` rows before one small merge).
         """
         one = F.col("run_idx") == run_idx
-        top = self.non_private_delivered(run_idx).orderBy("vin").limit(cap)
-        parts = [
-            self.undelivered.where(one).select("vin", F.lit(STATUS_UNDELIVERED).alias("status")),
-            self.delivered.where(one).select("vin", F.lit(STATUS_DELIVERED).alias("status")),
-            self.released.where(one).select("vin", F.lit(STATUS_RELEASED).alias("status")),
-            self.resent.where(one).select("vin", F.lit(STATUS_RESENT).alias("status")),
-            top.select("vin", F.lit(STATUS_DELIVERED).alias("status")),
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.distinct()
+        return tagged_union([
+            (STATUS_UNDELIVERED, self.undelivered.where(one)),
+            (STATUS_DELIVERED, self.delivered.where(one)),
+            (STATUS_RELEASED, self.released.where(one)),
+            (STATUS_RESENT, self.resent.where(one)),
+            (STATUS_DELIVERED, first_in_order(self.non_private_delivered(run_idx), cap)),
+        ])
 
     def summary(self, feed_rows: DataFrame, run_idx: int = 0) -> DataFrame:
         """Row counts at each stage of one run, in a single row (repeated rows count each time)."""
@@ -249,10 +246,10 @@ def reconcile_runs(
         .join(resend_keys, "vin", "left_semi")
         .select(F.explode(F.sequence(F.col("run_idx"), F.lit(n_runs - 1))).alias("run_idx"), *columns)
     )
-    resent = carried.unionByName(parked)
+    resent = append(carried, parked)
 
-    dated = overwrite_dates(delivered.unionByName(released), deliveries)
-    merged = dated.unionByName(resent)
+    dated = overwrite_dates(append(delivered, released), deliveries)
+    merged = append(dated, resent)
     output = drop_public(override_consent(merged)).dropDuplicates(["run_idx", *columns])
 
     history = tagged.select(

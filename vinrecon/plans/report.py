@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.vehicle import ISO_DAY_FORMAT
 from ..sources.tables import MasterTables
+from ..operators.sets import flag_membership
 from .profile import customer_profile
 
 # Column headings of the audit sheet, in order, as its readers know them.
@@ -82,13 +83,8 @@ def audit_report(masters: MasterTables, deliveries: DataFrame, statuses: DataFra
     """
     profile = customer_profile(masters, keys=statuses)
     details = report_details(profile, deliveries)
-    changed = changed_vins.select("vin").distinct().withColumn("_changed", F.lit("Si"))
-    sheet = (
-        details.join(statuses.select("vin", "status"), "vin", "left")
-        .join(changed, "vin", "left")
-        .withColumn("_changed", F.coalesce(F.col("_changed"), F.lit("No")))
-        .distinct()
-    )
+    sheet = flag_membership(details.join(statuses.select("vin", "status"), "vin", "left"), changed_vins,
+                            "_changed").distinct()
     ordered = [
         "customer_id", "given_name", "family_name", "email", "vin", "service_type", "dealer_code", "showroom_name",
         "handover_date", "order_reason", "consent_email", "consent_post", "consent_phone", "consent_sms",
