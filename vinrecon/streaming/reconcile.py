@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..operators.backlog import mark_processed, pending, within_lookback
+from ..operators.backlog import mark_processed, pending
 from ..plans.daily import StateStore
 from ..plans.reconcile import DEFAULT_LOOKBACK_DAYS, reconcile_files, write_runs
 from ..schemas import STATE_COLUMN, feed_columns_of
@@ -95,10 +95,12 @@ def release_stream(
 ):
     """Release pending private backlog rows as register entries land, carrying the backlog.
 
-    Each micro-batch of register rows confirms the vins it names: with ``as_of`` the latest
-    delivery date of the batch, pending private rows of a vin delivered inside ``[as_of - days,
-    as_of]`` are released (written, keyed by batch id) and every row of that vin is closed in the
-    next backlog snapshot.
+    A register entry arrives with its file: its ``as_of`` is the file's arrival date, and it
+    confirms its vin when its delivery date lies inside ``[as_of - days, as_of]``. Each micro-batch
+    releases the pending private rows of the vins it confirms (written, keyed by batch id, with the
+    arrival date of the first confirming entry) and closes every row of those vins in the next
+    backlog snapshot. Because the window is per entry, how files are grouped into batches does not
+    change which rows are released.
     """
     store = StateStore(spark, state_root)
 
@@ -108,22 +110,26 @@ def release_stream(
             return
         base = store.latest_backlog()
         backlog = spark.read.parquet(base) if base else initial_backlog
-        as_of = batch.agg(F.max("delivered_on")).first()[0]
-        if as_of is None:
-            store.commit(run_id, {"backlog": base, "paths": {}})
-            return
-        confirmed = batch.where(within_lookback("delivered_on", as_of, days)).select("vin").distinct()
-        released = backlog.where(pending(private=True)).join(confirmed, "vin", "left_semi")
         columns = feed_columns_of(backlog.columns)
+        confirmed = (
+            batch.where(F.col("delivered_on").between(F.date_sub(F.col("arrived_on"), days), F.col("arrived_on")))
+            .groupBy("vin").agg(F.min("arrived_on").alias("released_on"))
+        )
+        released = backlog.where(pending(private=True)).join(confirmed, "vin", "inner").select(*columns, "released_on")
         out = f"{store.run_dir(run_id)}/released"
-        released.select(*columns).withColumn("as_of", F.lit(as_of)).write.mode("overwrite").parquet(out)
+        released.write.mode("overwrite").parquet(out)
         keys = spark.read.parquet(out).select("vin")
         backlog_path = store.backlog_dir(run_id)
         mark_processed(backlog, keys).select(*columns, STATE_COLUMN).write.mode("overwrite").parquet(backlog_path)
-        store.commit(run_id, {"backlog": backlog_path, "paths": {"released": out}, "as_of": as_of.isoformat()})
-
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger or 1000)) \
-        .option("latestFirst", "false").parquet(landing)
+        store.commit(run_id, {"backlog": backlog_path, "paths": {"released": out}})
+
+    stream = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", str(max_files_per_trigger or 1000))
+        .option("latestFirst", "false")
+        .parquet(landing)
+        .withColumn("arrived_on", F.to_date(F.col("_metadata.file_modification_time")))
+    )
     query = (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{state_root}/checkpoint")
