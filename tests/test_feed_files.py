@@ -46,3 +46,25 @@ def test_empty_feed_file_gives_a_backlog_only_run(spark):
     result = reconcile_run(feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, date(2026, 1, 1), 90)
     assert result.next_backlog().count() == inputs.backlog.count()
     assert result.run_output().count() >= 0
+
+
+def test_profile_takes_showroom_names_when_given(spark):
+    from dataclasses import replace
+
+    from pyspark.sql import functions as F
+
+    from vinrecon.plans.profile import customer_profile
+    from vinrecon.sources.tables import load_master_tables
+
+    masters = load_master_tables(spark, str(data_root() / "sf0.001"))
+    # made-up showroom register for the test: one name per showroom id seen in the vehicles
+    ids = masters.vehicles.select("showroom_id").where(F.col("showroom_id").isNotNull()).distinct()
+    showrooms = ids.withColumn("showroom_name", F.concat(F.lit("SALA "), F.col("showroom_id").cast("string")))
+    with_names = customer_profile(replace(masters, showrooms=showrooms)).toPandas()
+    without = customer_profile(masters).toPandas()
+    assert len(with_names) == len(without)
+    handed = with_names[with_names["brand"] == "REN"]
+    waiting = with_names[with_names["brand"] == " "]
+    assert handed["showroom_name"].dropna().str.startswith("SALA ").all()
+    assert (waiting["showroom_name"] == "no value").all()
+    assert without.loc[without["brand"] == "REN", "showroom_name"].isna().all()
