@@ -51,10 +51,10 @@ def _union_find_clusters(customers: pd.DataFrame) -> dict:
     return {c: find(c) for c in parent}
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_identity_clusters_match_union_find(spark, scale):
+@pytest.mark.parametrize("scale,hot_rows", [("sf0.001", 1_000_000), ("odd", 1_000_000), ("odd", 2)])
+def test_identity_clusters_match_union_find(spark, scale, hot_rows):
     customers = spark.read.parquet(str(data_root() / scale / "customers.parquet"))
-    got = {r.customer_code: r.cluster_id for r in identity_clusters(customers).collect()}
+    got = {r.customer_code: r.cluster_id for r in identity_clusters(customers, hot_key_min_rows=hot_rows).collect()}
     assert got == _union_find_clusters(customers.toPandas())
 
 

@@ -9,11 +9,15 @@ minimum-label propagation; lineage is cut with ``checkpoint()`` every few rounds
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import clean_mobile
 from ..session import shared_dir
+from .skew import HOT_KEY_MIN_ROWS, MAX_HOT_KEYS, hot_keys, salted_join
+
+_HOT_NODE = "_hot_node"
 
 
 def identity_keys(customers: DataFrame) -> DataFrame:
@@ -38,19 +42,32 @@ def star_edges(keys: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
+                         checkpoint_every: int = 3, hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """(node, component) with the component labelled by its smallest node.
 
     Each round every node takes the smallest label among itself and its neighbours; it stops when
     no label changes. The number of rounds grows with the component diameter, which star edges
-    keep small.
+    keep small. A node with at least ``hot_key_min_rows`` edges (the anchor of a value shared by a
+    large share of customers) is found once, since edges do not change, and its edges are salted
+    in every round's join so they do not all meet in one task.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
+    inbound = edges.select(F.col("dst").alias("node"), "src")
+    hot = hot_keys(inbound, "node", hot_key_min_rows).cache()
+    n_hot = hot.count()
+    marks = F.broadcast(hot.withColumn(_HOT_NODE, F.lit(True))) if 0 < n_hot <= MAX_HOT_KEYS else None
+    if marks is not None:
+        inbound = inbound.join(marks, "node", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    is_hot = F.coalesce(F.col(_HOT_NODE), F.lit(False))
     labels = nodes.select(F.col("node"), F.col("node").alias("label"))
     previous = None
     for round_no in range(1, max_rounds + 1):
-        offered = edges.join(labels, edges.dst == labels.node).select(F.col("src").alias("node"), "label")
+        if marks is None:
+            offered = inbound.join(labels, "node").select(F.col("src").alias("node"), "label")
+        else:
+            offered = salted_join(inbound, labels.join(marks, "node", "left"), "node", "inner", is_hot, is_hot,
+                                  drop=(_HOT_NODE,)).select(F.col("src").alias("node"), "label")
         best = offered.groupBy("node").agg(F.min("label").alias("offer"))
         updated = labels.join(best, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
@@ -67,14 +84,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = updated.select("node", "label")
         if moved == 0:
             break
+    hot.unpersist()
+    if marks is not None:
+        inbound.unpersist()
     return labels.select("node", F.col("label").alias("component"))
 
 
-def identity_clusters(customers: DataFrame) -> DataFrame:
+def identity_clusters(customers: DataFrame, hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """(customer_code, cluster_id): the smallest customer code of the code's connected group."""
     nodes = customers.select(F.col("customer_code").alias("node")).distinct()
     edges = star_edges(identity_keys(customers))
-    comps = connected_components(nodes, edges)
+    comps = connected_components(nodes, edges, hot_key_min_rows=hot_key_min_rows)
     return comps.select(F.col("node").alias("customer_code"), F.col("component").alias("cluster_id"))
 
 
