@@ -47,3 +47,30 @@ def test_split_hot_join_matches_plain_join(spark):
         got = sorted(tuple(r) for r in split_hot_join(left, right, ["k"], how, min_rows=5).collect())
         want = sorted(tuple(r) for r in left.join(right, ["k"], how).collect())
         assert got == want, how
+
+
+def test_salted_run_equals_plain_run_when_the_register_has_blank_vins(spark):
+    from datetime import date
+
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_root, rows_of
+    from vinrecon.plans.reconcile import reconcile_runs
+    from vinrecon.schemas import FEED_COLUMNS
+    from vinrecon.sources.tables import load_reconcile_inputs
+
+    inputs = load_reconcile_inputs(spark, str(data_root() / "odd"))
+    # made-up register rows for the blank vin, so blank-vin feed and backlog rows find partners
+    blanks = spark.createDataFrame([("", date(2025, 12, 1)), ("", None), ("", date(2025, 12, 1))],
+                                   "vin string, delivered_on date")
+    register = inputs.deliveries.unionByName(blanks)
+    runs = spark.createDataFrame([(0, date(2026, 1, 1))], "run_idx int, run_date date")
+    feed = inputs.feed.withColumn("run_idx", F.hash("vin") * 0)
+    results = [reconcile_runs(feed, runs, inputs.backlog, register, inputs.resend_requests, 90, n_runs=1, hot_vins=h)
+               for h in (("",), ())]
+    salted, plain = results
+    assert rows_of(salted.run_output().toPandas(), FEED_COLUMNS) == rows_of(plain.run_output().toPandas(), FEED_COLUMNS)
+    assert rows_of(salted.statuses().toPandas(), ["vin", "status"]) == rows_of(plain.statuses().toPandas(), ["vin", "status"])
+    cols = [*FEED_COLUMNS, "processed"]
+    assert rows_of(salted.next_backlog().toPandas(), cols) == rows_of(plain.next_backlog().toPandas(), cols)
+    assert salted.run_output().where(F.col("vin") == "").count() > 0

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..schemas import PRIVATE_TYPE, STATE_COLUMN, feed_columns_of
 from .feed import split_by_match, with_pending_flag
 from .sets import cap
+from .skew import join_hot_values
 
 
 def pending(private: bool | None = None) -> Column:
@@ -77,7 +78,7 @@ def resends(backlog: DataFrame, resend_requests: DataFrame) -> DataFrame:
 
 def non_private_delivered(backlog: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Pending rows of a non-private type joined to every register row of their vin, any date."""
-    return backlog.where(pending(private=False)).select("vin").join(deliveries.select("vin"), "vin", "inner")
+    return join_hot_values(backlog.where(pending(private=False)).select("vin"), deliveries.select("vin"), "vin", "inner")
 
 
 def first_in_key_order(df: DataFrame, n: int, key: str = "vin") -> DataFrame:

@@ -15,7 +15,7 @@ from ..functions import (
     override_condition,
 )
 from ..schemas import CHANNEL_CONSENTS, CODE_COLUMNS, PUBLIC_TYPE, STATE_COLUMN, feed_columns_of
-from .skew import DEFAULT_HOT_VINS, match_split
+from .skew import DEFAULT_HOT_VINS, join_hot_values, match_split
 
 # Feed dates that a register delivery date replaces, and the one that takes its noon form.
 DAY_DATE_COLUMNS: tuple[str, ...] = ("valid_from", "delivery_date", "survey_consent_date")
@@ -84,7 +84,7 @@ def overwrite_dates(rows: DataFrame, deliveries: DataFrame, key: str = "vin") ->
     The three day columns take ``dd/MM/yyyy`` and ``last_update`` takes the noon form. A null
     register date keeps the row's own values. Rows without a register entry drop out.
     """
-    dated = rows.join(delivery_dates(deliveries), key, "inner")
+    dated = join_hot_values(rows, delivery_dates(deliveries), key, "inner")
     replaced = {c: F.coalesce(F.col("date_text"), F.col(c)) for c in DAY_DATE_COLUMNS if c in rows.columns}
     if NOON_DATE_COLUMN in rows.columns:
         replaced[NOON_DATE_COLUMN] = F.coalesce(F.col("noon_text"), F.col(NOON_DATE_COLUMN))

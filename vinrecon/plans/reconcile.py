@@ -117,7 +117,7 @@ class ReconcileResult:
             & F.col("vehicle_type").isNotNull()
             & (F.col("vehicle_type") != PRIVATE_TYPE)
         )
-        return open_rows.select("vin").join(self.deliveries.select("vin"), "vin", "inner")
+        return join_hot_values(open_rows.select("vin"), self.deliveries.select("vin"), "vin", "inner")
 
     def statuses(self, run_idx: int = 0, cap: int = NON_PRIVATE_CAP) -> DataFrame:
         """Distinct (vin, status) pairs of the vins a run touched, for the audit report.
