@@ -319,6 +319,7 @@ def reconcile_files(
     resend_requests: DataFrame,
     days: int = DEFAULT_LOOKBACK_DAYS,
     runs: DataFrame | None = None,
+    persist: bool = False,
 ) -> ReconcileResult:
     """Reconcile each feed file as its own run, in date order, carrying the backlog between runs.
 
@@ -330,7 +331,7 @@ def reconcile_files(
     n_runs = runs.count()
     tagged = feed.join(_small(runs.select("source_file", "run_idx"), n_runs), "source_file")
     return reconcile_runs(tagged.drop("source_file"), runs.select("run_idx", "run_date"), backlog, deliveries,
-                          resend_requests, days, n_runs=n_runs)
+                          resend_requests, days, n_runs=n_runs, persist=persist)
 
 
 def _small(runs: DataFrame, n_runs: int) -> DataFrame:
