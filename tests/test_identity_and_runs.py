@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root, rows_of
 from vinrecon.operators.classifier import score_person_type, train_person_type
+from vinrecon.operators.components import connected_components
 from vinrecon.operators.identity import identity_clusters
 from vinrecon.plans.daily import run_daily
 from vinrecon.plans.reconcile import reconcile_run
@@ -51,10 +52,10 @@ def _union_find_clusters(customers: pd.DataFrame) -> dict:
     return {c: find(c) for c in parent}
 
 
-@pytest.mark.parametrize("scale,hot_rows", [("sf0.001", 1_000_000), ("odd", 1_000_000), ("odd", 2)])
-def test_identity_clusters_match_union_find(spark, scale, hot_rows):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_identity_clusters_match_union_find(spark, scale):
     customers = spark.read.parquet(str(data_root() / scale / "customers.parquet"))
-    got = {r.customer_code: r.cluster_id for r in identity_clusters(customers, hot_key_min_rows=hot_rows).collect()}
+    got = {r.customer_code: r.cluster_id for r in identity_clusters(customers).collect()}
     assert got == _union_find_clusters(customers.toPandas())
 
 
@@ -73,6 +74,20 @@ def test_identity_clusters_on_built_rows(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5}
 
 
+def test_long_chain_of_customers_is_one_group(spark):
+    # made-up customers: each shares an e-mail with the one before and a mobile with the one after
+    order = [(i * 97) % 251 for i in range(251)]
+    rows = [(code, f"id{code}", 1, f"m{(i + 1) // 2}@x.com", f"300{i // 2:07d}") for i, code in enumerate(order)]
+    df = spark.createDataFrame(rows, "customer_code long, customer_id string, id_type int, email string, mobile string")
+    assert {r.cluster_id for r in identity_clusters(df).collect()} == {0}
+
+
+def test_components_ignore_null_ends_and_repeats(spark):
+    nodes = spark.createDataFrame([("a",), ("b",), ("b",), ("c",)], "node string")
+    edges = spark.createDataFrame([("b", "a"), ("a", "b"), ("c", None), ("c", "c")], "src string, dst string")
+    assert sorted(map(tuple, connected_components(nodes, edges).collect())) == [("a", "a"), ("b", "a"), ("c", "c")]
+
+
 def test_person_type_model_holds_out(spark):
     customers = spark.read.parquet(str(data_root() / "sf0.01" / "customers.parquet"))
     labelled = customers.where(F.col("person_type").isin(1, 2))

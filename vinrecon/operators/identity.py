@@ -2,22 +2,17 @@
 
 Clusters are the connected components of a graph whose nodes are customer codes, linked when
 their rows share an id (number and type), a normalised e-mail or a ten-digit mobile. A shared
-value links every code holding it to the smallest such code (a star, never all pairs), so a value
-shared by millions of codes adds one edge per code. Components then come from iterated
-minimum-label propagation; lineage is cut with ``checkpoint()`` every few rounds.
+value links its codes in a star, never in all pairs.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import clean_mobile
-from ..session import shared_dir
-from .skew import HOT_KEY_MIN_ROWS, MAX_HOT_KEYS, hot_keys, salted_join
-
-_HOT_NODE = "_hot_node"
+from .components import connected_components
+from .skew import DEFAULT_SALTS
 
 
 def identity_keys(customers: DataFrame) -> DataFrame:
@@ -32,69 +27,25 @@ def identity_keys(customers: DataFrame) -> DataFrame:
     return customers.select("customer_code", F.explode(keys).alias("key")).distinct()
 
 
-def star_edges(keys: DataFrame) -> DataFrame:
-    """Undirected edges from each code to the smallest code sharing one of its keys."""
-    anchors = keys.groupBy("key").agg(F.min("customer_code").alias("anchor"))
-    one_way = keys.join(anchors, "key").where(F.col("customer_code") != F.col("anchor")).select(
-        F.col("customer_code").alias("src"), F.col("anchor").alias("dst")
-    )
-    return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 3, hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """(node, component) with the component labelled by its smallest node.
+def star_edges(keys: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Edges that connect all codes sharing a key, at most two for each of its codes.
 
-    Each round every node takes the smallest label among itself and its neighbours; it stops when
-    no label changes. The number of rounds grows with the component diameter, which star edges
-    keep small. A node with at least ``hot_key_min_rows`` edges (the anchor of a value shared by a
-    large share of customers) is found once, since edges do not change, and its edges are salted
-    in every round's join so they do not all meet in one task.
+    The codes of a key are dealt into ``salts`` parts. Each links to the smallest code of its part,
+    and the parts' smallest codes link to the smallest of all, so that a value shared by a large
+    share of customers never meets in one task.
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    inbound = edges.select(F.col("dst").alias("node"), "src")
-    hot = hot_keys(inbound, "node", hot_key_min_rows).cache()
-    n_hot = hot.count()
-    marks = F.broadcast(hot.withColumn(_HOT_NODE, F.lit(True))) if 0 < n_hot <= MAX_HOT_KEYS else None
-    if marks is not None:
-        inbound = inbound.join(marks, "node", "left").persist(StorageLevel.MEMORY_AND_DISK)
-    is_hot = F.coalesce(F.col(_HOT_NODE), F.lit(False))
-    labels = nodes.select(F.col("node"), F.col("node").alias("label"))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        if marks is None:
-            offered = inbound.join(labels, "node").select(F.col("src").alias("node"), "label")
-        else:
-            offered = salted_join(inbound, labels.join(marks, "node", "left"), "node", "inner", is_hot, is_hot,
-                                  drop=(_HOT_NODE,)).select(F.col("src").alias("node"), "label")
-        best = offered.groupBy("node").agg(F.min("label").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_moved"),
-        )
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
-        else:
-            updated = updated.cache()
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("node", "label")
-        if moved == 0:
-            break
-    hot.unpersist()
-    if marks is not None:
-        inbound.unpersist()
-    return labels.select("node", F.col("label").alias("component"))
+    dealt = keys.withColumn("part", F.pmod(F.xxhash64("customer_code"), F.lit(salts)))
+    parts = dealt.groupBy("key", "part").agg(F.min("customer_code").alias("low"))
+    anchors = parts.groupBy("key").agg(F.min("low").alias("anchor"))
+    within = dealt.join(parts, ["key", "part"]).select(F.col("customer_code").alias("src"), F.col("low").alias("dst"))
+    across = parts.join(anchors, "key").select(F.col("low").alias("src"), F.col("anchor").alias("dst"))
+    return within.unionByName(across)
 
 
-def identity_clusters(customers: DataFrame, hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+def identity_clusters(customers: DataFrame) -> DataFrame:
     """(customer_code, cluster_id): the smallest customer code of the code's connected group."""
-    nodes = customers.select(F.col("customer_code").alias("node")).distinct()
-    edges = star_edges(identity_keys(customers))
-    comps = connected_components(nodes, edges, hot_key_min_rows=hot_key_min_rows)
+    nodes = customers.select(F.col("customer_code").alias("node"))
+    comps = connected_components(nodes, star_edges(identity_keys(customers)))
     return comps.select(F.col("node").alias("customer_code"), F.col("component").alias("cluster_id"))
 
 
