@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..sources.staging import staged
 from .documents import text_digest
 
-DIGESTS_PER_SHARD = 100_000
+ROWS_PER_SHARD = 2_000
 # No task looks up more than about this share of all rows for one text.
 SHARE = 1_000
 
@@ -126,7 +126,7 @@ def find_copies(documents: DataFrame) -> DataFrame:
                      .where("group_size > 1").select(
                          "digest", F.coalesce("first.doc_id", F.lit(0)).alias("keep_id"), F.col("first.row").alias("keep_row"),
                          "group_size", F.ceil(F.col("group_size") * SHARE / n_rows).cast("int").alias("pieces")), "history")
-    n_shards = max(1, -(-history.count() // DIGESTS_PER_SHARD))
+    n_shards = max(1, -(-n_rows // ROWS_PER_SHARD))
     shard = F.pmod(F.xxhash64("digest"), F.lit(n_shards)).cast("int")
     tables = staged(history.withColumn("shard", shard).groupBy("shard").applyInPandas(
         _build_shard, "shard int, pieces int, sizes binary, bits binary, slots binary"), "hash-tables")
