@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .exact_copies import find_copies
 from .mixing import mix_sources
+from .quality import judge_quality, train_quality
 
 # Sources in name order weigh these in turn, and together give 1.5 times the words of the table.
 MIX_WEIGHTS = [5, 2, 1]
 MIX_SHARE = 1.5
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality counts and verdict of every document, learnt from the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    return judge_quality(documents, train_quality(documents, read_table(spark, tables_dir, "labels")))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the one that stays of its equal texts."""
     found = find_copies(read_table(spark, tables_dir, "documents"))
