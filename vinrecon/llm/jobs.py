@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .exact_copies import find_copies
+from .language import identify_languages, is_held_out, train_languages
 from .mixing import mix_sources
 from .quality import judge_quality, train_quality
 
@@ -30,3 +31,11 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes."""
     return mix_sources(read_table(spark, tables_dir, "documents"), MIX_WEIGHTS, MIX_SHARE)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from those not held out."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = is_held_out(F.col("doc_id"))
+    found = identify_languages(documents, train_languages(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
