@@ -34,3 +34,41 @@ def sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     """Sum of ``values[start:end]`` for each range; ranges may be empty."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)])
     return total[np.maximum(ends, starts)] - total[starts]
+
+
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_POWERS = np.uint64(0xD6E8FEB86659FD93) ** np.arange(256, dtype=np.uint64)
+
+
+def mix(h: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values evenly over all 64-bit values."""
+    h = (h ^ (h >> np.uint64(32))) * _MIX
+    return h ^ (h >> np.uint64(29))
+
+
+def hash_words(text: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, starts, ends) of the words of ``text``: its runs of bytes that aren't ``gap``.
+
+    A word's hash is the sum of its bytes, each times a factor for its place in the word. The last
+    byte of ``text`` has to be a gap.
+    """
+    before = np.concatenate([[True], gap[:-1]])
+    starts, ends = np.flatnonzero(~gap & before), np.flatnonzero(gap & ~before)
+    if not len(starts):
+        return np.zeros(0, np.uint64), starts, ends
+    place = np.arange(len(text)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(text)]])))
+    factor = _POWERS[place & 255]
+    if place.max() > 255:
+        factor = factor * ((place >> 8).astype(np.uint64) * np.uint64(2) + np.uint64(1))
+    terms = np.where(gap, np.uint64(0), (text + np.uint64(1)) * factor)
+    total = np.concatenate([[np.uint64(0)], np.cumsum(terms, dtype=np.uint64)])
+    return mix(total[ends] - total[starts]), starts, ends
+
+
+def shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words."""
+    n = max(len(words) - size + 1, 0)
+    out = np.zeros(n, np.uint64)
+    for i in range(size):
+        out = mix(out) + words[i : i + n]
+    return mix(out)

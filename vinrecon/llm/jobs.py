@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .exact_copies import find_copies
 from .language import identify_languages, is_held_out, train_languages
+from .licences import find_licences, train_licences
 from .mixing import mix_sources
+from .pieces import encode_documents
 from .quality import judge_quality, train_quality
 
 # Sources in name order weigh these in turn, and together give 1.5 times the words of the table.
 MIX_WEIGHTS = [5, 2, 1]
 MIX_SHARE = 1.5
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,3 +43,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = is_held_out(F.col("doc_id"))
     found = identify_languages(documents, train_languages(documents.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids; the model's folder defaults to TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    encoded = encode_documents(read_table(spark, tables_dir, "documents"), os.path.join(folder, PIECE_MODEL))
+    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces")
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    documents = read_table(spark, tables_dir, "documents")
+    return find_licences(documents, train_licences(documents))

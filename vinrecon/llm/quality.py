@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import chunks, join_texts, sums
+from .arrays import chunks, hash_words, join_texts, shingles, sums
 
 BUCKETS = 1 << 14
 SAMPLE_ROWS = 3_000
@@ -36,12 +36,10 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def _repeat_words(words: np.ndarray) -> int:
     """How many words lie in windows of ``WINDOW`` words that occur twice or more in the text."""
-    n = len(words) - WINDOW + 1
+    window = shingles(words, WINDOW)
+    n = len(window)
     if n < 2:
         return 0
-    window = np.zeros(n, np.uint64)
-    for i in range(WINDOW):
-        window = (window ^ (window >> np.uint64(29))) * _MIX + words[i : i + n]
     order = np.argsort(window)
     same = window[order[1:]] == window[order[:-1]]
     if not same.any():
@@ -59,15 +57,7 @@ def measure(texts) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
     """The rules' counts of each text, and the buckets of all n-grams with each text's range in them."""
     text, starts, ends = join_texts(texts, b" " * 4)
     space = _SPACE[text]
-    first = ~space & np.concatenate([[True], space[:-1]])
-    word_at, word_end = np.flatnonzero(first), np.flatnonzero(space & np.concatenate([[False], ~space[:-1]]))
-    # A word's hash is the sum of its bytes, each times a power of an odd number by its place.
-    power = np.uint64(0xD6E8FEB86659FD93) ** (np.arange(256, dtype=np.uint64))
-    place = np.arange(len(text)) - np.repeat(word_at, np.diff(np.append(word_at, len(text)))) if len(word_at) else np.zeros(len(text), np.int64)
-    terms = np.where(space, np.uint64(0), (text.astype(np.uint64) + np.uint64(1)) * power[place & 255] * (np.uint64(2) * (place >> 8).astype(np.uint64) + np.uint64(1)))
-    total = np.concatenate([[np.uint64(0)], np.cumsum(terms, dtype=np.uint64)])
-    words = (total[word_end] - total[word_at]) if len(word_at) else np.zeros(0, np.uint64)
-    words = (words ^ (words >> np.uint64(32))) * _MIX
+    words, word_at, _ = hash_words(text, space)
     lo, hi = np.searchsorted(word_at, starts), np.searchsorted(word_at, ends)
 
     counts = pd.DataFrame({
