@@ -43,7 +43,7 @@ class Pieces:
         self.scores = {name: model.get_score(i) for name, i in self.ids.items()}
         if len(self.bytes) != 256 or any(_WORDS.fullmatch(name) is None for name in self.ids):
             raise ValueError(f"{model_file} lacks byte pieces, or has pieces that cross words")
-        self.longest = max(map(len, self.ids))
+        self.tails = {name[i:] for name in self.ids for i in range(len(name))}
         text_of = {i: bytes([b]) for b, i in self.bytes.items()} | {i: name.replace(MARK, " ").encode() for name, i in self.ids.items()}
         self.texts = [text_of.get(i, b"") for i in ids]
         self.codes = {name: self._code(name) for name in self.ids}
@@ -73,7 +73,7 @@ class Pieces:
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Each word's piece ids as 32-bit integers. ``words`` are sorted and distinct."""
-        found, last, known, may_follow, longest = {}, "", self.codes, self.may_follow, self.longest
+        found, last, known, may_follow, tails = {}, "", self.codes, self.may_follow, self.tails
         states = [""]  # the piece that ends the encoding of the first i characters
         for word in words:
             shared = 0
@@ -83,12 +83,15 @@ class Pieces:
                 shared += 1
             del states[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(end - longest if end > longest else 0, end):
+                for start in range(end - 1, -1, -1):
                     piece = word[start:end]
                     if piece not in known:
-                        if start < end - 1:
+                        if start == end - 1:
+                            known[piece] = self._code(piece)
+                        elif piece in tails:
                             continue
-                        known[piece] = self._code(piece)
+                        else:
+                            raise ValueError(f"no encoding for {word!r}")
                     pair = (states[start], piece)
                     ok = may_follow.get(pair)
                     if ok or ok is None and self._follows(pair):
