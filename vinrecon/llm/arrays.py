@@ -22,6 +22,26 @@ def chunks(batches: Iterable[pd.DataFrame], column: str = "text", chars: int = C
                 yield batch.iloc[a:b].reset_index(drop=True)
 
 
+def groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Each group of rows that share ``keys``, from batches sorted by them; a group may span batches."""
+    open_rows, last = [], None
+    for batch in batches:
+        if batch.empty:
+            continue
+        new = (batch[keys] != batch[keys].shift()).any(axis=1).to_numpy()
+        new[0] = last is None or tuple(batch[keys].iloc[0]) != last
+        cuts = np.flatnonzero(new)
+        last = tuple(batch[keys].iloc[-1])
+        for a, b in zip(np.concatenate([[0], cuts]), np.concatenate([cuts, [len(batch)]])):
+            if a in cuts and open_rows:
+                yield open_rows[0] if len(open_rows) == 1 else pd.concat(open_rows, ignore_index=True)
+                open_rows = []
+            if b > a:
+                open_rows.append(batch.iloc[a:b])
+    if open_rows:
+        yield pd.concat(open_rows, ignore_index=True)
+
+
 def join_texts(texts, gap: bytes = b"") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(bytes, starts, ends) of the texts in one array; null counts as empty, ``gap`` follows each."""
     encoded = [t.encode() if isinstance(t, str) else b"" for t in texts]

@@ -19,14 +19,34 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), BLANK + "+", " "), 256))
 
 
-def keep_rows(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose ``doc_id`` and ``digest`` are in ``kept``, in their own columns.
+# Stands for a null id in tasks, where pandas would turn a column with nulls into floats.
+NO_ID = -(2**63)
 
-    Of rows that share both, one stays, whichever it is; a null ``doc_id`` matches a null one.
+
+def solid_id() -> Column:
+    """``doc_id`` without nulls, for pandas."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
+
+
+def true_id(name: str = "doc_id") -> Column:
+    """The id column ``name`` with its nulls back."""
+    return F.nullif(F.col(name), F.lit(NO_ID)).alias(name)
+
+
+def text_key(text: Column) -> Column:
+    """A hash that tells apart the texts that rows of one ``doc_id`` may have."""
+    return F.xxhash64(F.coalesce(text, F.lit("")), text.isNull())
+
+
+def take_rows(documents: DataFrame, decided: DataFrame, times: Column) -> DataFrame:
+    """The rows of ``documents``, in their own columns, as often as ``times`` says.
+
+    ``decided`` has a row for each of ``documents``, with its ``doc_id`` and ``text_key``. Rows that
+    repeat both count together, and whichever comes first stands for them.
     """
-    rows = documents.withColumn("__digest", text_digest(F.col("text"))).withColumn("__id", F.coalesce("doc_id", F.lit(-1)))
-    keys = kept.select(F.coalesce("doc_id", F.lit(-1)).alias("__id"), F.col("digest").alias("__digest"),
-                       F.col("doc_id").isNull().alias("__null"))
-    rows = rows.withColumn("__null", F.col("doc_id").isNull())
-    on = ["__id", "__null", "__digest"]
-    return rows.join(keys, on, "left_semi").dropDuplicates(on).select(*documents.columns)
+    key = lambda text: [F.col("doc_id").isNull().alias("__null"), F.coalesce("doc_id", F.lit(0)).cast("long").alias("__id"), text.alias("__text")]
+    on = ["__null", "__id", "__text"]
+    taken = decided.select(*key(F.col("text_key")), times.cast("long").alias("__times")).groupBy(*on).agg(
+        F.sum("__times").alias("__times")).where("__times > 0")
+    rows = documents.select("*", *key(text_key(F.col("text")))).dropDuplicates(on)
+    return rows.join(taken, on).withColumn("__turn", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(*documents.columns)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.staging import staged
-from .documents import text_digest
+from .documents import NO_ID, solid_id, text_digest, text_key, true_id
 
 ROWS_PER_SHARD = 2_000
 # No task looks up more than about this share of all rows for one text.
@@ -105,7 +105,7 @@ def _look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if part["slots"].iloc[0] is not None:
                 table, slots = _open_shard(part.iloc[0])
                 part = part.iloc[1:]
-            out = part[["row", "doc_id", "digest"]].copy()
+            out = part[["doc_id", "text_key", "row", "digest"]].copy()
             found = np.zeros((len(part), 3), np.int64)
             if table is not None and len(part):
                 keys = _as_keys(part["digest"])
@@ -117,14 +117,15 @@ def _look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def find_copies(documents: DataFrame) -> DataFrame:
-    """(doc_id, keep_id, group_size, kept, digest) for every row of ``documents``."""
-    rows = staged(documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
+    """(doc_id, text_key, keep_id, group_size, kept, digest) for every row of ``documents``."""
+    rows = staged(documents.select(F.monotonically_increasing_id().alias("row"), solid_id(),
+                                   text_key(F.col("text")).alias("text_key"),
                                    text_digest(F.col("text")).alias("digest")), "digests")
     n_rows = rows.count()
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    first = F.min(F.struct((F.col("doc_id") == NO_ID).alias("unnamed"), "doc_id", "row"))
     history = staged(rows.groupBy("digest").agg(first.alias("first"), F.count("*").alias("group_size"))
                      .where("group_size > 1").select(
-                         "digest", F.coalesce("first.doc_id", F.lit(0)).alias("keep_id"), F.col("first.row").alias("keep_row"),
+                         "digest", F.col("first.doc_id").alias("keep_id"), F.col("first.row").alias("keep_row"),
                          "group_size", F.ceil(F.col("group_size") * SHARE / n_rows).cast("int").alias("pieces")), "history")
     n_shards = max(1, -(-n_rows // ROWS_PER_SHARD))
     shard = F.pmod(F.xxhash64("digest"), F.lit(n_shards)).cast("int")
@@ -134,16 +135,16 @@ def find_copies(documents: DataFrame) -> DataFrame:
     # At most SHARE texts can each hold more than 1/SHARE of the rows, so this side stays small.
     shared = F.broadcast(history.where("pieces > 1").select("digest", "pieces"))
     dealt = rows.join(shared, "digest", "left").select(
-        shard.alias("shard"), F.pmod("row", F.coalesce("pieces", F.lit(1))).cast("int").alias("piece"), "row", "doc_id", "digest",
+        shard.alias("shard"), F.pmod("row", F.coalesce("pieces", F.lit(1))).cast("int").alias("piece"), "row", "doc_id", "text_key", "digest",
         *[F.lit(None).cast("binary").alias(c) for c in ("sizes", "bits", "slots")])
     copies = tables.select("shard", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
-                           F.lit(None).cast("long").alias("row"), F.lit(None).cast("long").alias("doc_id"),
+                           F.lit(0).cast("long").alias("row"), F.lit(0).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("text_key"),
                            F.lit(None).cast("binary").alias("digest"), "sizes", "bits", "slots")
     lookups = dealt.unionByName(copies).repartition("shard", "piece").sortWithinPartitions(
         "shard", "piece", F.col("slots").isNull()).mapInPandas(
-        _look_up, "row long, doc_id long, digest binary, keep_id long, keep_row long, group_size long")
+        _look_up, "doc_id long, text_key long, row long, digest binary, keep_id long, keep_row long, group_size long")
     alone = F.col("group_size") == 0
     kept = alone | (F.col("row") == F.col("keep_row"))
     return lookups.select(
-        "doc_id", F.when(alone | kept, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        true_id(), "text_key", F.nullif(F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")), F.lit(NO_ID)).alias("keep_id"),
         F.when(alone, 1).otherwise(F.col("group_size")).cast("long").alias("group_size"), kept.alias("kept"), "digest")

@@ -13,6 +13,7 @@ from .licences import find_licences, train_licences
 from .mixing import mix_sources
 from .pieces import encode_documents
 from .quality import judge_quality, train_quality
+from .similar_texts import find_similar
 
 # Sources in name order weigh these in turn, and together give 1.5 times the words of the table.
 MIX_WEIGHTS = [5, 2, 1]
@@ -34,7 +35,7 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes."""
-    return mix_sources(read_table(spark, tables_dir, "documents"), MIX_WEIGHTS, MIX_SHARE)
+    return mix_sources(read_table(spark, tables_dir, "documents"), MIX_WEIGHTS, MIX_SHARE).drop("text_key")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,10 +46,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document as SentencePiece ids; the model's folder defaults to TOKENIZER_DIR."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    encoded = encode_documents(read_table(spark, tables_dir, "documents"), os.path.join(folder, PIECE_MODEL))
+def piece_model(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer's model file; its folder defaults to TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids."""
+    encoded = encode_documents(read_table(spark, tables_dir, "documents"), piece_model())
     return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces")
 
 
@@ -56,3 +61,8 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     documents = read_table(spark, tables_dir, "documents")
     return find_licences(documents, train_licences(documents))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near copies and its number of similar documents."""
+    return find_similar(read_table(spark, tables_dir, "documents")).drop("text_key")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .arrays import chunks, join_texts
+from .documents import solid_id, true_id
 
 WINDOW = 64
 HIDDEN = 8
@@ -180,7 +181,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
                 batch["score"] = np.where(has_letter, score, 0.0)
             yield batch
 
-    return documents.select("doc_id", "text").mapInPandas(identify, "doc_id long, lang_pred string, score double")
+    return documents.select(solid_id(), "text").mapInPandas(
+        identify, "doc_id long, lang_pred string, score double").withColumn("doc_id", true_id())
 
 
 def is_held_out(doc_id: Column) -> Column:

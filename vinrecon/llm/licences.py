@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import chunks, hash_words, join_texts, mix
+from .documents import solid_id, true_id
 
 # Short notices as they stand in files and on pages, by SPDX identifier.
 NOTICES = {
@@ -184,5 +185,5 @@ def find_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
             out["doc_id"] = batch["doc_id"].to_numpy()[out["doc_id"].to_numpy(np.int64)] if len(out) else out["doc_id"]
             yield out
 
-    return documents.select("doc_id", "text").mapInPandas(
-        scan, "doc_id long, paragraph string, family string, probability double, match double")
+    return documents.select(solid_id(), "text").mapInPandas(
+        scan, "doc_id long, paragraph string, family string, probability double, match double").withColumn("doc_id", true_id())

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.staging import staged
-from .documents import word_count
+from .documents import text_key, word_count
 
 BLOCK_WORDS = 1_000
 # Ranges that each source's documents, and its slots, are dealt into for running totals.
@@ -92,7 +92,7 @@ def mix_sources(documents: DataFrame, weights: list[int], share: float, most: fl
     ``taken`` counts words, repeats included. ``copies`` is how often the mix holds the document's
     first word, for uses that take whole documents, and ``first_slot`` its first place in the mix.
     """
-    sizes = staged(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("source").cast("string"),
+    sizes = staged(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_key(F.col("text")).alias("text_key"), F.col("source").cast("string"),
                                     word_count(F.col("text")).alias("size")), "sizes")
     targets = staged(source_targets(sizes, weights, share, most), "targets")
     shuffled = sizes.where("size > 0").withColumn("place", F.xxhash64("doc_id", "size"))
@@ -110,5 +110,5 @@ def mix_sources(documents: DataFrame, weights: list[int], share: float, most: fl
                                       F.min("slot").alias("first_slot"))
     named = targets.withColumnRenamed("source", "_source")
     return sizes.join(taken, "row", "left").join(named, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        "doc_id", "text_key", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
         F.coalesce("copies", F.lit(0)).cast("long").alias("copies"), "first_slot")

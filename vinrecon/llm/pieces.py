@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from .arrays import chunks
+from .documents import solid_id, true_id
 
 MARK = "▁"
 # Words, and pairs of pieces, that a worker remembers between batches.
@@ -127,7 +128,8 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
         for batch in chunks(batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"], "pieces": shared.value.encode(batch["text"].tolist())})
 
-    return documents.select("doc_id", "text").mapInPandas(encode, "doc_id long, pieces array<int>")
+    return documents.select(solid_id(), "text").mapInPandas(
+        encode, "doc_id long, pieces array<int>").withColumn("doc_id", true_id())
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -138,4 +140,4 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text": [shared.value.decode(p) for p in batch["pieces"]]})
 
-    return encoded.select("doc_id", "pieces").mapInPandas(decode, "doc_id long, text string")
+    return encoded.select(solid_id(), "pieces").mapInPandas(decode, "doc_id long, text string").withColumn("doc_id", true_id())

@@ -16,10 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import chunks, hash_words, join_texts, shingles, sums
+from .documents import solid_id, true_id
 
 BUCKETS = 1 << 14
 SAMPLE_ROWS = 3_000
@@ -162,20 +164,38 @@ def _calibrate(raw: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(slope), float(fit[1] - slope * raw.mean())
 
 
+def judge_texts(texts: pd.DataFrame, model: QualityModel | None, keep_at: float) -> pd.DataFrame:
+    counts, buckets, ranges = measure(texts["text"].tolist())
+    out = pd.concat([texts.drop(columns="text"), counts], axis=1)
+    out["base_failed"] = base_failed(counts)
+    out["p_good"] = 1.0 if model is None else model.score(buckets, ranges)
+    out["kept"] = ~out["base_failed"] & (out["p_good"] >= keep_at)
+    return out
+
+
 def judge_quality(documents: DataFrame, model: QualityModel | None, keep_at: float = KEEP_AT) -> DataFrame:
     """The counts, the rules' verdict, the probability of good quality and the verdict of each row."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in chunks(batches):
-            texts = batch.pop("text").tolist()
-            counts, buckets, ranges = measure(texts)
-            batch = pd.concat([batch, counts], axis=1)
-            batch["base_failed"] = base_failed(counts)
-            batch["p_good"] = 1.0 if shared.value is None else shared.value.score(buckets, ranges)
-            batch["kept"] = ~batch["base_failed"] & (batch["p_good"] >= keep_at)
-            yield batch
-
-    return documents.select("doc_id", "text").mapInPandas(
+            yield judge_texts(batch, shared.value, keep_at)
+
+    judged = documents.select(solid_id(), "text").mapInPandas(
         judge, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                "base_failed boolean, p_good double, kept boolean")
+    return judged.withColumn("doc_id", true_id())
+
+
+def keep_good(documents: DataFrame, model: QualityModel | None, keep_at: float = KEEP_AT) -> DataFrame:
+    """The rows of ``documents`` that stay, as they are."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pd.DataFrame({"text": batch.column("text").to_pylist()}, dtype=object)
+            kept = [judge_texts(part, shared.value, keep_at)["kept"] for part in chunks([texts])]
+            if kept:
+                yield batch.filter(pa.array(pd.concat(kept), pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
