@@ -13,6 +13,7 @@ from .licences import find_licences, train_licences
 from .mixing import mix_sources
 from .pieces import encode_documents
 from .quality import judge_quality, train_quality
+from .repeated_passages import remove_repeats
 from .similar_texts import find_similar
 
 # Sources in name order weigh these in turn, and together give 1.5 times the words of the table.
@@ -66,3 +67,8 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near copies and its number of similar documents."""
     return find_similar(read_table(spark, tables_dir, "documents")).drop("text_key")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one has."""
+    return remove_repeats(read_table(spark, tables_dir, "documents"), digests_only=True)
