@@ -2,8 +2,9 @@
 
 Every 50-byte string of a text is a suffix cut at that depth; those that are equal have to meet.
 In each string, the 16 bytes with the smallest hash are its anchor, so equal strings have equal
-anchors and can be dealt out by them: about one anchor travels for 18 strings, with the bytes of
-all strings around it.
+anchors and can be dealt out by them. First only the anchors' hashes travel, about one for 18
+strings, to tell which occur in several texts. Those then travel with the bytes of all strings
+around them.
 
 A task sorts its share in two steps. The shallow step orders the anchors by their 16 bytes, as two
 8-byte characters. Most differ there. The deep step takes the strings at equal places around equal
@@ -34,7 +35,7 @@ LENGTH = 50
 ANCHOR = 16
 CHUNK = 1 << 20
 # Text whose anchors one task sorts.
-BYTES_PER_TASK = 1 << 24
+BYTES_PER_TASK = 1 << 23
 _PLACES = LENGTH - ANCHOR + 1  # where in a string its anchor can be
 _LAST = np.iinfo(np.int64).max
 
@@ -95,23 +96,68 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
+def _keys(text: np.ndarray, anchor: np.ndarray, owner: np.ndarray, n_tasks: int) -> tuple[np.ndarray, ...]:
+    """Each anchor's task, and the distinct (task, text, anchor) with their tasks, hashes and anchors."""
+    word = _words(text)
+    key = mix(word[anchor].astype(np.uint64) + mix(word[anchor + 8].astype(np.uint64)))
+    task = (key % np.uint64(n_tasks)).astype(np.int64)
+    order = np.lexsort((key, owner, task))
+    new = np.append(True, (np.diff(key[order]) != 0) | (np.diff(owner[order]) != 0))
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return task, task[order][new], key[order][new] >> np.uint64(24), which
+
+
+def _by_task(task: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(task, start, end) of the stretches of ``task``, which is in order."""
+    cuts = np.flatnonzero(np.append(True, task[1:] != task[:-1]))
+    return zip(task[cuts].tolist(), cuts, np.append(cuts[1:], len(task)))
+
+
+def _announce(n_tasks: int):
+    """The anchors of each chunk as hashes of five bytes, once for each text."""
+    def announce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                _, starts, ends, text = _open_chunk(row)
+                anchor, _, _, owner = find_anchors(text, starts, ends)
+                if len(anchor):
+                    _, task, key, _ = _keys(text, anchor, owner, n_tasks)
+                    key = np.ascontiguousarray(key).view(np.uint8).reshape(-1, 8)[:, :5]
+                    yield pd.DataFrame([(t, row.chunk, b - a, key[a:b].tobytes()) for t, a, b in _by_task(task)],
+                                       columns=["task", "chunk", "n", "keys"])
+    return announce
+
+
+def _find_shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each chunk's hashes, a bit each: whether another text has the same one."""
+    for group in groups(batches, ["task"]):
+        keys = np.zeros((int(group["n"].sum()), 8), np.uint8)
+        keys[:, :5] = np.frombuffer(b"".join(group["keys"]), np.uint8).reshape(-1, 5)
+        _, which, count = np.unique(keys.view(np.uint64).ravel(), return_inverse=True, return_counts=True)
+        shared, ends = count[which] > 1, np.cumsum(group["n"])
+        yield pd.DataFrame({"chunk": group["chunk"], "task": group["task"], "n": group["n"],
+                            "bits": [np.packbits(shared[b - n : b]).tobytes() for n, b in zip(group["n"], ends)]})
+
+
 def _deal(n_tasks: int):
+    """The anchors that several texts have, with the strings around them."""
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 ids, starts, ends, text = _open_chunk(row)
                 anchor, first, last, owner = find_anchors(text, starts, ends)
-                if not len(anchor):
+                task, _, _, which = _keys(text, anchor, owner, n_tasks)
+                answers = sorted(row.answers, key=lambda x: x["task"])
+                shared = np.concatenate([np.unpackbits(np.frombuffer(x["bits"], np.uint8), count=x["n"]) for x in answers])
+                chosen = np.flatnonzero(shared[which])
+                if not len(chosen):
                     continue
-                word = _words(text)
-                task = (mix(word[anchor].astype(np.uint64) + mix(word[anchor + 8].astype(np.uint64))) % np.uint64(n_tasks)).astype(np.int64)
-                order = np.argsort(task, kind="stable")
-                cuts = np.append(np.flatnonzero(np.append(True, np.diff(task[order]) > 0)), len(order))
-                out = []
-                for a, b in zip(cuts, cuts[1:]):
+                order, out = chosen[np.argsort(task[chosen], kind="stable")], []
+                for t, a, b in _by_task(task[order]):
                     at = order[a:b]
                     around = text[_ranges(first[at], last[at] - first[at] + LENGTH)]
-                    out.append((task[at[0]], row.chunk, len(at), _pack(
+                    out.append((t, row.chunk, len(at), _pack(
                         ids[owner[at]], anchor[at].astype("u4"), (anchor[at] - first[at]).astype("u1"), (last[at] - first[at]).astype("u1"), around)))
                 yield pd.DataFrame(out, columns=["task", "chunk", "n", "anchors"])
     return deal
@@ -176,12 +222,11 @@ def _sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each chunk with its repeats: what is left of its texts."""
-    for group in groups(batches, ["chunk"]):
-        is_text = group["texts"].notna()
-        ids, starts, ends, text = _open_chunk(group[is_text].iloc[0])
+    for chunk in (row for batch in batches for row in batch.itertuples()):
+        ids, starts, ends, text = _open_chunk(chunk)
         begins = np.zeros(len(text) + 1, np.int64)
-        for row in group[~is_text].itertuples():
-            anchor, gone, _ = _unpack(row.repeats, int(row.n), "u4", "u8")
+        for part in chunk.answers if chunk.answers is not None else []:
+            anchor, gone, _ = _unpack(part["repeats"], int(part["n"]), "u4", "u8")
             for before in range(_PLACES):
                 begins[anchor[(gone >> np.uint64(before)) & np.uint64(1) == 1].astype(np.int64) - before] = 1
         total = np.cumsum(begins)[:-1]
@@ -203,11 +248,15 @@ def remove_repeats(documents: DataFrame, digests_only: bool = False) -> DataFram
     rows = documents.select(F.monotonically_increasing_id().alias("row"), solid_id(), "text")
     loaded = staged(rows.mapInPandas(_load_chunks, "chunk long, n long, size long, texts binary"), "chunks")
     n_tasks = max(1, -(-(loaded.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_TASK))
-    anchors = loaded.mapInPandas(_deal(n_tasks), "task long, chunk long, n long, anchors binary")
-    repeats = anchors.repartition("task").sortWithinPartitions("task").mapInPandas(_sort, "chunk long, n long, repeats binary")
-    both = loaded.select("chunk", "n", "texts", F.lit(None).cast("binary").alias("repeats")).unionByName(
-        repeats.select("chunk", "n", F.lit(None).cast("binary").alias("texts"), "repeats"))
-    together = both.repartition("chunk").sortWithinPartitions("chunk")
+    by_task = lambda rows: rows.repartition("task").sortWithinPartitions("task")
+    answers = lambda rows, *columns: rows.groupBy("chunk").agg(F.collect_list(F.struct(*columns)).alias("answers"))
+    # Both joins deal the texts out in the same way, so they are shuffled once.
+    keys = by_task(loaded.mapInPandas(_announce(n_tasks), "task long, chunk long, n long, keys binary"))
+    shared = keys.mapInPandas(_find_shared, "chunk long, task long, n long, bits binary")
+    anchors = loaded.join(answers(shared, "task", "n", "bits"), "chunk").mapInPandas(
+        _deal(n_tasks), "task long, chunk long, n long, anchors binary")
+    repeats = by_task(anchors).mapInPandas(_sort, "chunk long, n long, repeats binary")
+    together = loaded.join(answers(repeats, "n", "repeats"), "chunk", "left")
     last, kind = ("kept_sha256", "string") if digests_only else ("kept_text", "binary")
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
