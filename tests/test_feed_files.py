@@ -5,9 +5,14 @@ from __future__ import annotations
 import tempfile
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_root, rows_of
+from vinrecon.plans.daily import StateStore
 from vinrecon.plans.reconcile import reconcile_run
 from vinrecon.schemas import EXTERNAL_FEED_NAMES, FEED_COLUMNS
+from vinrecon.session import new_work_dir
+from vinrecon.sources import fs
 from vinrecon.sources.feed_csv import read_external_feed, read_feed, to_external_names, write_feed
 from vinrecon.sources.tables import load_reconcile_inputs
 
@@ -68,3 +73,33 @@ def test_profile_takes_showroom_names_when_given(spark):
     assert handed["showroom_name"].dropna().str.startswith("SALA ").all()
     assert (waiting["showroom_name"] == "no value").all()
     assert without.loc[without["brand"] == "REN", "showroom_name"].isna().all()
+
+
+def test_feed_binds_columns_by_header(spark):
+    # made-up feed: reordered columns, one more than the rules know, and a line break inside quotes
+    folder = new_work_dir(spark, "reordered")
+    fs.write_text(spark, f"{folder}/feed_20260101.csv", 'vehicle_type;extra;vin\nVP;"two\nlines";V1\n')
+    row = read_feed(spark, folder, FEED_COLUMNS, multi_line=True).first()
+    assert (row["vin"], row["vehicle_type"], row["extra"], row["email"]) == ("V1", "VP", "two\nlines", None)
+
+
+def test_commit_markers(spark):
+    store = StateStore(spark, new_work_dir(spark, "markers"))
+    store.commit("dealer.20260101", {"backlog": "a"})
+    assert store.committed("20260101") is None and store.committed("dealer.20260101")["backlog"] == "a"
+    fs.write_text(spark, f"{store.root}/commits/000000000002.20260102.json", "")  # as a crash may leave it
+    assert store.latest()["backlog"] == "a" and store.committed("20260102") is None
+    assert store.commit("20260102", {"backlog": "b"})["seq"] == 3 and store.latest_backlog() == "b"
+
+
+def test_report_statuses_hold_every_non_private_vin(spark):
+    vins = [f"V{i:04d}" for i in range(700)]
+    backlog = spark.createDataFrame([(v, "VU", False) for v in vins], "vin string, vehicle_type string, processed boolean")
+    for name in FEED_COLUMNS:
+        backlog = backlog if name in backlog.columns else backlog.withColumn(name, F.lit(""))
+    register = spark.createDataFrame([(v, date(2025, 12, 1)) for v in vins + vins[:5]], "vin string, delivered_on date")
+    requests = spark.createDataFrame([], "vin string, requested_at timestamp, requested_by string")
+    result = reconcile_run(backlog.select(*FEED_COLUMNS).limit(0), backlog, register, requests, date(2026, 1, 1), 90)
+    assert result.statuses(cap=None).count() == 700
+    # The first 500 rows hold five vins twice.
+    assert result.statuses().count() == 495

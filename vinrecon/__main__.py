@@ -48,6 +48,7 @@ def main(argv=None) -> None:
     daily.add_argument("--as-of", required=True, type=date.fromisoformat)
     daily.add_argument("--days", type=int, default=DEFAULT_LOOKBACK_DAYS)
     daily.add_argument("--feed", help="a ';' feed file or folder instead of the survey_feed table")
+    daily.add_argument("--multi-line", action="store_true", help="the feed has line breaks inside quotes")
     daily.add_argument("--report", action="store_true", help="also build the audit report")
 
     multi = sub.add_parser("multi-day")
@@ -75,7 +76,7 @@ def main(argv=None) -> None:
     if args.command == "daily":
         inputs = load_reconcile_inputs(spark, args.tables)
         if args.feed:
-            inputs = ReconcileInputs(read_feed(spark, args.feed, FEED_COLUMNS), inputs.backlog, inputs.deliveries,
+            inputs = ReconcileInputs(read_feed(spark, args.feed, FEED_COLUMNS, args.multi_line), inputs.backlog, inputs.deliveries,
                                      inputs.resend_requests)
         masters = load_master_tables(spark, args.tables) if args.report else None
         done = run_daily(spark, inputs, args.state, args.run_id, args.as_of, args.days, masters=masters)

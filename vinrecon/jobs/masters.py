@@ -385,7 +385,7 @@ def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                            persist=True)
     root = new_work_dir(spark, "audit")
     try:
-        result.statuses().write.parquet(f"{root}/statuses")
+        result.statuses(cap=None).write.parquet(f"{root}/statuses")
         result.changed_vins(0).write.parquet(f"{root}/changed_vins")
     finally:
         result.release()

@@ -53,32 +53,34 @@ class StateStore:
         """Marker names ``<seq>.<run_id>.json``, in commit order (the sequence is zero-padded)."""
         return [n for n in fs.list_names(self.spark, self._commit_dir()) if n.endswith(".json")]
 
-    def _read(self, name: str) -> dict:
-        return json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{name}"))
+    def _read(self, name: str) -> dict | None:
+        """The entry of a marker; None for one that a crash left unfinished, which commits nothing."""
+        try:
+            return json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{name}"))
+        except json.JSONDecodeError:
+            return None
 
     def commits(self) -> list[dict]:
         """Every commit entry, oldest first (reads each marker; for audits, not per run)."""
-        return [self._read(n) for n in self._marker_names()]
+        return [entry for n in self._marker_names() if (entry := self._read(n))]
 
     def committed(self, run_id: str) -> dict | None:
-        suffix = f".{run_id}.json"
-        names = [n for n in self._marker_names() if n.endswith(suffix)]
-        return self._read(names[-1]) if names else None
+        names = [n for n in self._marker_names() if n.partition(".")[2] == f"{run_id}.json"]
+        return next((entry for n in reversed(names) if (entry := self._read(n))), None)
 
     def latest(self) -> dict | None:
         """The newest commit entry: one listing and one small read, however many runs exist."""
-        names = self._marker_names()
-        return self._read(names[-1]) if names else None
+        return next((entry for n in reversed(self._marker_names()) if (entry := self._read(n))), None)
 
     def latest_backlog(self) -> str | None:
         entry = self.latest()
         return entry["backlog"] if entry else None
 
     def commit(self, run_id: str, info: dict) -> dict:
-        last = self.latest()
-        seq = (last["seq"] if last else 0) + 1
+        names = self._marker_names()
+        seq = int(names[-1].partition(".")[0]) + 1 if names else 1
         entry = {"run_id": run_id, "seq": seq, **info}
-        fs.write_text(self.spark, f"{self._commit_dir()}/{seq:012d}.{run_id}.json", json.dumps(entry, sort_keys=True))
+        fs.write_whole(self.spark, f"{self._commit_dir()}/{seq:012d}.{run_id}.json", json.dumps(entry, sort_keys=True))
         return entry
 
 
@@ -164,7 +166,10 @@ def _write_run(spark, store, inputs, result, run_id, as_of, masters, run_ts, sto
     if masters is not None:
         from .report import audit_report
 
-        report = audit_report(masters, inputs.deliveries, spark.read.parquet(paths["statuses"]),
+        # The report is on every vin the run touched; the status list stops at the first non-private ones.
+        paths["report_statuses"] = f"{run_dir}/report_statuses"
+        result.statuses(cap=None).write.mode("overwrite").parquet(paths["report_statuses"])
+        report = audit_report(masters, inputs.deliveries, spark.read.parquet(paths["report_statuses"]),
                               spark.read.parquet(paths["changed_vins"]))
         paths["report"] = f"{run_dir}/report"
         write_report(report, paths["report"], fmt="parquet", key="Vin", key_name="Vin")

@@ -36,6 +36,7 @@ from ..operators.sets import append, tagged_union
 from ..operators.sets import cap as first_in_order
 from ..operators.skew import DEFAULT_HOT_VINS, join_hot_values, match_split
 from ..schemas import (
+    text_schema,
     PRIVATE_TYPE,
     STATE_COLUMN,
     STATUS_DELIVERED,
@@ -106,7 +107,10 @@ class ReconcileResult:
         return rows.select("vin").distinct()
 
     def non_private_delivered(self, run_idx: int = 0) -> DataFrame:
-        """Pending non-private rows of the backlog after a run, joined to each register row of their vin.
+        """(vin, rows) of the pending non-private rows of the backlog after a run whose vin is registered.
+
+        ``rows`` counts each backlog row with each register row of its vin. Both sides are counted per
+        vin before they meet, so no vin is hot and no pairs are formed.
 
         Parked rows are left out up front: their vin is not in the register, so they never join.
         """
@@ -117,22 +121,28 @@ class ReconcileResult:
             & F.col("vehicle_type").isNotNull()
             & (F.col("vehicle_type") != PRIVATE_TYPE)
         )
-        return join_hot_values(open_rows.select("vin"), self.deliveries.select("vin"), "vin", "inner")
+        register = self.deliveries.groupBy("vin").agg(F.count("*").alias("entries"))
+        return open_rows.groupBy("vin").agg(F.count("*").alias("open")).join(register, "vin").select(
+            "vin", (F.col("open") * F.col("entries")).alias("rows"))
 
-    def statuses(self, run_idx: int = 0, cap: int = NON_PRIVATE_CAP) -> DataFrame:
+    def statuses(self, run_idx: int = 0, cap: int | None = NON_PRIVATE_CAP) -> DataFrame:
         """Distinct (vin, status) pairs of the vins a run touched, for the audit report.
 
         'No' undelivered, 'Si' delivered, 'Procesado' released, 'Reenvio' resent, and 'Si' for the
         first ``cap`` non-private delivered backlog rows in vin order (a top-k: each partition
-        keeps its own first ``cap`` rows before one small merge).
+        keeps its own first ``cap`` rows before one small merge). None takes all of them.
         """
+        others = self.non_private_delivered(run_idx)
+        if cap is not None:
+            repeated = F.explode(F.array_repeat("vin", F.least("rows", F.lit(cap)).cast("int"))).alias("vin")
+            others = first_in_order(first_in_order(others, cap).select(repeated), cap)
         one = F.col("run_idx") == run_idx
         return tagged_union([
             (STATUS_UNDELIVERED, self.undelivered.where(one)),
             (STATUS_DELIVERED, self.delivered.where(one)),
             (STATUS_RELEASED, self.released.where(one)),
             (STATUS_RESENT, self.resent.where(one)),
-            (STATUS_DELIVERED, first_in_order(self.non_private_delivered(run_idx), cap)),
+            (STATUS_DELIVERED, others.select("vin")),
         ])
 
     def summary(self, feed_rows: DataFrame, run_idx: int = 0) -> DataFrame:
@@ -150,9 +160,10 @@ class ReconcileResult:
         }
         tagged = None
         for name, frame in stages.items():
-            part = frame.select(F.lit(name).alias("stage"))
+            rows = F.col("rows") if name == "nonprivate_rows" else F.lit(1)
+            part = frame.select(F.lit(name).alias("stage"), rows.cast("long").alias("count"))
             tagged = part if tagged is None else tagged.unionByName(part)
-        counts = tagged.groupBy("stage").count()
+        counts = tagged.groupBy("stage").agg(F.sum("count").alias("count"))
         return counts.select(
             *[F.coalesce(F.sum(F.when(F.col("stage") == name, F.col("count"))), F.lit(0)).cast("bigint").alias(name)
               for name in stages]
@@ -356,4 +367,5 @@ def write_runs(result: ReconcileResult, root: str, history: bool = True) -> dict
 
 def read_run_outputs(spark, root: str, columns) -> DataFrame:
     """The written outputs of all runs, run date first."""
-    return spark.read.parquet(f"{root}/output").select(F.col("run_date").cast("date"), *columns)
+    schema = text_schema(columns).add("run_date", "date")  # fixed, as runs without rows write no file
+    return spark.read.schema(schema).parquet(f"{root}/output").select("run_date", *columns)

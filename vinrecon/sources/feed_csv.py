@@ -34,17 +34,26 @@ _READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "mode": "FAILFAST"}
 
 
 def read_feed(spark: SparkSession, path: str, columns, multi_line: bool = False) -> DataFrame:
-    """Read feed files with every column as text, in the configured column order.
+    """Read feed files with every column as text, bound by the names in the header.
+
+    The configured columns come first, null where the files lack one, and any others follow. A header
+    may use the delivered names. All files of ``path`` have to share one header; Spark fails on a
+    file that differs rather than bind its values to the wrong columns.
 
     Nothing is inferred, so leading zeros, ``NA`` and integer-looking codes survive. A file with a
     header only, or a zero-byte file, gives an empty frame with the configured columns: a run over
     it only works the backlog. ``multi_line`` allows quoted line breaks but stops Spark from
     splitting a file between tasks, so it is off unless the feed needs it.
     """
-    reader = spark.read.schema(text_schema(columns)).options(**_READ_OPTIONS)
-    if multi_line:
-        reader = reader.option("multiLine", "true")
-    return reader.csv(path)
+    working = {file_name: name for name, file_name in EXTERNAL_FEED_NAMES.items()}
+    columns = [working.get(c, c) for c in columns]
+    reader = spark.read.options(**_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    header = reader.csv(path).columns
+    rows = reader.schema(text_schema(header or columns)).option("enforceSchema", "false").csv(path)
+    rows = to_working_names(rows)
+    others = [c for c in rows.columns if c not in columns]
+    name = lambda c: F.col(f"`{c}`") if c in rows.columns else F.lit(None).cast("string").alias(c)
+    return rows.select(*[name(c) for c in [*columns, *others]])
 
 
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:

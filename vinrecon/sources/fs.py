@@ -35,6 +35,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def write_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that other readers see whole or not at all: it is renamed once complete."""
+    write_text(spark, f"{path}.part", text)
+    if not rename(spark, f"{path}.part", path):
+        raise OSError(f"could not rename to {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_and_path(spark, path)
     stream = fs.open(hpath)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from ..operators.backlog import mark_processed, pending
 from ..plans.daily import StateStore
 from ..plans.reconcile import DEFAULT_LOOKBACK_DAYS, reconcile_files, write_runs
-from ..schemas import STATE_COLUMN, feed_columns_of
+from ..schemas import STATE_COLUMN, feed_columns_of, text_schema
 from .ingest import feed_file_stream
 
 
@@ -67,21 +67,18 @@ def reconcile_stream(
     return query
 
 
-def committed_outputs(spark: SparkSession, state_root: str, columns) -> DataFrame | None:
-    """The outputs of every committed batch: run date and feed columns."""
+def committed_outputs(spark: SparkSession, state_root: str, columns) -> DataFrame:
+    """The outputs of every committed batch: run date and feed columns; no rows before the first."""
     entries = StateStore(spark, state_root).commits()
     paths = [e["paths"]["output"] for e in entries]
-    if not paths:
-        return None
     return _read_outputs(spark, paths, columns)
 
 
 def _read_outputs(spark: SparkSession, paths, columns) -> DataFrame:
-    frames = [spark.read.parquet(p).select(F.col("run_date").cast("date"), *columns) for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """All batches in one read, under a fixed schema, so a batch without rows is no error."""
+    schema = text_schema(columns).add("run_date", "date")
+    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return rows.select("run_date", *columns)
 
 
 def release_stream(
