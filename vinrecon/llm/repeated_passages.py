@@ -145,6 +145,8 @@ def _deal(n_tasks: int):
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
+                if row.answers is None:  # its texts are too short for any anchor
+                    continue
                 ids, starts, ends, text = _open_chunk(row)
                 anchor, first, last, owner = find_anchors(text, starts, ends)
                 task, _, _, which = _keys(text, anchor, owner, n_tasks)
@@ -253,7 +255,7 @@ def remove_repeats(documents: DataFrame, digests_only: bool = False) -> DataFram
     # Both joins deal the texts out in the same way, so they are shuffled once.
     keys = by_task(loaded.mapInPandas(_announce(n_tasks), "task long, chunk long, n long, keys binary"))
     shared = keys.mapInPandas(_find_shared, "chunk long, task long, n long, bits binary")
-    anchors = loaded.join(answers(shared, "task", "n", "bits"), "chunk").mapInPandas(
+    anchors = loaded.join(answers(shared, "task", "n", "bits"), "chunk", "left").mapInPandas(
         _deal(n_tasks), "task long, chunk long, n long, anchors binary")
     repeats = by_task(anchors).mapInPandas(_sort, "chunk long, n long, repeats binary")
     together = loaded.join(answers(repeats, "n", "repeats"), "chunk", "left")
