@@ -34,13 +34,17 @@ def _code(v):
         return v
 
 
-def one_run(feed, backlog, deliveries, resend_vins, as_of: date, days: int):
-    """(output rows, next backlog) of one run over normalised feed rows."""
+def one_run(feed, backlog, deliveries, resend_vins, as_of: date, days: int, close_served: bool = False):
+    """(output rows, next backlog) of one run over normalised feed rows.
+
+    The backlog also gets the date and the reason of each closing.
+    """
     cols = list(FEED_COLUMNS)
     register = set(deliveries["vin"])
     in_register = feed["vin"].isin(register)
     delivered, undelivered = feed[in_register], feed[~in_register]
-    b1 = pd.concat([backlog[cols + ["processed"]], undelivered[cols].assign(processed=False)], ignore_index=True)
+    b1 = pd.concat([backlog, undelivered[cols].assign(processed=False, closed_on=None, closed_by=None)],
+                   ignore_index=True)
     lo = as_of - timedelta(days=days)
     dated = deliveries[deliveries["delivered_on"].notna()]
     window = set(dated[(dated["delivered_on"] >= lo) & (dated["delivered_on"] <= as_of)]["vin"])
@@ -48,8 +52,12 @@ def one_run(feed, backlog, deliveries, resend_vins, as_of: date, days: int):
     released = b1[pending_vp & b1["vin"].isin(window)]
     released_vins = set(released["vin"])
     b2 = b1.copy()
-    b2.loc[b2["vin"].isin(released_vins), "processed"] = True
+    _close(b2, b2["vin"].isin(released_vins), as_of, "released")
     resent = b2[(~b2["processed"].astype(bool)) & (b2["vehicle_type"] == "VP") & b2["vin"].isin(resend_vins)]
+    if close_served:
+        other = b2["vehicle_type"].notna() & (b2["vehicle_type"] != "VP") & b2["vin"].isin(register)
+        _close(b2, b2.index.isin(resent.index), as_of, "resent")
+        _close(b2, other, as_of, "reported")
     both = pd.concat([delivered[cols], released[cols]], ignore_index=True)
     joined = both.merge(deliveries[["vin", "delivered_on"]], on="vin", how="inner")
     has = joined["delivered_on"].notna()
@@ -66,16 +74,33 @@ def one_run(feed, backlog, deliveries, resend_vins, as_of: date, days: int):
     return output, b2
 
 
-def all_runs(feed_raw: pd.DataFrame, backlog, deliveries, resend_requests, days: int = 90) -> pd.DataFrame:
-    """Outputs of every file's run, in order of the date in its name, with ``run_date``."""
+def _close(backlog, rows, as_of, reason):
+    rows = rows & ~backlog["processed"].astype(bool)
+    backlog.loc[rows, ["closed_on", "closed_by"]] = [as_of, reason]
+    backlog.loc[rows, "processed"] = True
+
+
+def all_runs(feed_raw: pd.DataFrame, backlog, deliveries, resend_requests, days: int = 90, close_served: bool = False,
+             until: date | None = None) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Outputs of every file's run, in order of the date in its name, with ``run_date``; and the backlog
+    after the last of them, or after the last one dated ``until`` or earlier.
+
+    With ``arrived_on`` in the register and ``requested_on`` in the requests, a run sees only the rows of
+    its date or earlier.
+    """
     feed = normalise(feed_raw)
-    resend_vins = set(resend_requests["vin"])
     files = sorted(feed["source_file"].unique(), key=lambda f: ("".join(ch for ch in f if ch.isdigit())[:8], f))
-    state = backlog.copy()
+    state = backlog[[*FEED_COLUMNS, "processed"]].assign(closed_on=None, closed_by=None)
     outs = []
     for name in files:
         digits = "".join(ch for ch in name if ch.isdigit())[:8]
         as_of = date(int(digits[:4]), int(digits[4:6]), int(digits[6:8]))
-        out, state = one_run(feed[feed["source_file"] == name], state, deliveries, resend_vins, as_of, days)
+        if until and as_of > until:
+            break
+        known = deliveries[deliveries["arrived_on"] <= as_of] if "arrived_on" in deliveries else deliveries
+        asked = resend_requests
+        if "requested_on" in asked:
+            asked = asked[asked["requested_on"] <= as_of]
+        out, state = one_run(feed[feed["source_file"] == name], state, known, set(asked["vin"]), as_of, days, close_served)
         outs.append(out.assign(run_date=as_of))
     return pd.concat(outs, ignore_index=True)[["run_date", *FEED_COLUMNS]], state

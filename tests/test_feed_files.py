@@ -65,6 +65,7 @@ def test_profile_takes_showroom_names_when_given(spark):
     # made-up showroom register for the test: one name per showroom id seen in the vehicles
     ids = masters.vehicles.select("showroom_id").where(F.col("showroom_id").isNotNull()).distinct()
     showrooms = ids.withColumn("showroom_name", F.concat(F.lit("SALA "), F.col("showroom_id").cast("string")))
+    showrooms = showrooms.withColumn("bir_code", F.concat(F.lit("BIR"), F.col("showroom_id").cast("string")))
     with_names = customer_profile(replace(masters, showrooms=showrooms)).toPandas()
     without = customer_profile(masters).toPandas()
     assert len(with_names) == len(without)
@@ -72,6 +73,7 @@ def test_profile_takes_showroom_names_when_given(spark):
     waiting = with_names[with_names["brand"] == " "]
     assert handed["showroom_name"].dropna().str.startswith("SALA ").all()
     assert (waiting["showroom_name"] == "no value").all()
+    assert handed["dealer_code"].str.match(r"BIR\d+$|^ $").all()
     assert without.loc[without["brand"] == "REN", "showroom_name"].isna().all()
 
 

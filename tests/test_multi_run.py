@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+import re
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root, rows_of
 from tests.sequential_runs import all_runs
+from vinrecon.jobs import reconcile as jr
 from vinrecon.plans.reconcile import reconcile_files, reconcile_run
 from vinrecon.schemas import BACKLOG_SCHEMA, FEED_COLUMNS
-from vinrecon.sources.tables import load_reconcile_inputs
+from vinrecon.sources.tables import load_reconcile_inputs, read_table
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -28,6 +30,48 @@ def test_every_file_as_a_run_matches_sequential_runs(spark, scale):
     assert rows_of(next_backlog, [*FEED_COLUMNS, "processed"]) == rows_of(final_backlog, [*FEED_COLUMNS, "processed"])
 
 
+def _frames(spark, tables, *names):
+    return [read_table(spark, tables, n).toPandas() for n in names]
+
+
+def test_backlog_after_a_middle_run(spark):
+    tables = str(data_root() / "odd")
+    _, want = all_runs(*_frames(spark, tables, "survey_feed", "backlog", "deliveries", "resend_requests"),
+                       until=date(2025, 6, 30))
+    columns = [*FEED_COLUMNS, "processed"]
+    assert rows_of(jr.backlog_at_run(spark, tables).toPandas(), columns) == rows_of(want, columns)
+    before = jr.backlog_at_run(spark, tables, date(1999, 1, 1)).toPandas()
+    assert rows_of(before, columns) == rows_of(read_table(spark, tables, "backlog").toPandas(), columns)
+
+
+def test_served_rows_are_closed_once(spark):
+    tables = str(data_root() / "odd")
+    _, want = all_runs(*_frames(spark, tables, "survey_feed", "backlog", "deliveries", "resend_requests"),
+                       close_served=True)
+    columns = [*FEED_COLUMNS, "processed", "closed_on", "closed_by"]
+    assert rows_of(jr.close_served(spark, tables).toPandas(), columns) == rows_of(want, columns)
+
+
+def test_runs_see_the_register_of_their_day(spark):
+    tables = str(data_root() / "odd")
+    feed, backlog, arrivals, requests = _frames(spark, tables, "survey_feed", "backlog", "delivery_arrivals",
+                                                "resend_requests")
+    arrivals["arrived_on"] = arrivals["source_file"].map(
+        lambda f: datetime.strptime(re.search(r"\d{8}", f)[0], "%Y%m%d").date())
+    requests["requested_on"] = requests["requested_at"].dt.date
+    want, _ = all_runs(feed, backlog, arrivals, requests)
+    columns = ["run_date", *FEED_COLUMNS]
+    assert rows_of(jr.arriving_register(spark, tables).toPandas(), columns) == rows_of(want, columns)
+
+    sent = want.groupby("vin")["run_date"].agg(["min", "max", "nunique"])
+    history = jr.send_history(spark, tables).toPandas().set_index("vin")
+    assert set(history.index) == set(feed["vin"].fillna("")) | set(want["vin"])
+    for vin, row in history.iterrows():
+        assert row["runs_sent"] == (sent["nunique"][vin] if vin in sent.index else 0)
+        if vin in sent.index:
+            assert (row["first_sent"], row["last_sent"]) == (sent["min"][vin], sent["max"][vin])
+
+
 def _scenario(spark):
     """Seven vins over three runs; register rows and requests as they stand after the first run."""
     base = {c: "Y" for c in FEED_COLUMNS}

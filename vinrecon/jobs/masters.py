@@ -29,12 +29,13 @@ from ..functions import (
 )
 from ..functions.names import COMPANY_PREFIXES, PATTERN_SETS
 from ..operators import masters as M
+from ..operators.quality import survey_coverage
 from ..plans.profile import customer_profile as build_profile
 from ..plans.reconcile import reconcile_run
 from ..plans.report import audit_report as build_report
 from ..sources.tables import load_master_tables, load_reconcile_inputs, read_table
 from ..session import new_work_dir
-from .reconcile import AS_OF, LOOKBACK_DAYS
+from .reconcile import AS_OF, LOOKBACK_DAYS, RECONCILE_STAGES_SQL, corrected_feed
 
 _BLOCKED = ", ".join(f"'{c}'" for c in M.BLOCKED_DEALERS)
 
@@ -51,6 +52,24 @@ ELIGIBLE_VEHICLE_SALES_SQL = f"""
 SELECT vin, customer_id, id_type, dealer_code, sold_at FROM vehicles
 WHERE sold_at IS NOT NULL AND dealer_code IS NOT NULL AND dealer_code NOT IN ({_BLOCKED})"""
 
+REPORT_SHOWROOM_FIELDS_SQL = """
+SELECT v.vin, CASE WHEN v.handover_at IS NOT NULL THEN coalesce(s.bir_code, ' ') ELSE s.bir_code END AS bir_code,
+       CASE WHEN v.handover_at IS NOT NULL THEN s.showroom_name ELSE 'no value' END AS showroom_name
+FROM vehicles v LEFT JOIN showrooms s ON v.showroom_id = s.showroom_id"""
+
+SHOWROOM_SURVEY_COVERAGE_SQL = RECONCILE_STAGES_SQL + f""",
+sold AS (
+  SELECT DISTINCT coalesce(s.bir_code, ' ') AS bir_code, v.vin
+  FROM vehicles v LEFT JOIN showrooms s ON v.showroom_id = s.showroom_id
+  WHERE v.sold_at IS NOT NULL AND v.dealer_code IS NOT NULL AND v.dealer_code NOT IN ({_BLOCKED})
+    AND v.handover_at IS NOT NULL AND v.service_type = 'PAR'),
+flags AS (
+  SELECT bir_code, vin IN (SELECT vin FROM reg) AS confirmed,
+         vin IN (SELECT vin FROM output WHERE vin IS NOT NULL) AS surveyed FROM sold)
+SELECT bir_code, count(*) AS vehicles, count(*) FILTER (confirmed) AS confirmed,
+       count(*) FILTER (surveyed) AS surveyed, count(*) FILTER (surveyed) / count(*) AS coverage
+FROM flags GROUP BY bir_code"""
+
 SALES_WITH_BUYER_SQL = f"""
 SELECT s.vin, c.customer_code FROM ({ELIGIBLE_VEHICLE_SALES_SQL}) s
 JOIN customers c ON s.customer_id = c.customer_id AND s.id_type = c.id_type"""
@@ -373,6 +392,20 @@ def decode_opt_in_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def report_showroom_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dealer code and showroom name that the audit report shows for each vehicle."""
+    vehicles = read_table(spark, tables_dir, "vehicles")
+    return M.with_showroom(vehicles, read_table(spark, tables_dir, "showrooms")).select("vin", "bir_code", "showroom_name")
+
+
+def showroom_survey_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dealer code: private vehicles handed over, confirmed delivered, and with a survey sent."""
+    sales = M.eligible_sales(read_table(spark, tables_dir, "vehicles")).where(
+        "handover_at IS NOT NULL AND service_type = 'PAR'")
+    return survey_coverage(M.with_showroom(sales, read_table(spark, tables_dir, "showrooms")),
+                           read_table(spark, tables_dir, "deliveries"), corrected_feed(spark, tables_dir))
+
+
 def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 33-column customer and vehicle record of every eligible, non-excluded sale."""
     return build_profile(load_master_tables(spark, tables_dir))
@@ -381,14 +414,10 @@ def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 19-column audit sheet of one run (as of 2026-01-01, 90 days)."""
     inputs = load_reconcile_inputs(spark, tables_dir)
-    result = reconcile_run(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, AS_OF, LOOKBACK_DAYS,
-                           persist=True)
+    result = reconcile_run(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, AS_OF, LOOKBACK_DAYS)
     root = new_work_dir(spark, "audit")
-    try:
-        result.statuses(cap=None).write.parquet(f"{root}/statuses")
-        result.changed_vins(0).write.parquet(f"{root}/changed_vins")
-    finally:
-        result.release()
+    result.statuses(cap=None).write.parquet(f"{root}/statuses")
+    result.changed_vins(0).write.parquet(f"{root}/changed_vins")
     statuses, changed = spark.read.parquet(f"{root}/statuses"), spark.read.parquet(f"{root}/changed_vins")
     return build_report(load_master_tables(spark, tables_dir), inputs.deliveries, statuses, changed)
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.daily import run_daily
-from ..plans.reconcile import read_run_outputs, reconcile_files, reconcile_run, write_runs
+from ..plans.reconcile import read_run_outputs, reconcile_files, reconcile_run, survey_send_history, write_runs
 from ..session import new_work_dir
-from ..sources.tables import load_master_tables, load_reconcile_inputs
+from ..sources.feed_csv import file_date
+from ..sources.tables import load_master_tables, load_reconcile_inputs, read_table
 from ._sql import CONSENT_CHANGES, FEED_COLUMN_LIST, NORMALIZED_FEED, consent_select, dated_select
 
 AS_OF = date(2026, 1, 1)
@@ -76,6 +77,20 @@ SELECT
   (SELECT count(*) FROM merged WHERE {CONSENT_CHANGES}) AS consent_changed_rows,
   (SELECT count(*) FROM output) AS output_rows"""
 
+# Each value of the sent rows that the run changed: dates taken from the register, consents overridden.
+FEED_CHANGE_LOG_SQL = RECONCILE_STAGES_SQL + """,
+pairs AS (
+  SELECT r.*, strftime(d.delivered_on, '%d/%m/%Y') AS day
+  FROM (SELECT * FROM delivered UNION ALL SELECT * FROM released) r JOIN deliveries d ON r.vin = d.vin
+  WHERE d.delivered_on IS NOT NULL AND r.vehicle_type IS DISTINCT FROM 'VU'),
+changes AS (
+  SELECT vin, 'last_update' AS column_name, last_update AS old_value, day || ' 12:00:00' AS new_value FROM pairs
+  UNION ALL SELECT vin, 'valid_from', valid_from, day FROM pairs
+  UNION ALL SELECT vin, 'delivery_date', delivery_date, day FROM pairs
+  UNION ALL SELECT vin, 'survey_consent_date', survey_consent_date, day FROM pairs
+  UNION ALL SELECT vin, 'survey_consent', 'N', 'Y' FROM changed)
+SELECT DISTINCT * FROM changes WHERE old_value IS DISTINCT FROM new_value"""
+
 # A run whose feed file is empty: the same stages over a feed with no rows.
 BACKLOG_ONLY_RUN_SQL = RECONCILE_RUN_SQL.replace(
     f"WITH feed AS ({NORMALIZED_FEED})", f"WITH feed AS ({NORMALIZED_FEED} WHERE false)", 1
@@ -142,6 +157,54 @@ def multi_day_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_run_outputs(spark, root, result.columns)
 
 
+def change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that one run changed in the rows it sent, for audit."""
+    _, result = _result(spark, tables_dir)
+    return result.value_changes()
+
+
+def backlog_at_run(spark: SparkSession, tables_dir: str, as_of: date = date(2025, 6, 30)) -> DataFrame:
+    """The backlog as it stood after the last daily file dated ``as_of`` or earlier."""
+    inputs = load_reconcile_inputs(spark, tables_dir)
+    return reconcile_files(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests,
+                           LOOKBACK_DAYS).backlog_at(as_of)
+
+
+def close_served(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backlog after all daily files when runs also close what they resend or report, with the date
+    and the reason of each closing. Writes each run's output and the versioned backlog."""
+    inputs = load_reconcile_inputs(spark, tables_dir)
+    result = reconcile_files(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests,
+                             LOOKBACK_DAYS, close_served=True)
+    write_runs(result, new_work_dir(spark, "close-served"))
+    closed = F.col("processed") | F.col("closed_on").isNotNull()
+    return result.dated_history().select(*result.columns, closed.alias("processed"), "closed_on", "closed_by")
+
+
+def _arriving(spark: SparkSession, tables_dir: str):
+    """All daily files, each run knowing the register and the requests as they stood on its day."""
+    inputs = load_reconcile_inputs(spark, tables_dir)
+    register = read_table(spark, tables_dir, "delivery_arrivals").select(
+        "vin", "delivered_on", file_date(F.col("source_file")).alias("arrived_on"))
+    requests = inputs.resend_requests.select("vin", F.to_date("requested_at").alias("requested_on"))
+    return inputs, reconcile_files(inputs.feed, inputs.backlog, register, requests, LOOKBACK_DAYS)
+
+
+def arriving_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every daily file against the register and requests known by its date, so that parked rows go out
+    once their delivery is registered. Writes outputs per run and the versioned backlog."""
+    _, result = _arriving(spark, tables_dir)
+    root = new_work_dir(spark, "arriving-register")
+    write_runs(result, root)
+    return read_run_outputs(spark, root, result.columns)
+
+
+def send_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vin: when its record first came in, when and how often it was sent, and how long it waited."""
+    inputs, result = _arriving(spark, tables_dir)
+    return survey_send_history(inputs.feed, result)
+
+
 def scheduled_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily entry point: backup, corrected feed, statuses, audit report, then the next backlog.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import (
@@ -78,19 +78,40 @@ def delivery_dates(deliveries: DataFrame, keys: DataFrame | None = None, key: st
     )
 
 
-def overwrite_dates(rows: DataFrame, deliveries: DataFrame, key: str = "vin") -> DataFrame:
+def overwrite_dates(rows: DataFrame, deliveries: DataFrame, key: str = "vin",
+                    known: Column | None = None) -> DataFrame:
     """One row per (feed row, register row of its key), dates replaced by the register's.
 
     The three day columns take ``dd/MM/yyyy`` and ``last_update`` takes the noon form. A null
-    register date keeps the row's own values. Rows without a register entry drop out.
+    register date keeps the row's own values. Rows without a register entry drop out. ``known``, a
+    condition over both sides' columns, limits which register rows count for a feed row.
     """
-    dated = join_hot_values(rows, delivery_dates(deliveries), key, "inner")
+    dates = deliveries.withColumns({"date_text": date_text("delivered_on"), "noon_text": noon_text("delivered_on")})
+    dated = join_hot_values(rows, dates, key, "inner")
+    if known is not None:
+        dated = dated.where(known)
     replaced = {c: F.coalesce(F.col("date_text"), F.col(c)) for c in DAY_DATE_COLUMNS if c in rows.columns}
     if NOON_DATE_COLUMN in rows.columns:
         replaced[NOON_DATE_COLUMN] = F.coalesce(F.col("noon_text"), F.col(NOON_DATE_COLUMN))
     return dated.withColumns(replaced).select(*rows.columns)
 
 
+def date_changes(rows: DataFrame, deliveries: DataFrame, key: str = "vin") -> DataFrame:
+    """(key, column_name, old_value, new_value) of each date that a register row replaces by another text.
+
+    Rows are reduced to their distinct dates first. A null old value differs from any text.
+    """
+    columns = [NOON_DATE_COLUMN, *DAY_DATE_COLUMNS]
+    dates = delivery_dates(deliveries.where(F.col("delivered_on").isNotNull())).distinct()
+    dated = join_hot_values(rows.select(key, *columns).distinct(), dates, key, "inner")
+    changes = []
+    for name in columns:
+        new = F.col("noon_text" if name == NOON_DATE_COLUMN else "date_text")
+        change = F.struct(F.lit(name).alias("column_name"), F.col(name).alias("old_value"), new.alias("new_value"))
+        changes.append(F.when(~F.col(name).eqNullSafe(new), change))
+    return dated.select(key, F.explode(F.array_compact(F.array(*changes))).alias("change")).select(key, "change.*")
+
+
 def changed_keys(df: DataFrame, key: str = "vin") -> DataFrame:
     """Distinct keys of rows that the survey-consent override is about to change."""
     return df.where(override_condition()).select(key).distinct()

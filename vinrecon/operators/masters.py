@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import best_email_fallback, best_email_stage1, gated_vin, is_blank
+from ..functions import best_email_fallback, best_email_stage1, dealer_out, gated_vin, is_blank, showroom_out
 from ..functions.vehicle import ISO_DAY_FORMAT
 from .skew import HOT_KEY_MIN_ROWS, split_hot_join
 
@@ -33,6 +33,18 @@ def eligible_sales(vehicles: DataFrame, blocked=BLOCKED_DEALERS) -> DataFrame:
     )
 
 
+def with_showroom(vehicles: DataFrame, showrooms: DataFrame) -> DataFrame:
+    """Attach each vehicle's showroom code and name as the report shows them (``bir_code``, ``showroom_name``).
+
+    A handed-over vehicle without a code shows a single space; one not handed over has no showroom name.
+    """
+    known = showrooms.select("showroom_id", F.col("bir_code").alias("_code"), F.col("showroom_name").alias("_name"))
+    return vehicles.join(known, "showroom_id", "left").withColumns({
+        "bir_code": dealer_out("_code", "handover_at"),
+        "showroom_name": showroom_out("_name", "handover_at"),
+    }).drop("_code", "_name")
+
+
 def with_buyer(sales: DataFrame, customers: DataFrame, columns=None, hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """Attach the buyer by id number and id type; a sale without a buyer drops out.
 

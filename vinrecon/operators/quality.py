@@ -124,3 +124,16 @@ def late_rows(feed: DataFrame, min_days: int = 30) -> DataFrame:
     valid = F.when(is_day_text("valid_from"), F.try_to_date(F.col("valid_from"), "dd/MM/yyyy"))
     days = F.datediff(file_date(F.col("source_file")), valid)
     return feed.select("source_file", "vin", "valid_from", days.alias("days_late")).where(F.col("days_late") > min_days)
+
+
+def survey_coverage(sales: DataFrame, deliveries: DataFrame, sent: DataFrame) -> DataFrame:
+    """Distinct vins sold per ``bir_code``, how many are registered as delivered, how many had a survey
+    sent, and the share of the latter."""
+    sold = sales.select("bir_code", "vin").distinct()
+    flagged = flag_match(flag_match(sold, deliveries, "confirmed"), sent, "surveyed")
+    return (
+        flagged.groupBy("bir_code")
+        .agg(F.count("*").alias("vehicles"), F.count_if("confirmed").alias("confirmed"),
+             F.count_if("surveyed").alias("surveyed"))
+        .withColumn("coverage", F.col("surveyed") / F.col("vehicles"))
+    )

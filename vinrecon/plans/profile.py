@@ -42,6 +42,7 @@ from ..operators.masters import (
     with_model,
     with_best_email,
     with_policy,
+    with_showroom,
 )
 from ..operators.skew import HOT_KEY_MIN_ROWS
 from ..sources.tables import MasterTables
@@ -63,7 +64,8 @@ def customer_profile(masters: MasterTables, keys: DataFrame | None = None,
     """The 33-column record per eligible, non-excluded sale with a known buyer, city and model.
 
     ``keys`` (a frame with ``vin``) restricts the sales first, so only their rows are joined. A
-    buyer with at least ``hot_key_min_rows`` sales is joined without a shuffle.
+    buyer with at least ``hot_key_min_rows`` sales is salted. With a showroom table, the dealer code is
+    that of the sale's showroom.
     """
     sales = eligible_sales(masters.vehicles)
     if keys is not None:
@@ -72,9 +74,9 @@ def customer_profile(masters: MasterTables, keys: DataFrame | None = None,
     sales = with_model(sales, masters.vehicle_models)
     sales = with_policy(sales, masters.fleet_policies)
     if masters.showrooms is not None:
-        sales = sales.join(masters.showrooms.select("showroom_id", "showroom_name"), "showroom_id", "left")
+        sales = with_showroom(sales, masters.showrooms)
     else:
-        sales = sales.withColumn("showroom_name", F.lit(None).cast("string"))
+        sales = sales.withColumns({"bir_code": F.col("dealer_code"), "showroom_name": F.lit(None).cast("string")})
 
     buyers = known_city_customers(masters.customers, masters.cities).select(
         "customer_id", "id_type", "customer_code", "name", "surname", "landline", "mobile",
@@ -110,7 +112,7 @@ def customer_profile(masters: MasterTables, keys: DataFrame | None = None,
         vehicle_type_from_service("service_type", "handover_at").alias("vehicle_type"),
         new_or_used("handover_at").alias("new_used"),
         F.col("order_reason"),
-        dealer_out("dealer_code", "handover_at").alias("dealer_code"),
+        dealer_out("bir_code", "handover_at").alias("dealer_code"),
         as_date("handover_at").alias("handover_date"),
         F.lit("").alias("sales_advisor"),
         F.lit(FUEL_TYPE).alias("fuel_type"),

@@ -12,10 +12,10 @@ requests, and produces the corrected feed to send:
    row); then the survey-consent override applies, public-service rows drop out and exact repeats
    collapse.
 
-Runs over consecutive files carry the backlog from one to the next. Because the register and the
-resend requests are the same for every run, a vin's history has a closed form: parked rows are
-never released (their vin is not in the register), and a vin with pending private rows is
-released exactly once, at the first run whose window holds one of its delivery dates. So all runs
+Runs over consecutive files carry the backlog from one to the next. A vin's history has a closed
+form: its rows are parked only before the run that first knows it as registered, and if private rows
+wait then, it is released exactly once, at the first run that knows a delivery of it inside the
+window. So all runs
 are computed together with joins on the vin and a small table of runs, instead of one job per
 file, and the backlog is kept as one versioned table: each row records the run that parked it and
 the run that closed it, and the snapshot after any run is a filter on those two columns.
@@ -26,37 +26,42 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import override_condition
-from ..operators.feed import drop_public, normalize_feed, override_consent, overwrite_dates
+from ..functions import blank_null, override_condition
+from ..operators.backlog import pending
+from ..operators.feed import date_changes, drop_public, normalize_feed, override_consent, overwrite_dates
 from ..operators.sets import append, tagged_union
 from ..operators.sets import cap as first_in_order
-from ..operators.skew import DEFAULT_HOT_VINS, join_hot_values, match_split
+from ..operators.skew import DEFAULT_HOT_VINS, join_hot_values
 from ..schemas import (
-    text_schema,
-    PRIVATE_TYPE,
     STATE_COLUMN,
     STATUS_DELIVERED,
     STATUS_RELEASED,
     STATUS_RESENT,
     STATUS_UNDELIVERED,
     feed_columns_of,
+    text_schema,
 )
 from ..sources.feed_csv import file_date
+from ..sources.staging import staged
 
 DEFAULT_LOOKBACK_DAYS = 90
 NON_PRIVATE_CAP = 500
 
+# What closed a backlog row.
+CLOSED_RELEASED = "released"
+CLOSED_RESENT = "resent"
+CLOSED_REPORTED = "reported"
+
 # Above this many runs the run table is joined without a broadcast hint.
 _BROADCAST_RUNS_LIMIT = 100_000
 
 
 @dataclass(frozen=True)
 class ReconcileResult:
-    """Every frame of a reconciliation, lazily defined; nothing runs until one is used.
+    """Every result of a reconciliation, each defined over the same stored rows and computed when used.
 
     Frames that carry ``run_idx`` hold rows of every run; ``runs`` maps ``run_idx`` to ``run_date``.
     """
@@ -72,12 +77,6 @@ class ReconcileResult:
     output: DataFrame
     backlog_history: DataFrame
     deliveries: DataFrame
-    persisted: tuple = ()
-
-    def release(self) -> None:
-        """Drop the cached intermediates of a run made with ``persist=True``."""
-        for frame in self.persisted:
-            frame.unpersist()
 
     def output_rows(self) -> DataFrame:
         """The corrected feed rows of every run with its run date."""
@@ -91,13 +90,19 @@ class ReconcileResult:
         """The backlog after the last run: every row kept, released vins closed, parked rows pending."""
         return backlog_snapshot(self.backlog_history, self.n_runs - 1, self.columns)
 
+    def backlog_at(self, as_of: date) -> DataFrame:
+        """The backlog after the last run dated ``as_of`` or earlier; as it began if there is none."""
+        last = self.runs.where(F.col("run_date") <= F.lit(as_of)).agg(F.max("run_idx")).first()[0]
+        return backlog_snapshot(self.backlog_history, -1 if last is None else last, self.columns)
+
     def dated_history(self) -> DataFrame:
-        """The versioned backlog with run dates: ``parked_on`` and ``closed_on`` (null when not)."""
+        """The versioned backlog with run dates, ``parked_on`` and ``closed_on`` (null when not), and
+        what closed each row (``closed_by``)."""
         runs = _small(self.runs, self.n_runs)
         parked = runs.select(F.col("run_idx").alias("parked_idx"), F.col("run_date").alias("parked_on"))
         closed = runs.select(F.col("run_idx").alias("closed_idx"), F.col("run_date").alias("closed_on"))
         return (self.backlog_history.join(parked, "parked_idx", "left").join(closed, "closed_idx", "left")
-                .select(*self.columns, STATE_COLUMN, "parked_on", "closed_on"))
+                .select(*self.columns, STATE_COLUMN, "parked_on", "closed_on", "closed_by"))
 
     def changed_vins(self, run_idx: int | None = None) -> DataFrame:
         """Distinct vins whose survey consent the override changed (of one run, or of all runs)."""
@@ -106,22 +111,29 @@ class ReconcileResult:
             rows = rows.where(F.col("run_idx") == run_idx)
         return rows.select("vin").distinct()
 
+    def value_changes(self) -> DataFrame:
+        """Distinct (vin, column_name, old_value, new_value) of every value a run changed in the rows it
+        sent. Meant for a single run: changes are not told apart by run."""
+        dates = date_changes(drop_public(append(self.delivered, self.released)), self.deliveries)
+        consent = self.changed_vins().select("vin", F.lit("survey_consent").alias("column_name"),
+                                             F.lit("N").alias("old_value"), F.lit("Y").alias("new_value"))
+        return append(dates, consent).distinct()
+
     def non_private_delivered(self, run_idx: int = 0) -> DataFrame:
         """(vin, rows) of the pending non-private rows of the backlog after a run whose vin is registered.
 
         ``rows`` counts each backlog row with each register row of its vin. Both sides are counted per
         vin before they meet, so no vin is hot and no pairs are formed.
-
-        Parked rows are left out up front: their vin is not in the register, so they never join.
         """
         open_rows = self.backlog_history.where(
-            ~F.col(STATE_COLUMN)
-            & F.col("parked_idx").isNull()
+            pending(private=False)
+            & (F.col("parked_idx").isNull() | (F.col("parked_idx") <= run_idx))
             & (F.col("closed_idx").isNull() | (F.col("closed_idx") > run_idx))
-            & F.col("vehicle_type").isNotNull()
-            & (F.col("vehicle_type") != PRIVATE_TYPE)
         )
-        register = self.deliveries.groupBy("vin").agg(F.count("*").alias("entries"))
+        known = self.deliveries
+        if "known_idx" in known.columns:
+            known = known.where(F.col("known_idx") <= run_idx)
+        register = known.groupBy("vin").agg(F.count("*").alias("entries"))
         return open_rows.groupBy("vin").agg(F.count("*").alias("open")).join(register, "vin").select(
             "vin", (F.col("open") * F.col("entries")).alias("rows"))
 
@@ -186,95 +198,102 @@ def reconcile_runs(
     days: int = DEFAULT_LOOKBACK_DAYS,
     n_runs: int | None = None,
     hot_vins=DEFAULT_HOT_VINS,
-    persist: bool = False,
+    close_served: bool = False,
 ) -> ReconcileResult:
     """Reconcile feed rows tagged with ``run_idx`` against runs ``(run_idx, run_date)``.
 
     ``run_idx`` runs from 0 to n-1 in date order; ``run_date`` is each run's ``as_of``. The
     backlog holds the feed columns and ``processed``. Unknown feed columns pass through.
-    Feed rows with a ``hot_vins`` value (the blank vin by default) are matched against the
-    register without a shuffle. With ``persist`` the normalised feed and the tagged backlog are
-    kept (memory, then disk) for callers that write several outputs of one run; call
-    ``release()`` afterwards. A lost executor's cached blocks are recomputed from lineage.
+
+    Register and requests hold for every run, unless they carry ``known_idx``, the first run that
+    knows each of their rows (see :func:`known_from`). Feed and backlog rows meet the facts of
+    their vin in one join; rows with a ``hot_vins`` value (the blank vin by default) are salted
+    there. The joined rows are written to the shared folder once, and every result derives from them.
+
+    With ``close_served`` a run also closes each row it resends and each pending non-private row
+    whose vin is registered, so neither recurs on later runs. Only the row itself is closed.
     """
     if n_runs is None:
         n_runs = runs.count()
     columns = tuple(feed_columns_of(feed.columns))
     runs = runs.select(F.col("run_idx").cast("int"), F.col("run_date").cast("date"))
-    small_runs = _small(runs, n_runs)
-
-    clean = normalize_feed(feed.select("run_idx", *columns)).select(F.col("run_idx").cast("int"), *columns)
-    persisted = []
-    if persist:
-        clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(clean)
-    delivered, undelivered = match_split(clean, deliveries, "vin", hot_vins)
+    arriving = "known_idx" in deliveries.columns
+    register, requests = _known_at_start(deliveries), _known_at_start(resend_requests)
 
+    # Only the vin is normalised ahead of the join, which keeps the salting expression small to plan.
+    arrived = feed.withColumn("vin", blank_null("vin")).select(
+        *columns, F.lit(False).alias(STATE_COLUMN), F.col("run_idx").cast("int"))
     # A feed column the backlog has never stored (a column added to the feed) starts out null there.
     stored = set(backlog.columns)
     state = backlog.select(
-        *[F.col(c) if c in stored else F.lit(None).cast("string").alias(c) for c in columns], F.col(STATE_COLUMN)
-    )
-    pending_private = ~F.col(STATE_COLUMN) & (F.col("vehicle_type") == PRIVATE_TYPE)
-
-    # Release run of each vin with pending private rows: the first run whose window holds one of
-    # its delivery dates. Windows are matched on distinct dates only (a table bounded by the
-    # calendar), then joined back to the vins.
-    candidates = (
-        deliveries.where(F.col("delivered_on").isNotNull())
-        .select("vin", "delivered_on")
-        .join(state.where(pending_private).select("vin").distinct(), "vin", "left_semi")
-    )
-    first_run = (
-        candidates.select("delivered_on").distinct()
-        .select("delivered_on", F.explode(F.sequence("delivered_on", F.date_add("delivered_on", days))).alias("run_date"))
-        .join(small_runs, "run_date")
-        .groupBy("delivered_on")
-        .agg(F.min("run_idx").alias("release_idx"))
-    )
-    release = candidates.join(first_run, "delivered_on").groupBy("vin").agg(F.min("release_idx").alias("release_idx"))
-
-    tagged = join_hot_values(state, release, "vin", "left", hot_vins)
-    if persist:
-        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(tagged)
-    released = tagged.where(pending_private & F.col("release_idx").isNotNull()).select(
-        F.col("release_idx").alias("run_idx"), *columns
-    )
+        *[F.col(c) if c in stored else F.lit(None).cast("string").alias(c) for c in columns],
+        F.col(STATE_COLUMN), F.lit(None).cast("int").alias("run_idx"))
 
-    # Resent rows: carried pending private rows until their vin's release, and parked private
-    # rows from the run that parked them on; both only for vins with a resend request.
-    resend_keys = resend_requests.select("vin").distinct()
-    carried = (
-        tagged.where(pending_private)
-        .join(resend_keys, "vin", "left_semi")
-        .withColumn("last_idx", F.coalesce(F.col("release_idx"), F.lit(n_runs)) - 1)
-        .where(F.col("last_idx") >= 0)
-        .select(F.explode(F.sequence(F.lit(0), F.col("last_idx"))).alias("run_idx"), *columns)
+    # The first run that can release on a register row: the first whose window holds its date, once
+    # the row is known. Distinct dates only, so this table is bounded by the calendar.
+    first_run = (
+        register.where(F.col("delivered_on").isNotNull()).select("delivered_on", "known_idx").distinct()
+        .select("*", F.explode(F.sequence("delivered_on", F.date_add("delivered_on", days))).alias("run_date"))
+        .join(_small(runs, n_runs), "run_date").where(F.col("run_idx") >= F.col("known_idx"))
+        .groupBy("delivered_on", "known_idx").agg(F.min("run_idx").alias("release_idx"))
     )
-    parked = (
-        undelivered.where(F.col("vehicle_type") == PRIVATE_TYPE)
-        .join(resend_keys, "vin", "left_semi")
-        .select(F.explode(F.sequence(F.col("run_idx"), F.lit(n_runs - 1))).alias("run_idx"), *columns)
+    registered = (register.join(first_run, ["delivered_on", "known_idx"], "left")
+                  .groupBy("vin").agg(F.min("known_idx").alias("known_idx"), F.min("release_idx").alias("release_idx")))
+
+    # A vin is released only if private rows of it wait. Feed rows wait only if their vin gets
+    # registered after their run, so with a register known from the start the old backlog decides.
+    waiting = (append(state, arrived) if arriving else state).where(pending(private=True)).groupBy("vin").agg(
+        F.min(F.coalesce("run_idx", F.lit(-1))).alias("waits_from"))
+    asked = requests.groupBy("vin").agg(F.min("known_idx").alias("resend_idx"))
+    released = F.col("waits_from") < F.col("known_idx")
+    if close_served:  # rows resent before the release are closed by then, and with them every private row
+        released = released & F.coalesce(F.col("resend_idx") >= F.col("release_idx"), F.lit(True))
+    vins = (registered.join(waiting, "vin", "left").join(asked, "vin", "full")
+            .select("vin", "known_idx", "resend_idx", F.when(released, F.col("release_idx")).alias("release_idx")))
+
+    rows = staged(append(join_hot_values(state, vins, "vin", "left", hot_vins),
+                         normalize_feed(join_hot_values(arrived, vins, "vin", "left", hot_vins))), "reconcile-rows")
+
+    is_delivered = F.coalesce(F.col("known_idx") <= F.col("run_idx"), F.lit(False))
+    delivered = rows.where(is_delivered).select("run_idx", *columns)
+    held = rows.where(~is_delivered)
+    undelivered = held.where(F.col("run_idx").isNotNull()).select("run_idx", *columns)
+    released = held.where(pending(private=True) & F.col("release_idx").isNotNull()).select(
+        F.col("release_idx").alias("run_idx"), *columns)
+
+    # A requested row goes out on every run from the one that has both the row and the request,
+    # until its vin's release or, with close_served, once.
+    first_idx = F.greatest(F.coalesce("run_idx", F.lit(0)), "resend_idx")
+    last_idx = F.coalesce("release_idx", F.lit(n_runs)) - 1
+    spans = (
+        held.where(pending(private=True) & F.col("resend_idx").isNotNull() & (first_idx <= last_idx))
+        .select(*columns, first_idx.alias("first_idx"), (first_idx if close_served else last_idx).alias("last_idx"))
     )
-    resent = append(carried, parked)
-
-    dated = overwrite_dates(append(delivered, released), deliveries)
-    merged = append(dated, resent)
-    output = drop_public(override_consent(merged)).dropDuplicates(["run_idx", *columns])
-
-    history = tagged.select(
+    resent = _each_run(spans, columns)
+    # Repeated rows collapse before they are spread over the runs.
+    resent_once = _each_run(spans.groupBy(*columns, "last_idx").agg(F.min("first_idx").alias("first_idx")), columns)
+
+    known = F.col("known_idx") <= F.col("run_idx") if arriving else None
+    dated = overwrite_dates(append(delivered, released), deliveries, known=known)
+    output = drop_public(override_consent(append(dated, resent_once))).dropDuplicates(["run_idx", *columns])
+
+    # When each row would be served, were it not released by then: resent, or reported as delivered.
+    # A row is parked before its vin is known, so known_idx is the first run that can report it.
+    served_idx = F.lit(None).cast("int")
+    if close_served:
+        served_idx = F.when(pending(private=True) & F.col("resend_idx").isNotNull(), first_idx).when(
+            pending(private=False), F.col("known_idx"))
+        served_idx = F.when(served_idx < n_runs, served_idx)
+    is_released = F.coalesce(F.col("release_idx") <= served_idx, F.col("release_idx").isNotNull())
+    closed_by = (F.when(is_released, F.lit(CLOSED_RELEASED))
+                 .when(served_idx.isNotNull(), F.when(pending(private=True), F.lit(CLOSED_RESENT))
+                       .otherwise(F.lit(CLOSED_REPORTED))))
+    history = held.select(
         *columns,
         F.col(STATE_COLUMN),
-        F.lit(None).cast("int").alias("parked_idx"),
-        F.when(~F.col(STATE_COLUMN) & F.col("release_idx").isNotNull(), F.col("release_idx")).alias("closed_idx"),
-    ).unionByName(
-        undelivered.select(
-            *columns,
-            F.lit(False).alias(STATE_COLUMN),
-            F.col("run_idx").alias("parked_idx"),
-            F.lit(None).cast("int").alias("closed_idx"),
-        )
+        F.col("run_idx").alias("parked_idx"),
+        F.when(~F.col(STATE_COLUMN), F.least("release_idx", served_idx)).alias("closed_idx"),
+        F.when(~F.col(STATE_COLUMN), closed_by).alias("closed_by"),
     )
 
     return ReconcileResult(
@@ -285,14 +304,36 @@ def reconcile_runs(
         undelivered=undelivered,
         released=released,
         resent=resent,
-        merged=merged,
+        merged=append(dated, resent),
         output=output,
         backlog_history=history,
         deliveries=deliveries,
-        persisted=tuple(persisted),
     )
 
 
+def _known_at_start(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``known_idx``; without one, they are known from the first run on."""
+    return rows if "known_idx" in rows.columns else rows.withColumn("known_idx", F.lit(0))
+
+
+def _each_run(spans: DataFrame, columns) -> DataFrame:
+    """One row per run from ``first_idx`` to ``last_idx``."""
+    return spans.select(F.explode(F.sequence("first_idx", "last_idx")).alias("run_idx"), *columns)
+
+
+def known_from(rows: DataFrame, day: str, runs: DataFrame) -> DataFrame:
+    """``rows`` with ``known_idx``, the first run dated on ``day`` or later; rows after all runs drop out.
+
+    Each run answers for the days since the one before it: a table bounded by the calendar.
+    """
+    before = F.lag("run_date").over(Window.orderBy("run_idx"))
+    since = F.coalesce(F.date_add(before, 1), F.col("run_date"))
+    calendar = runs.select(F.col("run_idx").alias("known_idx"), "run_date", since.alias("since")).where(
+        F.col("since") <= F.col("run_date")).select("known_idx", F.explode(F.sequence("since", "run_date")).alias(day))
+    start = runs.agg(F.min("run_date")).first()[0]
+    return rows.withColumn(day, F.greatest(day, F.lit(start).cast("date"))).join(F.broadcast(calendar), day).drop(day)
+
+
 def reconcile_run(
     feed: DataFrame,
     backlog: DataFrame,
@@ -300,7 +341,6 @@ def reconcile_run(
     resend_requests: DataFrame,
     as_of: date,
     days: int = DEFAULT_LOOKBACK_DAYS,
-    persist: bool = False,
 ) -> ReconcileResult:
     """One run over the whole feed with the given ``as_of``. An empty feed gives a backlog-only run."""
     spark = feed.sparkSession
@@ -308,7 +348,7 @@ def reconcile_run(
     # Run 0 is written as hash(vin) * 0, not as a literal: a literal run number is propagated by the
     # optimizer into the salted joins, which Spark 4.1 then fails to plan under some filters.
     tagged = feed.withColumn("run_idx", F.hash(F.col("vin")) * 0)
-    return reconcile_runs(tagged, runs, backlog, deliveries, resend_requests, days, n_runs=1, persist=persist)
+    return reconcile_runs(tagged, runs, backlog, deliveries, resend_requests, days, n_runs=1)
 
 
 def runs_from_files(feed: DataFrame) -> DataFrame:
@@ -330,19 +370,42 @@ def reconcile_files(
     resend_requests: DataFrame,
     days: int = DEFAULT_LOOKBACK_DAYS,
     runs: DataFrame | None = None,
-    persist: bool = False,
+    close_served: bool = False,
 ) -> ReconcileResult:
     """Reconcile each feed file as its own run, in date order, carrying the backlog between runs.
 
-    ``as_of`` of a run is the date in its file name. The run table is materialised once (one row
-    per file) so that every later join sees the same numbering.
+    ``as_of`` of a run is the date in its file name. The run table is stored once (one row per
+    file) so that every later join sees the same numbering.
+
+    Register rows with ``arrived_on`` and requests with ``requested_on`` count only for runs of that
+    date or later: each run then sees both tables as they stood on its day.
     """
-    runs = runs_from_files(feed) if runs is None else runs
-    runs = runs.cache()
+    runs = staged(runs_from_files(feed) if runs is None else runs, "runs")
     n_runs = runs.count()
+    if "arrived_on" in deliveries.columns:
+        deliveries = (known_from(deliveries, "arrived_on", runs)
+                      .groupBy("vin", "delivered_on").agg(F.min("known_idx").alias("known_idx")))
+    if "requested_on" in resend_requests.columns:
+        resend_requests = known_from(resend_requests, "requested_on", runs)
     tagged = feed.join(_small(runs.select("source_file", "run_idx"), n_runs), "source_file")
     return reconcile_runs(tagged.drop("source_file"), runs.select("run_idx", "run_date"), backlog, deliveries,
-                          resend_requests, days, n_runs=n_runs, persist=persist)
+                          resend_requests, days, n_runs=n_runs, close_served=close_served)
+
+
+def survey_send_history(feed: DataFrame, result: ReconcileResult) -> DataFrame:
+    """First arrival, first and last sending, number of sending runs and days waited, per vin.
+
+    Arrivals and sendings are reduced to (vin, date) and (vin, run) before they meet.
+    """
+    received = feed.select(blank_null("vin").alias("vin"), file_date(F.col("source_file")).alias("received_on"))
+    sent = result.output.select("vin", "run_idx").distinct().join(_small(result.runs, result.n_runs), "run_idx")
+    events = received.distinct().unionByName(sent.select("vin", F.col("run_date").alias("sent_on")), allowMissingColumns=True)
+    return (
+        events.groupBy("vin").agg(
+            F.min("received_on").alias("first_received"), F.min("sent_on").alias("first_sent"),
+            F.max("sent_on").alias("last_sent"), F.count("sent_on").alias("runs_sent"))
+        .withColumn("days_waited", F.date_diff("first_sent", "first_received"))
+    )
 
 
 def _small(runs: DataFrame, n_runs: int) -> DataFrame:

@@ -56,7 +56,8 @@ CHANNEL_CONSENTS: tuple[str, ...] = ("consent_email", "consent_post", "consent_p
 
 # Columns that describe a feed row's arrival or state rather than its content.
 META_COLUMNS: frozenset[str] = frozenset(
-    {"source_file", "received_at", "processed", "run_idx", "run_date", "parked_idx", "closed_idx"}
+    {"source_file", "received_at", "processed", "run_idx", "run_date", "parked_idx", "closed_idx", "closed_by",
+     "known_idx", "release_idx", "resend_idx"}
 )
 
 STATE_COLUMN = "processed"
