@@ -274,7 +274,11 @@ def reconcile_runs(
     resent_once = _each_run(spans.groupBy(*columns, "last_idx").agg(F.min("first_idx").alias("first_idx")), columns)
 
     known = F.col("known_idx") <= F.col("run_idx") if arriving else None
-    dated = overwrite_dates(append(delivered, released), deliveries, known=known)
+    # One pass over the stored rows; uniting ``delivered`` and ``released`` here, two views of one
+    # source, makes Spark's planning time explode.
+    confirmed = rows.where(is_delivered | (pending(private=True) & F.col("release_idx").isNotNull())).select(
+        F.when(is_delivered, F.col("run_idx")).otherwise(F.col("release_idx")).alias("run_idx"), *columns)
+    dated = overwrite_dates(confirmed, deliveries, known=known)
     output = drop_public(override_consent(append(dated, resent_once))).dropDuplicates(["run_idx", *columns])
 
     # When each row would be served, were it not released by then: resent, or reported as delivered.
