@@ -14,6 +14,7 @@ from vinrecon.session import build_session
 TABLES = (
     "survey_feed", "backlog", "deliveries", "resend_requests", "vehicles", "customers", "corporate_sales",
     "corporate_contacts", "excluded_vins", "cities", "vehicle_models", "fleet_policies", "showrooms",
+    "delivery_arrivals",
 )
 
 

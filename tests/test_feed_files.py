@@ -85,6 +85,16 @@ def test_feed_binds_columns_by_header(spark):
     assert (row["vin"], row["vehicle_type"], row["extra"], row["email"]) == ("V1", "VP", "two\nlines", None)
 
 
+def test_files_with_differing_headers_read_together(spark):
+    # made-up feed files: another column order, delivered names, and a column that only one file has
+    folder = new_work_dir(spark, "mixed-headers")
+    fs.write_text(spark, f"{folder}/feed_20260101.csv", "vin;vehicle_type\nV1;VP\n")
+    fs.write_text(spark, f"{folder}/feed 2+3.csv", "note;SDI_VHCL.VHCL_TYP_CD;SDI_VHCL.VIN\nnew;VU;V2\n")
+    fs.write_text(spark, f"{folder}/feed_20260104.csv", "")
+    rows = read_feed(spark, folder, FEED_COLUMNS).select("vin", "vehicle_type", "note", "email").collect()
+    assert sorted(map(tuple, rows)) == [("V1", "VP", None, None), ("V2", "VU", "new", None)]
+
+
 def test_commit_markers(spark):
     store = StateStore(spark, new_work_dir(spark, "markers"))
     store.commit("dealer.20260101", {"backlog": "a"})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -12,7 +13,10 @@ from tests.conftest import data_root, rows_of
 from tests.sequential_runs import all_runs
 from vinrecon.jobs import reconcile as jr
 from vinrecon.plans.reconcile import reconcile_files, reconcile_run
+from vinrecon.plans.rerun import RunArchive
 from vinrecon.schemas import BACKLOG_SCHEMA, FEED_COLUMNS
+from vinrecon.session import new_work_dir
+from vinrecon.sources.feed_csv import file_date
 from vinrecon.sources.tables import load_reconcile_inputs, read_table
 
 
@@ -112,3 +116,22 @@ def test_three_run_scenario(spark):
     closed = {r.vin for r in run3.next_backlog().collect() if r.processed}
     still_open = {r.vin for r in run3.next_backlog().collect() if not r.processed}
     assert closed == {"C", "G"} and still_open == {"D", "E", "F"}
+
+
+def test_corrected_files_replace_their_runs_and_all_later_ones(spark):
+    inputs = load_reconcile_inputs(spark, str(data_root() / "sf0.001"))
+    first = date(2025, 11, 1)
+    resent = file_date(F.col("source_file")).between(first, date(2025, 11, 30))
+    corrected = inputs.feed.withColumn(
+        "vehicle_type", F.when(resent & (F.col("vehicle_type") == "VU"), "VP").otherwise(F.col("vehicle_type")))
+    archive = RunArchive(spark, new_work_dir(spark, "archive"))
+    archive.run_from(inputs)
+    before = set(archive.outputs(FEED_COLUMNS).inputFiles())
+    for _ in range(2):  # a correction that comes in twice changes nothing more
+        archive.run_from(replace(inputs, feed=corrected), first=first)
+    got = archive.outputs(FEED_COLUMNS)
+    want, _ = all_runs(corrected.toPandas(), inputs.backlog.toPandas(), inputs.deliveries.toPandas(),
+                       inputs.resend_requests.toPandas())
+    columns = ["run_date", *FEED_COLUMNS]
+    assert rows_of(got.toPandas(), columns) == rows_of(want, columns)
+    assert before < set(got.inputFiles())  # the files of earlier runs are still those first written

@@ -3,7 +3,7 @@
 Layout under a state folder on shared storage::
 
     runs/<run_id>/output        corrected feed rows (Parquet, the committed copy)
-    runs/<run_id>/feed          the same rows as a ';' CSV folder with header
+    runs/<run_id>/feed          the same rows as a ';' CSV folder, its header in the delivered names
     runs/<run_id>/backup_<ddMMyyyy.HHmmss>   normalised input feed, repeats kept (none when empty)
     runs/<run_id>/statuses      (vin, status) for the audit report
     runs/<run_id>/changed_vins  vins whose survey consent the run changed
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.feed import normalize_feed
 from ..schemas import feed_columns_of
 from ..sources import fs
-from ..sources.feed_csv import write_backup, write_feed, write_report
+from ..sources.feed_csv import to_external_names, write_backup, write_feed, write_report
 from ..sources.tables import MasterTables, ReconcileInputs
 from .reconcile import DEFAULT_LOOKBACK_DAYS, reconcile_run
 
@@ -157,7 +157,7 @@ def _write_run(spark, store, inputs, result, run_id, as_of, masters, run_ts, sto
         paths["backup"] = backup
 
     result.run_output().write.mode("overwrite").parquet(paths["output"])
-    write_feed(spark.read.parquet(paths["output"]), paths["feed"], dedupe=False)
+    write_feed(to_external_names(spark.read.parquet(paths["output"])), paths["feed"], dedupe=False)
     result.statuses().write.mode("overwrite").parquet(paths["statuses"])
     result.changed_vins(0).write.mode("overwrite").parquet(paths["changed_vins"])
     if masters is not None:

@@ -33,12 +33,27 @@ _WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""', "quoteAll": "false", "line
 _READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "mode": "FAILFAST"}
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, grouped by their header line; zero-byte files are left out.
+
+    Spark reads the lines and keeps each file's first one, so only a path and a header per file come
+    back, however long the files are.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path).select(
+        "value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"), "_metadata.file_block_start")
+    first = lines.where(F.col("file_block_start") == 0).groupBy("file_path").agg(
+        F.min_by("value", "position").alias("header"))
+    plain_path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list(plain_path)).alias("files"))
+    return [row.files for row in groups.orderBy("header").collect()]
+
+
 def read_feed(spark: SparkSession, path: str, columns, multi_line: bool = False) -> DataFrame:
-    """Read feed files with every column as text, bound by the names in the header.
+    """Read feed files with every column as text, bound by the names in each file's header.
 
-    The configured columns come first, null where the files lack one, and any others follow. A header
-    may use the delivered names. All files of ``path`` have to share one header; Spark fails on a
-    file that differs rather than bind its values to the wrong columns.
+    The configured columns come first, null where a file lacks one, and any others follow. A header
+    may use the delivered names. Files may differ in their columns and in the order of them; those with
+    the same header are read together.
 
     Nothing is inferred, so leading zeros, ``NA`` and integer-looking codes survive. A file with a
     header only, or a zero-byte file, gives an empty frame with the configured columns: a run over
@@ -47,10 +62,12 @@ def read_feed(spark: SparkSession, path: str, columns, multi_line: bool = False)
     """
     working = {file_name: name for name, file_name in EXTERNAL_FEED_NAMES.items()}
     columns = [working.get(c, c) for c in columns]
-    reader = spark.read.options(**_READ_OPTIONS).option("multiLine", str(multi_line).lower())
-    header = reader.csv(path).columns
-    rows = reader.schema(text_schema(header or columns)).option("enforceSchema", "false").csv(path)
-    rows = to_working_names(rows)
+    rows = spark.createDataFrame([], text_schema(columns))
+    options = {**_READ_OPTIONS, "multiLine": str(multi_line).lower()}
+    for number, files in enumerate(files_by_header(spark, path)):
+        header = text_schema(spark.read.options(**options).csv(files[0]).columns)
+        part = to_working_names(spark.read.options(**options, enforceSchema="false").schema(header).csv(files))
+        rows = part if number == 0 else rows.unionByName(part, allowMissingColumns=True)
     others = [c for c in rows.columns if c not in columns]
     name = lambda c: F.col(f"`{c}`") if c in rows.columns else F.lit(None).cast("string").alias(c)
     return rows.select(*[name(c) for c in [*columns, *others]])
@@ -77,16 +94,17 @@ def read_external_feed(spark: SparkSession, path: str, file_columns, multi_line:
     return to_working_names(read_feed(spark, path, file_columns, multi_line))
 
 
-def write_feed(df: DataFrame, path: str, dedupe: bool = True) -> None:
+def write_feed(df: DataFrame, path: str, dedupe: bool = True, partition_by: str | None = None) -> None:
     """Write the corrected feed as one folder of ';' CSV parts with a header.
 
     The state flag is dropped and, by default, exact repeats are removed. Parts are written in
-    parallel; a consumer that needs one file concatenates them.
+    parallel; a consumer that needs one file concatenates them. ``partition_by`` names a column that gives
+    each of its values a folder instead of being written.
     """
     out = df.drop(STATE_COLUMN) if STATE_COLUMN in df.columns else df
     if dedupe:
         out = out.dropDuplicates()
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    out.write.mode("overwrite").partitionBy(*filter(None, [partition_by])).options(**_WRITE_OPTIONS).csv(path)
 
 
 def backup_path(prefix: str, run_ts: datetime) -> str:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators.backlog import mark_processed, pending
+from ..operators.skew import join_hot_values
 from ..plans.daily import StateStore
 from ..plans.reconcile import DEFAULT_LOOKBACK_DAYS, reconcile_files, write_runs
 from ..schemas import STATE_COLUMN, feed_columns_of, text_schema
+from ..sources.feed_csv import file_date
 from .ingest import feed_file_stream
 
 
@@ -92,12 +94,12 @@ def release_stream(
 ):
     """Release pending private backlog rows as register entries land, carrying the backlog.
 
-    A register entry arrives with its file: its ``as_of`` is the file's arrival date, and it
-    confirms its vin when its delivery date lies inside ``[as_of - days, as_of]``. Each micro-batch
-    releases the pending private rows of the vins it confirms (written, keyed by batch id, with the
-    arrival date of the first confirming entry) and closes every row of those vins in the next
-    backlog snapshot. Because the window is per entry, how files are grouped into batches does not
-    change which rows are released.
+    The landed entries carry ``source_file``, and the date in that name is their arrival date: copying a
+    file or restarting changes nothing. An entry confirms its vin when its delivery date lies inside
+    ``[arrived_on - days, arrived_on]``. Each micro-batch releases the pending private rows of the vins it
+    confirms (written, keyed by batch id, with the arrival date of the first confirming entry) and closes
+    every row of those vins in the next backlog snapshot. Because the window is per entry, how files are
+    grouped into batches does not change which rows are released. Files are taken oldest first.
     """
     store = StateStore(spark, state_root)
 
@@ -112,7 +114,7 @@ def release_stream(
             batch.where(F.col("delivered_on").between(F.date_sub(F.col("arrived_on"), days), F.col("arrived_on")))
             .groupBy("vin").agg(F.min("arrived_on").alias("released_on"))
         )
-        released = backlog.where(pending(private=True)).join(confirmed, "vin", "inner").select(*columns, "released_on")
+        released = join_hot_values(backlog.where(pending(private=True)), confirmed, "vin", "inner").select(*columns, "released_on")
         out = f"{store.run_dir(run_id)}/released"
         released.write.mode("overwrite").parquet(out)
         keys = spark.read.parquet(out).select("vin")
@@ -124,8 +126,9 @@ def release_stream(
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", str(max_files_per_trigger or 1000))
         .option("latestFirst", "false")
+        .option("basePath", landing)
         .parquet(landing)
-        .withColumn("arrived_on", F.to_date(F.col("_metadata.file_modification_time")))
+        .withColumn("arrived_on", file_date(F.col("source_file")))
     )
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -137,9 +140,8 @@ def release_stream(
     return query
 
 
-def released_rows(spark: SparkSession, state_root: str) -> DataFrame | None:
-    """Rows released by every committed batch of the release stream."""
-    paths = [e["paths"]["released"] for e in StateStore(spark, state_root).commits() if e["paths"].get("released")]
-    if not paths:
-        return None
-    return spark.read.parquet(*paths)
+def released_rows(spark: SparkSession, state_root: str, columns) -> DataFrame:
+    """Rows released by every committed batch of the release stream; no rows before the first."""
+    paths = [e["paths"]["released"] for e in StateStore(spark, state_root).commits()]
+    schema = text_schema(columns).add("released_on", "date")
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
