@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -17,7 +18,7 @@ from vinrecon.llm.documents import take_rows
 from vinrecon.llm.exact_copies import PerfectHash, find_copies
 from vinrecon.llm.jobs import piece_model
 from vinrecon.llm.language import identify_languages, train_languages
-from vinrecon.llm.licences import find_licences, train_licences
+from vinrecon.llm.licences import NOTICES, find_licences, train_licences
 from vinrecon.llm.mixing import mix_sources
 from vinrecon.llm.pieces import decode_documents, encode_documents
 from vinrecon.llm.quality import judge_quality, keep_good, train_quality
@@ -158,6 +159,18 @@ def test_licences(documents, nothing):
     assert find_licences(nothing, train_licences(nothing)).count() == 0
 
 
+def test_wrapped_licences(spark, documents):
+    mit, gpl = (max(NOTICES[family], key=len) for family in ("MIT", "GPL-3.0"))
+    comment = lambda notice, width: "\n".join(" * " + line for line in textwrap.wrap(notice, width))
+    # made-up files: a header of its own, and one inside a longer paragraph next to a second notice
+    texts = [f"/*\n * Tool\n *\n{comment(mit, 70)}\n */\ncode", f"some tool\n{comment(gpl, 40)}\nmore words\n{comment(mit, 76)}\nend",
+             "\n\n".join(textwrap.wrap(mit, 40))]
+    files = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = find_licences(files, train_licences(documents)).collect()
+    assert sorted((r.doc_id, r.family, r.paragraph) for r in got) == [
+        (0, "MIT", comment(mit, 70)), (1, "GPL-3.0", comment(gpl, 40)), (1, "MIT", comment(mit, 76))]
+
+
 def test_pieces_are_the_librarys(documents, rows, nothing):
     library = SentencePieceProcessor(model_file=piece_model())
     encoded = encode_documents(documents, piece_model())

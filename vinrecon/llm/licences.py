@@ -1,17 +1,20 @@
 """Find licence notices in texts, with their family.
 
-A text's paragraphs are its lines. A logistic regression on the words and word pairs of known
-notices tells a paragraph's family, or that it is none. Only n-grams that occur in a notice have a
-weight, so most paragraphs are settled by a table look-up. The class for everything else learns from
-a sample of the corpus, and held-out rows calibrate the probabilities. A predicted paragraph counts
-if it also holds most of the word pairs of one of the family's notices.
+A paragraph is a run of lines that all hold a word, so a bare comment mark ends it like a blank line.
+A notice may be wrapped over several lines and stand anywhere in its paragraph: it is found where a
+short run of words holds most of the word pairs of a known notice. Only paragraphs that hold that
+many pairs at all are searched, and a table look-up settles most others. A logistic regression on
+words and word pairs then tells how likely the run is the notice and not other text. Its class for
+everything else learns from a sample of the corpus, and held-out rows calibrate the probabilities.
 
 Defined cases: null and empty texts hold no notice; letter case and punctuation don't matter; a text
-with several notices gives a row for each; other columns are ignored.
+with several notices gives a row for each, with the lines it stands on; of notices that share words,
+the one with the most word pairs counts; other columns are ignored.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -61,8 +64,10 @@ NOTICES = {
 # Documents whose paragraphs stand for everything that is no licence.
 SAMPLE_ROWS = 500
 MIN_PROBABILITY = 0.5
-# Share of a notice's word pairs that a paragraph has to hold.
+# Share of a notice's word pairs that a run of words has to hold.
 MIN_MATCH = 0.75
+# Words that such a run may have for each word pair of the notice.
+MAX_SPREAD = 2
 
 _TABLE_BITS = 16
 _LETTERS = np.arange(256, dtype=np.uint8)
@@ -70,15 +75,38 @@ _LETTERS[65:91] += 32
 _GAP = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def _grams(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, then word pairs, of all texts: their hashes, their paragraphs, and the paragraphs' bytes."""
-    text, _, _ = join_texts(texts, b"\n")
+def _words(texts, gap: bytes = b"\n") -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts: their hashes and lines; then the ends of lines and the texts' bytes."""
+    text, _, _ = join_texts(texts, gap)
     breaks = np.flatnonzero(text == 10)
     words, starts, _ = hash_words(_LETTERS[text], _GAP[text])
-    line = np.searchsorted(breaks, starts)
-    together = line[1:] == line[:-1]
-    pairs = mix(words[:-1] * np.uint64(3) + words[1:])[together]
-    return np.concatenate([words, pairs]), np.concatenate([line, line[:-1][together] if len(line) else line]), breaks, text
+    return words, np.searchsorted(breaks, starts), breaks, text
+
+
+def _pairs(words: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of neighbouring words within a part, and the places of their first words."""
+    places = np.flatnonzero(parts[1:] == parts[:-1])
+    return mix(words[places] * np.uint64(3) + words[places + 1]), places
+
+
+def _grams(words: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words, then word pairs, and their parts."""
+    pairs, places = _pairs(words, parts)
+    return np.concatenate([words, pairs]), np.concatenate([parts, parts[places]])
+
+
+def _runs(places: list[int], pairs: list[int], need: int, reach: int) -> Iterator[tuple[int, int, int]]:
+    """(different pairs, first word, last word) of runs of up to ``reach`` words with ``need`` different pairs."""
+    held, first = Counter(), 0
+    for place, pair in zip(places, pairs):
+        held[pair] += 1
+        while place - places[first] >= reach or held[pairs[first]] > 1:
+            held[pairs[first]] -= 1
+            if not held[pairs[first]]:
+                del held[pairs[first]]
+            first += 1
+        if len(held) >= need:
+            yield len(held), places[first], place + 1
 
 
 @dataclass
@@ -91,20 +119,22 @@ class LicenceModel:
     sharpness: float = 1.0
 
     def __post_init__(self):
+        self.notices = [(place, notice) for place, family in enumerate(self.families) for notice in NOTICES[family]]
+        words, lines, _, _ = _words([notice for _, notice in self.notices])
+        pairs, places = _pairs(words, lines)
+        self.pairs = np.unique(pairs)
         self.hit = np.zeros(1 << _TABLE_BITS, bool)
-        self.hit[self.grams >> np.uint64(64 - _TABLE_BITS)] = True
-        self.notices = []
-        for place, family in enumerate(self.families):
-            for notice in NOTICES[family]:
-                grams, _, _, _ = _grams([notice])
-                self.notices.append((place, np.unique(grams[(len(grams) + 1) // 2 :])))
-
-    def counts(self, grams: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The paragraphs that hold known n-grams, and which ones they hold."""
-        maybe = np.flatnonzero(self.hit[grams >> np.uint64(64 - _TABLE_BITS)])
-        at = np.minimum(np.searchsorted(self.grams, grams[maybe]), len(self.grams) - 1)
-        known = self.grams[at] == grams[maybe]
-        found, row = np.unique(lines[maybe][known], return_inverse=True)
+        self.hit[self.pairs >> np.uint64(64 - _TABLE_BITS)] = True
+        # Which pairs (rows) each notice (column) has.
+        self.parts = np.zeros((len(self.pairs), len(self.notices)), np.float32)
+        self.parts[np.searchsorted(self.pairs, pairs), lines[places]] = 1
+        self.sizes = self.parts.sum(0)
+
+    def counts(self, grams: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The parts that hold known n-grams, and which ones they hold."""
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        known = self.grams[at] == grams
+        found, row = np.unique(parts[known], return_inverse=True)
         held = np.zeros((len(found), len(self.grams) + 1), np.float32)
         held[row, at[known]] = 1
         held[:, -1] = 1
@@ -115,24 +145,54 @@ class LicenceModel:
         scores = np.exp(scores - scores.max(1, keepdims=True))
         return scores / scores.sum(1, keepdims=True)
 
+    def find(self, words: np.ndarray, paragraphs: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """(notice, first word, last word, match) of every notice, in the order of their paragraphs."""
+        pairs, places = _pairs(words, paragraphs)
+        maybe = np.flatnonzero(self.hit[pairs >> np.uint64(64 - _TABLE_BITS)])
+        at = np.minimum(np.searchsorted(self.pairs, pairs[maybe]), len(self.pairs) - 1)
+        known = self.pairs[at] == pairs[maybe]
+        at, places = at[known], places[maybe[known]]
+        # A paragraph with fewer known pairs than any notice needs is done.
+        _, row, size = np.unique(paragraphs[places], return_inverse=True, return_counts=True)
+        enough = size[row] >= np.ceil(MIN_MATCH * self.sizes.min())
+        at, places = at[enough], places[enough]
+        found, starts = np.unique(paragraphs[places], return_index=True)
+        held = np.zeros((len(found), len(self.pairs)), np.float32)
+        held[np.searchsorted(found, paragraphs[places]), at] = 1
+        fits = held @ self.parts >= MIN_MATCH * self.sizes
+        ends = np.append(starts[1:], len(places))
+        for row in np.flatnonzero(fits.any(1)):
+            here, which = places[starts[row] : ends[row]], at[starts[row] : ends[row]]
+            runs = []
+            for notice in np.flatnonzero(fits[row]):
+                own, size = self.parts[which, notice] > 0, int(self.sizes[notice])
+                runs += [(-n, last - first, first, last, notice) for n, first, last in _runs(
+                    here[own].tolist(), which[own].tolist(), int(np.ceil(MIN_MATCH * size)), MAX_SPREAD * size)]
+            taken = np.zeros(here[-1] + 2 - here[0], bool)
+            for n, _, first, last, notice in sorted(runs):
+                span = slice(first - here[0], last + 1 - here[0])
+                if not taken[span].any():
+                    taken[span] = True
+                    yield int(notice), first, last, float(-n / self.sizes[notice])
+
     def scan(self, texts) -> list[tuple[int, str, str, float, float]]:
         """(text's place, paragraph, family, probability, match) of every notice in ``texts``."""
-        grams, lines, breaks, text = _grams(texts)
-        found, held = self.counts(grams, lines)
-        if not len(found):
+        words, lines, breaks, text = _words(texts, b"\n\n")
+        if not len(words):
             return []
-        p = self.probabilities(held)
-        best = p[:, :-1].argmax(1)
-        chosen = np.flatnonzero(p[np.arange(len(p)), best] >= MIN_PROBABILITY)
-        text_ends = np.cumsum([len(t.encode()) + 1 if isinstance(t, str) else 1 for t in texts])
+        paragraphs = np.cumsum(np.diff(lines, prepend=lines[0]) > 1)
+        text_ends = np.cumsum([len(t.encode()) + 2 if isinstance(t, str) else 2 for t in texts])
         out = []
-        for row in chosen:
-            line, holds = found[row], self.grams[held[row, :-1] > 0]
-            match = max(np.isin(pairs, holds).mean() for place, pairs in self.notices if place == best[row])
-            if match >= MIN_MATCH:
-                start = breaks[line - 1] + 1 if line else 0
-                paragraph = text[start : breaks[line]].tobytes().decode()
-                out.append((int(np.searchsorted(text_ends, start, "right")), paragraph, self.families[best[row]], float(p[row, best[row]]), float(match)))
+        for notice, first, last, match in self.find(words, paragraphs):
+            family = self.notices[notice][0]
+            _, held = self.counts(*_grams(words[first : last + 1], np.zeros(last + 1 - first, np.int64)))
+            p = self.probabilities(held)[0]
+            # The wording has settled the family; what is left is whether this is a notice.
+            p = p[family] / (p[family] + p[-1])
+            if p >= MIN_PROBABILITY:
+                start = breaks[lines[first] - 1] + 1 if lines[first] else 0
+                paragraph = text[start : breaks[lines[last]]].tobytes().decode()
+                out.append((int(np.searchsorted(text_ends, start, "right")), paragraph, self.families[family], float(p), match))
         return out
 
 
@@ -142,7 +202,7 @@ def train_licences(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lice
     others = documents.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").select(
         F.explode(F.array_distinct(F.slice(F.shuffle(F.split("text", "\n"), 5), 1, 50))).alias("line"), F.lit(0)).toPandas()["line"]
     families = sorted(NOTICES)
-    grams = np.unique(np.concatenate([_grams(NOTICES[f])[0] for f in families]))
+    grams = np.unique(_grams(*_words([n for f in families for n in NOTICES[f]])[:2])[0])
     model = LicenceModel(families, grams, np.zeros((len(grams) + 1, len(families) + 1), np.float32))
 
     rng, texts, labels = np.random.default_rng(11), [], []
@@ -156,11 +216,12 @@ def train_licences(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lice
     # Single words of a notice are no notice.
     vocabulary = sorted({w for f in families for n in NOTICES[f] for w in n.split()})
     noise = [" ".join(rng.choice(vocabulary, rng.integers(1, 9))) for _ in range(1_000)]
-    found, held = model.counts(*_grams([*texts, *noise, *others.sort_values()])[:2])
+    words, lines, _, _ = _words([*texts, *noise, *others.sort_values()])
+    found, held = model.counts(*_grams(words, lines))
     labels = np.array([*labels, *[len(families)] * (len(noise) + len(others))])[found]
     # Notices in the corpus sample itself are no examples of other text.
-    notices = [np.searchsorted(grams, pairs) for _, pairs in model.notices]
-    clean = [label < len(families) or all(row[at].mean() < MIN_MATCH for at in notices) for label, row in zip(labels, held)]
+    notices = lines[[first for _, first, _, _ in model.find(words, lines)]]
+    clean = (labels < len(families)) | ~np.isin(found, notices)
     held, goal = held[clean], np.eye(len(families) + 1)[labels[clean]]
     test = rng.random(len(held)) < 0.2
     for _ in range(400):
