@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tests.conftest import data_root, rows_of
+from tests.conftest import data_root, duck_views, rows_of
 from vinrecon.plans.daily import StateStore
 from vinrecon.plans.reconcile import reconcile_run
 from vinrecon.schemas import EXTERNAL_FEED_NAMES, FEED_COLUMNS
@@ -67,7 +67,7 @@ def test_profile_takes_showroom_names_when_given(spark):
     showrooms = ids.withColumn("showroom_name", F.concat(F.lit("SALA "), F.col("showroom_id").cast("string")))
     showrooms = showrooms.withColumn("bir_code", F.concat(F.lit("BIR"), F.col("showroom_id").cast("string")))
     with_names = customer_profile(replace(masters, showrooms=showrooms)).toPandas()
-    without = customer_profile(masters).toPandas()
+    without = customer_profile(replace(masters, showrooms=None)).toPandas()
     assert len(with_names) == len(without)
     handed = with_names[with_names["brand"] == "REN"]
     waiting = with_names[with_names["brand"] == " "]
@@ -77,6 +77,25 @@ def test_profile_takes_showroom_names_when_given(spark):
     assert without.loc[without["brand"] == "REN", "showroom_name"].isna().all()
 
 
+def test_profile_reads_the_folders_showrooms_and_departments(spark):
+    from vinrecon.plans.profile import customer_profile
+    from vinrecon.sources.tables import load_master_tables
+
+    folder = data_root() / "sf0.01"
+    masters = load_master_tables(spark, str(folder))
+    con = duck_views(folder)
+    con.execute(f"CREATE VIEW departments AS SELECT * FROM read_parquet('{folder}/departments.parquet')")
+    want = con.execute("""
+        SELECT DISTINCT v.vin, coalesce(s.bir_code, ' ') AS dealer_code, s.showroom_name
+        FROM vehicles v LEFT JOIN showrooms s USING (showroom_id)
+        JOIN customers c ON c.customer_id = v.customer_id AND c.id_type = v.id_type
+        JOIN cities USING (city_code) JOIN departments USING (department_code)
+        WHERE v.handover_at IS NOT NULL""").df()
+    got = customer_profile(masters).where("brand = 'REN'").select("vin", "dealer_code", "showroom_name").distinct().toPandas()
+    columns = ["vin", "dealer_code", "showroom_name"]
+    assert len(got) and set(rows_of(got, columns)) <= set(rows_of(want, columns))
+
+
 def test_feed_binds_columns_by_header(spark):
     # made-up feed: reordered columns, one more than the rules know, and a line break inside quotes
     folder = new_work_dir(spark, "reordered")

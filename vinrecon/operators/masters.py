@@ -105,9 +105,12 @@ def with_model(vehicles: DataFrame, models: DataFrame) -> DataFrame:
     return vehicles.join(models.select("model_code", "model_name"), "model_code", "inner")
 
 
-def known_city_customers(customers: DataFrame, cities: DataFrame) -> DataFrame:
-    """Customers whose city is listed with a known (non-null) department."""
-    known = cities.where(F.col("department_code").isNotNull()).select("city_code").distinct()
+def known_city_customers(customers: DataFrame, cities: DataFrame, departments: DataFrame | None = None) -> DataFrame:
+    """Customers whose city is listed with a known department: a non-null one, and a listed one if ``departments`` are given."""
+    known = cities.where(F.col("department_code").isNotNull())
+    if departments is not None:
+        known = known.join(departments, "department_code", "left_semi")
+    known = known.select("city_code").distinct()
     return customers.join(known, "city_code", "left_semi")
 
 

@@ -65,7 +65,7 @@ def customer_profile(masters: MasterTables, keys: DataFrame | None = None,
 
     ``keys`` (a frame with ``vin``) restricts the sales first, so only their rows are joined. A
     buyer with at least ``hot_key_min_rows`` sales is salted. With a showroom table, the dealer code is
-    that of the sale's showroom.
+    that of the sale's showroom; with a department table, the buyer's city has to lie in a listed department.
     """
     sales = eligible_sales(masters.vehicles)
     if keys is not None:
@@ -78,7 +78,7 @@ def customer_profile(masters: MasterTables, keys: DataFrame | None = None,
     else:
         sales = sales.withColumns({"bir_code": F.col("dealer_code"), "showroom_name": F.lit(None).cast("string")})
 
-    buyers = known_city_customers(masters.customers, masters.cities).select(
+    buyers = known_city_customers(masters.customers, masters.cities, masters.departments).select(
         "customer_id", "id_type", "customer_code", "name", "surname", "landline", "mobile",
         F.col("email").alias("buyer_email"), "person_type", "opt_in",
     )

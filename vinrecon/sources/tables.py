@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .fs import exists
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables, stored as ``<tables_dir>/<name>.parquet``.
@@ -83,6 +85,7 @@ class MasterTables:
     fleet_policies: DataFrame
     excluded_vins: DataFrame
     showrooms: DataFrame | None = None
+    departments: DataFrame | None = None
 
 
 def load_reconcile_inputs(spark: SparkSession, tables_dir: str) -> ReconcileInputs:
@@ -95,6 +98,9 @@ def load_reconcile_inputs(spark: SparkSession, tables_dir: str) -> ReconcileInpu
 
 
 def load_master_tables(spark: SparkSession, tables_dir: str) -> MasterTables:
+    """The master tables of a folder; showrooms and departments may be missing there."""
+    optional = {name: read_table(spark, tables_dir, name) for name in ("showrooms", "departments")
+                if exists(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")}
     return MasterTables(
         vehicles=read_table(spark, tables_dir, "vehicles"),
         customers=read_table(spark, tables_dir, "customers"),
@@ -104,4 +110,5 @@ def load_master_tables(spark: SparkSession, tables_dir: str) -> MasterTables:
         cities=read_table(spark, tables_dir, "cities"),
         fleet_policies=read_table(spark, tables_dir, "fleet_policies"),
         excluded_vins=read_table(spark, tables_dir, "excluded_vins"),
+        **optional,
     )
