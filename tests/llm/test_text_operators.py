@@ -168,7 +168,25 @@ def test_wrapped_licences(spark, documents):
     files = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = find_licences(files, train_licences(documents)).collect()
     assert sorted((r.doc_id, r.family, r.paragraph) for r in got) == [
-        (0, "MIT", comment(mit, 70)), (1, "GPL-3.0", comment(gpl, 40)), (1, "MIT", comment(mit, 76))]
+        (0, "MIT", comment(mit, 70)), (1, "GPL-3.0", comment(gpl, 40)), (1, "MIT", comment(mit, 76)),
+        (2, "unknown", textwrap.wrap(mit, 40)[0])]  # blank lines tear the notice apart
+
+
+def test_licence_versions_and_unknown_licences(spark, documents):
+    gpl2 = max(NOTICES["GPL-3.0"], key=len).replace("version 3", "version 2")
+    bsd = NOTICES["BSD"][0] + "\n\n1. Redistributions in binary form must reproduce the above copyright notice.\n"
+    # made-up notices
+    known = {
+        "All rights reserved.": "All-Rights-Reserved", "Licensed under the ISC License.": "ISC", gpl2: "GPL-2.0",
+        gpl2.replace("General", "Lesser General").replace("version 2", "version 3"): "LGPL-3.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", bsd: "BSD-2-Clause", bsd + "2. Neither the name of the holder": "BSD-3-Clause",
+        "Licensed under the Apache License, Version 1.1.": "unknown", "Released under the Own Tool License.": "unknown",
+        "The driver showed his license.": None, "Distributed under the License.": None,
+    }
+    files = spark.createDataFrame(list(enumerate(known)), "doc_id long, text string")
+    got = find_licences(files, train_licences(documents)).collect()
+    assert sorted((r.doc_id, r.family) for r in got) == [(i, f) for i, f in enumerate(known.values()) if f]
 
 
 def test_pieces_are_the_librarys(documents, rows, nothing):

@@ -9,11 +9,14 @@ everything else learns from a sample of the corpus, and held-out rows calibrate
 
 Defined cases: null and empty texts hold no notice; letter case and punctuation don't matter; a text
 with several notices gives a row for each, with the lines it stands on; of notices that share words,
-the one with the most word pairs counts; other columns are ignored.
+the one with the most word pairs counts, and only with its own version and variant words; lines that
+speak of a licence but hold no known notice have the family "unknown" and a match of 0, whatever their
+probability; other columns are ignored.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,30 +29,170 @@ from pyspark.sql import functions as F
 from .arrays import chunks, hash_words, join_texts, mix
 from .documents import solid_id, true_id
 
-# Short notices as they stand in files and on pages, by SPDX identifier.
+# Short notices as they stand in files and on pages, by SPDX identifier where there is one.
 NOTICES = {
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "Licensed under the AGPL version 3.",
+        "Licensed under AGPLv3.",
+        "GNU Affero General Public License Version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+        "SPDX-License-Identifier: AGPL-3.0",
+    ],
+    "All-Rights-Reserved": [
+        "All rights reserved.",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+        "Released under the Apache 2.0 license.",
+        "Apache License Version 2.0, January 2004",
         "SPDX-License-Identifier: Apache-2.0",
     ],
-    "BSD-3-Clause": [
+    "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "Released under the BSD License.",
+    ],
+    "BSD-2-Clause": [
+        "Released under the BSD 2-Clause License.",
+        "SPDX-License-Identifier: BSD-2-Clause",
+    ],
+    "BSD-3-Clause": [
+        "Released under the BSD 3-Clause License.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "SPDX-License-Identifier: BSL-1.0",
+    ],
+    "CC-BY-3.0": [
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+        "Licensed under CC BY 3.0.",
+        "SPDX-License-Identifier: CC-BY-3.0",
+    ],
     "CC-BY-4.0": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
+        "SPDX-License-Identifier: CC-BY-4.0",
+    ],
+    "CC-BY-NC-3.0": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.",
+        "Licensed under CC BY-NC 3.0.",
+        "SPDX-License-Identifier: CC-BY-NC-3.0",
     ],
     "CC-BY-NC-4.0": [
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
+    ],
+    "CC-BY-NC-ND-3.0": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 3.0 Unported License.",
+        "Licensed under CC BY-NC-ND 3.0.",
+        "SPDX-License-Identifier: CC-BY-NC-ND-3.0",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-NC-ND 4.0.",
+        "SPDX-License-Identifier: CC-BY-NC-ND-4.0",
+    ],
+    "CC-BY-NC-SA-3.0": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.",
+        "Licensed under CC BY-NC-SA 3.0.",
+        "SPDX-License-Identifier: CC-BY-NC-SA-3.0",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-NC-SA 4.0.",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0",
+    ],
+    "CC-BY-ND-3.0": [
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 3.0 Unported License.",
+        "Licensed under CC BY-ND 3.0.",
+        "SPDX-License-Identifier: CC-BY-ND-3.0",
+    ],
+    "CC-BY-ND-4.0": [
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-ND 4.0.",
+        "SPDX-License-Identifier: CC-BY-ND-4.0",
+    ],
+    "CC-BY-SA-3.0": [
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+        "Licensed under CC BY-SA 3.0.",
+        "SPDX-License-Identifier: CC-BY-SA-3.0",
+    ],
+    "CC-BY-SA-4.0": [
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-SA 4.0.",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
+    ],
+    "CC0-1.0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "Licensed under CC0 1.0.",
+        "SPDX-License-Identifier: CC0-1.0",
+    ],
+    "EPL-1.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",
+        "Licensed under the Eclipse Public License 1.0.",
+        "SPDX-License-Identifier: EPL-1.0",
+    ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0",
+        "Licensed under the Eclipse Public License 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "Licensed under the GPL version 2.",
+        "Licensed under GPLv2.",
+        "GNU General Public License Version 2",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
+        "SPDX-License-Identifier: GPL-2.0-only",
+        "SPDX-License-Identifier: GPL-2.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0",
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
+        "Licensed under the GPL version 3.",
+        "Licensed under GPLv3.",
+        "GNU General Public License Version 3",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "SPDX-License-Identifier: GPL-3.0-only",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-3.0",
+    ],
+    "ISC": [
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "LGPL-2.0": [
+        "GNU Library General Public License Version 2",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        "SPDX-License-Identifier: LGPL-2.0-only",
+        "SPDX-License-Identifier: LGPL-2.0-or-later",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "Licensed under the LGPL version 2.1.",
+        "Licensed under LGPLv2.1.",
+        "GNU Lesser General Public License Version 2.1",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version.",
+        "SPDX-License-Identifier: LGPL-2.1-only",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "SPDX-License-Identifier: LGPL-2.1",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "Licensed under the LGPL version 3.",
+        "Licensed under LGPLv3.",
+        "GNU Lesser General Public License Version 3",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "SPDX-License-Identifier: LGPL-3.0-only",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+        "SPDX-License-Identifier: LGPL-3.0",
     ],
     "MIT": [
         "Released under the MIT License.",
@@ -58,9 +201,29 @@ NOTICES = {
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "SPDX-License-Identifier: Unlicense",
+    ],
 }
+# Words that tell versions and variants of a licence apart: a run has to hold just those of the notice.
+VARIANT_WORDS = """1 2 3 4 5 v1 v2 v3 gplv2 gplv3 lgplv2 lgplv3 agplv3 gpl lgpl agpl lesser affero commercial noncommercial nc
+    alike sharealike sa derivatives noderivatives noderivs nd""".split()
+UNKNOWN = "unknown"
+# What licences without a known notice say, in words with single spaces. "The License" alone refers to one named before.
+_LIKE_LICENCE = re.compile(
+    r"\blicen[cs]ed under (?!the licen[cs]e\b)(?:the |an? )?\w+(?: (?:\w+ ){0,8}?licen[cs]e\b)?"
+    r"|\b(?:released|distributed|available|published|provided|subject to|under) (?:under )?(?:the terms of )?"
+    r"(?!the licen[cs]e\b)(?:the |an? )(?:\w+ ){1,8}?licen[cs]e\b"
+    r"|\bspdx license identifier \w+|\bpermission (?:is (?:hereby )?granted|to use copy)\b|\bredistribution and use\b")
+_LICENCE_WORDS = "license licence licensed licenced permission redistribution".split()
+# What the conditions after the opening of a BSD licence say, by the number of clauses.
+_BSD_CLAUSES = {"BSD-4-Clause": "all advertising materials mentioning", "BSD-3-Clause": "neither the name of",
+                "BSD-2-Clause": "redistributions in binary form must reproduce"}
+_BSD_OPENING = "redistribution and use in source and binary forms"
 # Documents whose paragraphs stand for everything that is no licence.
 SAMPLE_ROWS = 500
 MIN_PROBABILITY = 0.5
@@ -95,6 +258,17 @@ def _grams(words: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate([words, pairs]), np.concatenate([parts, parts[places]])
 
 
+def _plain(text: str) -> str:
+    """The words of a text in lower case, with single spaces."""
+    return " ".join(re.findall(r"[^\W_]+", text.lower()))
+
+
+def _bsd_family(after: str) -> str:
+    """The BSD licence whose conditions follow its opening; "BSD" if they don't."""
+    conditions = _plain(after).partition(_BSD_OPENING)[2].partition(_BSD_OPENING)[0]
+    return next((family for family, clause in _BSD_CLAUSES.items() if clause in conditions), "BSD")
+
+
 def _runs(places: list[int], pairs: list[int], need: int, reach: int) -> Iterator[tuple[int, int, int]]:
     """(different pairs, first word, last word) of runs of up to ``reach`` words with ``need`` different pairs."""
     held, first = Counter(), 0
@@ -111,7 +285,7 @@ def _runs(places: list[int], pairs: list[int], need: int, reach: int) -> Iterato
 
 @dataclass
 class LicenceModel:
-    """``grams`` are the known n-grams in order; ``weights`` has a column per family, and one for none."""
+    """``grams`` are the known n-grams in order; ``weights`` has a column for notices, and one for other text."""
 
     families: list[str]
     grams: np.ndarray
@@ -129,6 +303,11 @@ class LicenceModel:
         self.parts = np.zeros((len(self.pairs), len(self.notices)), np.float32)
         self.parts[np.searchsorted(self.pairs, pairs), lines[places]] = 1
         self.sizes = self.parts.sum(0)
+        self.variant_words, self.licence_words = (_words([" ".join(w)])[0] for w in (VARIANT_WORDS, _LICENCE_WORDS))
+        self.variants = [self.variants_in(words[lines == k]) for k in range(len(self.notices))]
+
+    def variants_in(self, words: np.ndarray) -> set[int]:
+        return set(words[np.isin(words, self.variant_words)].tolist())
 
     def counts(self, grams: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The parts that hold known n-grams, and which ones they hold."""
@@ -171,7 +350,7 @@ class LicenceModel:
             taken = np.zeros(here[-1] + 2 - here[0], bool)
             for n, _, first, last, notice in sorted(runs):
                 span = slice(first - here[0], last + 1 - here[0])
-                if not taken[span].any():
+                if not taken[span].any() and self.variants_in(words[first : last + 1]) == self.variants[notice]:
                     taken[span] = True
                     yield int(notice), first, last, float(-n / self.sizes[notice])
 
@@ -182,17 +361,41 @@ class LicenceModel:
             return []
         paragraphs = np.cumsum(np.diff(lines, prepend=lines[0]) > 1)
         text_ends = np.cumsum([len(t.encode()) + 2 if isinstance(t, str) else 2 for t in texts])
-        out = []
-        for notice, first, last, match in self.find(words, paragraphs):
-            family = self.notices[notice][0]
+        out, taken = [], np.zeros(len(breaks), bool)
+
+        def lines_of(first: int, last: int) -> tuple[int, str]:
+            """The place of the text with these lines, and the lines."""
+            start = breaks[first - 1] + 1 if first else 0
+            return int(np.searchsorted(text_ends, start, "right")), text[start : breaks[last]].tobytes().decode()
+
+        def chance(first: int, last: int) -> float:
+            """How likely these words are a notice."""
             _, held = self.counts(*_grams(words[first : last + 1], np.zeros(last + 1 - first, np.int64)))
-            p = self.probabilities(held)[0]
-            # The wording has settled the family; what is left is whether this is a notice.
-            p = p[family] / (p[family] + p[-1])
+            return float(self.probabilities(held)[0, 0]) if len(held) else 0.0
+
+        for notice, first, last, match in self.find(words, paragraphs):
+            family = self.families[self.notices[notice][0]]
+            p = chance(first, last)
             if p >= MIN_PROBABILITY:
-                start = breaks[lines[first] - 1] + 1 if lines[first] else 0
-                paragraph = text[start : breaks[lines[last]]].tobytes().decode()
-                out.append((int(np.searchsorted(text_ends, start, "right")), paragraph, self.families[family], float(p), match))
+                taken[lines[first] : lines[last] + 1] = True
+                at, paragraph = lines_of(lines[first], lines[last])
+                if family == "BSD" and _BSD_OPENING in _plain(paragraph):
+                    _, after = lines_of(lines[first], np.searchsorted(breaks, text_ends[at] - 1))
+                    family = _bsd_family(after)
+                out.append((at, paragraph, family, p, match))
+
+        for paragraph in np.unique(paragraphs[np.isin(words, self.licence_words)]):
+            first, last = np.searchsorted(paragraphs, [paragraph, paragraph + 1])
+            here = range(lines[first], lines[last - 1] + 1)
+            # A line with a known notice parts what stands before and after it.
+            plain = ["|" if taken[line] else _plain(lines_of(line, line)[1]) for line in here]
+            ends = np.cumsum([len(p) + 1 for p in plain])
+            for like in _LIKE_LICENCE.finditer(" ".join(plain)):
+                a, b = (here[k] for k in np.searchsorted(ends, [like.start(), like.end() - 1], "right"))
+                if not taken[a : b + 1].any():
+                    taken[a : b + 1] = True
+                    p = chance(*(np.searchsorted(lines, [a, b + 1]) - [0, 1]))
+                    out.append((*lines_of(a, b), UNKNOWN, p, 0.0))
         return out
 
 
@@ -203,7 +406,7 @@ def train_licences(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lice
         F.explode(F.array_distinct(F.slice(F.shuffle(F.split("text", "\n"), 5), 1, 50))).alias("line"), F.lit(0)).toPandas()["line"]
     families = sorted(NOTICES)
     grams = np.unique(_grams(*_words([n for f in families for n in NOTICES[f]])[:2])[0])
-    model = LicenceModel(families, grams, np.zeros((len(grams) + 1, len(families) + 1), np.float32))
+    model = LicenceModel(families, grams, np.zeros((len(grams) + 1, 2), np.float32))
 
     rng, texts, labels = np.random.default_rng(11), [], []
     for label, family in enumerate(families):
@@ -222,7 +425,7 @@ def train_licences(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lice
     # Notices in the corpus sample itself are no examples of other text.
     notices = lines[[first for _, first, _, _ in model.find(words, lines)]]
     clean = (labels < len(families)) | ~np.isin(found, notices)
-    held, goal = held[clean], np.eye(len(families) + 1)[labels[clean]]
+    held, goal = held[clean], np.eye(2, dtype=np.float32)[(labels[clean] == len(families)).astype(int)]
     test = rng.random(len(held)) < 0.2
     for _ in range(400):
         error = goal[~test] - model.probabilities(held[~test])
