@@ -24,7 +24,7 @@ from vinrecon.llm.pieces import decode_documents, encode_documents
 from vinrecon.llm.quality import judge_quality, keep_good, train_quality
 from vinrecon.llm.repeated_passages import remove_repeats
 from vinrecon.llm.similar_texts import find_similar
-from vinrecon.llm.urls import judge_urls
+from vinrecon.llm.urls import judge_urls, resolve
 
 # "row", "digest", "kept" and "task" clash with names that the operators use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, row string, digest int, kept int, task string"
@@ -222,3 +222,16 @@ def test_url_verdicts_follow_redirects(spark):
     assert verdicts(moved)[2:5] == ["allow"] * 3
     first = judge_urls(pages, rules, moved).where("page_id = 0").first()
     assert (first.host, first.path, first.rule) == ("www.bad.com", "/x", "bad.com/")
+
+
+def test_relative_links_are_resolved(spark):
+    page = "http://a.net/x/y/page.html?q=/z/#f"
+    want = {"next.html": "http://a.net/x/y/next.html", "../up.html?a=../b": "http://a.net/x/up.html?a=../b", "../../../../top": "http://a.net/top",
+            "./": "http://a.net/x/y/", "..": "http://a.net/x/", "//b.org/1": "http://b.org/1", "/root/./1": "http://a.net/root/1",
+            "https://c.org/2": "https://c.org/2", "?p=2": "http://a.net/x/y/page.html?p=2"}
+    links = spark.createDataFrame([(page, link) for link in want] + [("http://a.net", "1")], "url string, link string")
+    assert [r[0] for r in links.select(resolve(links.url, links.link)).collect()] == [*want.values(), "http://a.net/1"]
+    pages = spark.createDataFrame([(1, "http://a.net/x/1", '<link rel="canonical" href="//bad.com/1">'), (2, "http://a.net/x/2", '<link rel="canonical" href="1">'),
+                                   (3, "http://a.net/x/y/3", '<meta http-equiv="refresh" content="0; url=../2">')], "page_id long, url string, html string")
+    judged = judge_urls(pages, [("block", "bad.com/")], spark.createDataFrame([], "from_url string, to_url string"))
+    assert {r.verdict for r in judged.collect()} == {"block"}

@@ -6,7 +6,8 @@ no rule fits take the decision of their aliases: all addresses connected by redi
 links. An allowed alias outweighs a blocked one, and without either the address is allowed.
 
 Defined cases: an address that is null or has no ``://`` has an empty host and path; scheme, query
-and fragment don't tell addresses apart; links with an unreadable end are ignored.
+and fragment don't tell addresses apart; links with an unreadable end are ignored;
+relative links start from their page's address.
 """
 
 from __future__ import annotations
@@ -41,15 +42,29 @@ def fitting_rule(host: Column, path: Column, rules: Rules, give: str) -> Column:
     return found
 
 
+def resolve(url: Column, link: Column) -> Column:
+    """The address that ``link`` means on the page ``url``, as browsers read it."""
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    rest = F.regexp_extract(link, r"(?s)^[^?#]*(.*)$", 1)
+    path = F.regexp_extract(link, r"(?s)^[^?#]*", 0)
+    folder = F.regexp_extract(path_of(url), r"(?s)^.*/", 0)
+    full = F.when(path == "", path_of(url)).when(path.startswith("/"), path).otherwise(
+        F.concat(F.when(folder == "", "/").otherwise(folder), path))
+    steps = F.split(F.regexp_replace(F.regexp_replace(full, "^/", ""), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done).when(
+        step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))).otherwise(F.concat(done, F.array(step))))
+    return (F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+            .when(link.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), link))
+            .when(site != "", F.concat(site, F.lit("/"), F.array_join(walked, "/"), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(from_url, to_url) of each page's canonical link and refresh redirect."""
     tag = lambda pattern: F.regexp_extract("html", rf"(?is)<{pattern}[^>]*>", 0)
     canonical = F.regexp_extract(tag(r"link\b[^>]*\brel\s*=\s*[\"']?canonical\b"), r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(tag(r"meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b"), r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
     links = pages.select(F.col("url").alias("from_url"), F.explode(F.array(canonical, refresh)).alias("target"))
-    site = F.regexp_extract("from_url", r"(?s)^.*?://[^/?#]*", 0)
-    return links.where(F.col("target") != "").select(
-        "from_url", F.when(F.col("target").rlike("^/(?!/)"), F.concat(site, "target")).otherwise(F.col("target")).alias("to_url"))
+    return links.where(F.col("target") != "").select("from_url", resolve(F.col("from_url"), F.col("target")).alias("to_url"))
 
 
 def judge_urls(pages: DataFrame, rules: Rules, redirects: DataFrame) -> DataFrame:
