@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .exact_copies import find_copies
+from .filter_audit import audit_filters
 from .language import identify_languages, is_held_out, train_languages
 from .licences import find_licences, train_licences
 from .mixing import mix_sources
+from .packing import pack_documents
 from .pieces import encode_documents
 from .quality import judge_quality, train_quality
 from .repeated_passages import remove_repeats
 from .similar_texts import find_similar
+from .spelling import spelling_variants
 
 # Sources in name order weigh these in turn, and together give 1.5 times the words of the table.
 MIX_WEIGHTS = [5, 2, 1]
 MIX_SHARE = 1.5
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,3 +76,19 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages that an earlier one has."""
     return remove_repeats(read_table(spark, tables_dir, "documents"), digests_only=True)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces with their places in training sequences."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document filter removes from each source, in every order of the filters."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every longer word of the documents with the common form that it is a variant of."""
+    return spelling_variants(read_table(spark, tables_dir, "documents"))
