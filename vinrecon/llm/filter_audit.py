@@ -23,9 +23,10 @@ from collections.abc import Iterable, Iterator
 from itertools import permutations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.staging import staged
 from .documents import NO_ID, solid_id
 
 FILTERS = "ABCDE"
@@ -37,7 +38,9 @@ COPY = 1 << FILTERS.index("E")
 # Characters of text in a task's first trie.
 TRIE_CHARS = 1 << 25
 # Texts sampled for each cut between ranges.
-TEXTS_PER_CUT = 32
+TEXTS_PER_CUT = 16
+# Characters of a prefix at first.
+PREFIX_CHARS = 64
 # Ranges for each shuffle partition: a task works on one at a time.
 RANGES_PER_PARTITION = 4
 
@@ -97,29 +100,33 @@ def common_prefix(a: str, b: str) -> int:
     return low
 
 
-def _separators(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For every ``TEXTS_PER_CUT``-th of the sorted texts, the shortest prefix that sorts after the one before it."""
-    last, seen = None, 0
-    for batch in batches:
-        cuts = []
-        for text in batch["text"]:
-            seen += 1
-            if last is not None and text != last and seen >= TEXTS_PER_CUT:
-                cuts.append(text[: common_prefix(last, text) + 1])
-                seen = 0
-            last = text
-        yield pd.DataFrame({"cut": cuts}, dtype=object)
-
-
 def prefix_cuts(documents: DataFrame, ranges: int) -> list[str]:
     """Up to ``ranges`` prefixes, in order, that cut the texts into about equal ranges.
 
     They come from a sample of ``TEXTS_PER_CUT`` texts for each cut, which only decides how evenly the
-    work is dealt. Where many texts begin alike, the prefixes grow until they tell them apart.
+    work is dealt. Prefixes that too many of these texts share grow until they tell the texts apart.
     """
     share = min(1.0, ranges * TEXTS_PER_CUT / max(documents.count(), 1))
-    sample = documents.sample(share, seed=1).select(F.coalesce("text", F.lit("")).alias("text"))
-    return sorted({row.cut for row in sample.orderBy("text").mapInPandas(_separators, "cut string").collect()})
+    sample = staged(documents.sample(share, seed=1).select(F.coalesce("text", F.lit("")).alias("text")), "text-sample")
+    weights, length = {}, PREFIX_CHARS
+    while True:
+        head = F.left("text", F.lit(length)).alias("head")
+        found = {row.head: row["count"] for row in sample.groupBy(head).count().collect()}
+        # At most ``ranges`` prefixes can be shared so often.
+        shared = [h for h, n in found.items() if n > TEXTS_PER_CUT and len(h) == length]
+        weights |= {h: n for h, n in found.items() if h not in shared}
+        if not shared:
+            break
+        often = documents.sparkSession.createDataFrame([(h,) for h in shared], "head string")
+        sample = sample.withColumn("head", head).join(F.broadcast(often), "head", "left_semi").select("text")
+        length *= 4
+    cuts, seen, last = [], 0, ""
+    for head in sorted(weights):
+        if seen >= TEXTS_PER_CUT:
+            cuts.append(head[: common_prefix(last, head) + 1])
+            seen = 0
+        seen, last = seen + weights[head], head
+    return cuts
 
 
 def failed_filters(documents: DataFrame) -> DataFrame:
@@ -199,5 +206,5 @@ def audit_filters(documents: DataFrame, labels: DataFrame) -> DataFrame:
     steps = counts.join(F.broadcast(filter_steps(documents.sparkSession)), "mask").groupBy("part", "filter_order", "step", "filter").agg(
         *[total(name, "n", name) for name in ("kept", "removed", "redundant", "unique_fails")],
         total("removed", "good", "good_lost"), total("removed", "toxic", "toxic_lost"))
-    shares = steps.groupBy("part", "filter").agg(F.sum("removed").alias("shapley"))
-    return steps.join(shares, ["part", "filter"]).drop("filter")
+    every_order = Window.partitionBy("part", "filter")
+    return steps.withColumn("shapley", F.sum("removed").over(every_order)).drop("filter")

@@ -72,11 +72,11 @@ class StretchIds(dict):
     def __missing__(self, stretch: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        word = stretch.rstrip(b".,")
-        if word and word != stretch:
-            found = self[word] + self[stretch[len(word):]]
-        elif _LATIN_WORD.fullmatch(text := stretch.decode()):
+        text = stretch.decode()
+        if _LATIN_WORD.fullmatch(text):
             found = np.array([t.id for t in self.model.tokenize(text.translate(self.letters))], "<u4").tobytes()
+        elif _LATIN_WORD.fullmatch(word := text.rstrip(".,")):  # marks after a word are tokens of their own
+            found = self[word.encode()] + self[text[len(word):].encode()]
         else:
             found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         self[stretch] = found
