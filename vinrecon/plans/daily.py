@@ -8,7 +8,7 @@ Layout under a state folder on shared storage::
     runs/<run_id>/statuses      (vin, status) for the audit report
     runs/<run_id>/changed_vins  vins whose survey consent the run changed
     runs/<run_id>/report        audit report, when master tables are given
-    backlog/<run_id>            backlog snapshot after the run (a new folder, never written in place)
+    backlog/                    the backlog as a base and the rows that each run parked or closed
     commits/<seq>.<run_id>.json commit marker, written last (the sequence number orders commits)
 
 A run id that has a commit marker is never applied again: a rerun returns the committed outputs.
@@ -24,18 +24,21 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.feed import normalize_feed
-from ..schemas import feed_columns_of
+from ..schemas import STATE_COLUMN, feed_columns_of
 from ..sources import fs
 from ..sources.feed_csv import to_external_names, write_backup, write_feed, write_report
+from ..sources.staging import working_data
 from ..sources.tables import MasterTables, ReconcileInputs
+from .backlog_log import BacklogLog
 from .reconcile import DEFAULT_LOOKBACK_DAYS, reconcile_run
 
 
 @dataclass
 class StateStore:
-    """Run outputs, backlog snapshots and commit markers under one folder."""
+    """Run outputs, the backlog and commit markers under one folder."""
 
     spark: SparkSession
     root: str
@@ -43,8 +46,9 @@ class StateStore:
     def run_dir(self, run_id: str) -> str:
         return f"{self.root}/runs/{run_id}"
 
-    def backlog_dir(self, run_id: str) -> str:
-        return f"{self.root}/backlog/{run_id}"
+    @property
+    def backlog(self) -> BacklogLog:
+        return BacklogLog(self.spark, f"{self.root}/backlog")
 
     def _commit_dir(self) -> str:
         return f"{self.root}/commits"
@@ -72,7 +76,8 @@ class StateStore:
         """The newest commit entry: one listing and one small read, however many runs exist."""
         return next((entry for n in reversed(self._marker_names()) if (entry := self._read(n))), None)
 
-    def latest_backlog(self) -> str | None:
+    def latest_backlog(self) -> dict | None:
+        """The state of the backlog after the newest commit."""
         entry = self.latest()
         return entry["backlog"] if entry else None
 
@@ -90,6 +95,7 @@ class DailyRun:
 
     spark: SparkSession
     entry: dict
+    store: StateStore
     replayed: bool = False
     paths: dict = field(default_factory=dict)
 
@@ -100,7 +106,7 @@ class DailyRun:
         return self.spark.read.parquet(self.paths["output"])
 
     def next_backlog(self) -> DataFrame:
-        return self.spark.read.parquet(self.entry["backlog"])
+        return self.store.backlog.rows(self.entry["backlog"])
 
     def statuses(self) -> DataFrame:
         return self.spark.read.parquet(self.paths["statuses"])
@@ -126,22 +132,23 @@ def run_daily(
 ) -> DailyRun:
     """Reconcile the day's feed, write every output, then the backlog, then the commit marker.
 
-    The backlog read is the latest committed snapshot, or ``inputs.backlog`` before the first
-    commit. ``stop_after`` names a step after which to stop without committing ("outputs" or
+    The run starts from the pending rows of the latest committed backlog; ``inputs.backlog`` begins it
+    before the first commit. Working data is deleted at the end. ``stop_after`` names a step after which to stop without committing ("outputs" or
     "backlog"); it exists to exercise restarts.
     """
     store = StateStore(spark, state_root)
     done = store.committed(run_id)
     if done is not None:
-        return DailyRun(spark, done, replayed=True)
+        return DailyRun(spark, done, store, replayed=True)
 
-    base_path = store.latest_backlog()
-    backlog = spark.read.parquet(base_path) if base_path else inputs.backlog
-    result = reconcile_run(inputs.feed, backlog, inputs.deliveries, inputs.resend_requests, as_of, days)
-    return _write_run(spark, store, inputs, result, run_id, as_of, masters, run_ts, stop_after)
+    with working_data(spark):
+        state = store.latest_backlog() or store.backlog.begin(inputs.backlog)
+        waiting = store.backlog.rows(state).where(~F.col(STATE_COLUMN))
+        result = reconcile_run(inputs.feed, waiting, inputs.deliveries, inputs.resend_requests, as_of, days)
+        return _write_run(spark, store, inputs, result, state, run_id, as_of, masters, run_ts, stop_after)
 
 
-def _write_run(spark, store, inputs, result, run_id, as_of, masters, run_ts, stop_after) -> DailyRun:
+def _write_run(spark, store, inputs, result, state, run_id, as_of, masters, run_ts, stop_after) -> DailyRun:
     run_dir = store.run_dir(run_id)
     paths = {
         "output": f"{run_dir}/output",
@@ -171,12 +178,10 @@ def _write_run(spark, store, inputs, result, run_id, as_of, masters, run_ts, sto
         paths["report"] = f"{run_dir}/report"
         write_report(report, paths["report"], fmt="parquet", key="Vin", key_name="Vin")
     if stop_after == "outputs":
-        return DailyRun(spark, {"run_id": run_id, "seq": None, "backlog": None, "paths": paths})
+        return DailyRun(spark, {"run_id": run_id, "seq": None, "backlog": None, "paths": paths}, store)
 
-    backlog_path = store.backlog_dir(run_id)
-    result.next_backlog().write.mode("overwrite").parquet(backlog_path)
+    state = store.backlog.add(state, result.closed_keys(), result.parked_rows())
     if stop_after == "backlog":
-        return DailyRun(spark, {"run_id": run_id, "seq": None, "backlog": backlog_path, "paths": paths})
+        return DailyRun(spark, {"run_id": run_id, "seq": None, "backlog": state, "paths": paths}, store)
 
-    entry = store.commit(run_id, {"backlog": backlog_path, "paths": paths, "as_of": as_of.isoformat()})
-    return DailyRun(spark, entry)
+    return DailyRun(spark, store.commit(run_id, {"backlog": state, "paths": paths, "as_of": as_of.isoformat()}), store)

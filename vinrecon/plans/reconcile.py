@@ -90,6 +90,17 @@ class ReconcileResult:
         """The backlog after the last run: every row kept, released vins closed, parked rows pending."""
         return backlog_snapshot(self.backlog_history, self.n_runs - 1, self.columns)
 
+    def parked_rows(self) -> DataFrame:
+        """The rows that the runs added to the backlog, as they stand after the last run."""
+        return self.backlog_history.where(F.col("parked_idx").isNotNull()).select(
+            *self.columns, F.col("closed_idx").isNotNull().alias(STATE_COLUMN))
+
+    def closed_keys(self) -> DataFrame:
+        """Vin and vehicle type of the rows that were pending before the first run and are closed after the
+        last. All pending rows alike in both are closed together."""
+        return self.backlog_history.where(F.col("parked_idx").isNull() & F.col("closed_idx").isNotNull()).select(
+            "vin", "vehicle_type")
+
     def backlog_at(self, as_of: date) -> DataFrame:
         """The backlog after the last run dated ``as_of`` or earlier; as it began if there is none."""
         last = self.runs.where(F.col("run_date") <= F.lit(as_of)).agg(F.max("run_idx")).first()[0]
@@ -111,6 +122,21 @@ class ReconcileResult:
             rows = rows.where(F.col("run_idx") == run_idx)
         return rows.select("vin").distinct()
 
+    def run_statuses(self) -> DataFrame:
+        """Distinct (run_idx, vin, status) of every run, for runs that close what they report.
+
+        Each non-private row counts for the run that reported and closed it, without a cap.
+        """
+        reported = self.backlog_history.where(F.col("closed_by") == CLOSED_REPORTED).select(
+            F.col("closed_idx").alias("run_idx"), "vin")
+        parts = [(STATUS_UNDELIVERED, self.undelivered), (STATUS_DELIVERED, self.delivered),
+                 (STATUS_RELEASED, self.released), (STATUS_RESENT, self.resent), (STATUS_DELIVERED, reported)]
+        return append(*[rows.select("run_idx", "vin", F.lit(status).alias("status")) for status, rows in parts]).distinct()
+
+    def run_changes(self) -> DataFrame:
+        """Distinct (run_idx, vin) whose survey consent a run changed."""
+        return self.merged.where(override_condition()).select("run_idx", "vin").distinct()
+
     def value_changes(self) -> DataFrame:
         """Distinct (vin, column_name, old_value, new_value) of every value a run changed in the rows it
         sent. Meant for a single run: changes are not told apart by run."""
@@ -422,16 +448,22 @@ def write_runs(result: ReconcileResult, root: str, history: bool = True) -> dict
     is false, the versioned backlog."""
     paths = {"output": f"{root}/output", "runs": f"{root}/runs"}
     result.runs.write.mode("overwrite").parquet(paths["runs"])
-    # Rebalance lets adaptive execution pack small runs together and split a large one, so each
-    # run folder gets few files without any run being forced through a single task.
-    result.output_rows().hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date") \
-        .parquet(paths["output"])
+    write_output(result, paths["output"])
     if history:
         paths["backlog"] = f"{root}/backlog_history"
         result.backlog_history.write.mode("overwrite").parquet(paths["backlog"])
     return paths
 
 
+def write_output(result: ReconcileResult, path: str) -> None:
+    """Write every run's output, one folder per run date.
+
+    Rebalance lets adaptive execution pack small runs together and split a large one, so each run folder
+    gets few files without any run being forced through a single task.
+    """
+    result.output_rows().hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date").parquet(path)
+
+
 def read_run_outputs(spark, root: str, columns) -> DataFrame:
     """The written outputs of all runs, run date first."""
     schema = text_schema(columns).add("run_date", "date")  # fixed, as runs without rows write no file

@@ -7,14 +7,18 @@ and a value holding ``;``, ``"`` or a line break is quoted with ``"`` doubled in
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import EXTERNAL_FEED_NAMES, STATE_COLUMN, text_schema
+from .fs import first_line
 
 FEED_SEPARATOR = ";"
+# Header lines read at a time.
+HEADER_READERS = 16
 
 # Options shared by reading and writing the feed.
 _CSV_OPTIONS = {
@@ -33,27 +37,25 @@ _WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""', "quoteAll": "false", "line
 _READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "mode": "FAILFAST"}
 
 
-def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+def files_by_header(spark: SparkSession, path: str | list[str]) -> list[list[str]]:
     """The files under ``path``, grouped by their header line; zero-byte files are left out.
 
-    Spark reads the lines and keeps each file's first one, so only a path and a header per file come
-    back, however long the files are.
+    Spark lists the files without opening them. Of each, only the first line is read, several at a time.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path).select(
-        "value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"), "_metadata.file_block_start")
-    first = lines.where(F.col("file_block_start") == 0).groupBy("file_path").agg(
-        F.min_by("value", "position").alias("header"))
-    plain_path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    groups = first.groupBy("header").agg(F.sort_array(F.collect_list(plain_path)).alias("files"))
-    return [row.files for row in groups.orderBy("header").collect()]
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = [row.path for row in listed.where("length > 0").select("path").collect()]
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        headers = list(readers.map(lambda file: first_line(spark, file), files))
+    return [sorted(f for f, h in zip(files, headers) if h == header) for header in sorted(set(headers))]
 
 
-def read_feed(spark: SparkSession, path: str, columns, multi_line: bool = False) -> DataFrame:
+def read_feed(spark: SparkSession, path: str | list[str], columns, multi_line: bool = False,
+              file_column: str | None = None) -> DataFrame:
     """Read feed files with every column as text, bound by the names in each file's header.
 
     The configured columns come first, null where a file lacks one, and any others follow. A header
     may use the delivered names. Files may differ in their columns and in the order of them; those with
-    the same header are read together.
+    the same header are read together. ``file_column`` names a column for the name of each row's file.
 
     Nothing is inferred, so leading zeros, ``NA`` and integer-looking codes survive. A file with a
     header only, or a zero-byte file, gives an empty frame with the configured columns: a run over
@@ -61,12 +63,15 @@ def read_feed(spark: SparkSession, path: str, columns, multi_line: bool = False)
     splitting a file between tasks, so it is off unless the feed needs it.
     """
     working = {file_name: name for name, file_name in EXTERNAL_FEED_NAMES.items()}
-    columns = [working.get(c, c) for c in columns]
+    columns = [*(working.get(c, c) for c in columns), *filter(None, [file_column])]
     rows = spark.createDataFrame([], text_schema(columns))
     options = {**_READ_OPTIONS, "multiLine": str(multi_line).lower()}
     for number, files in enumerate(files_by_header(spark, path)):
         header = text_schema(spark.read.options(**options).csv(files[0]).columns)
-        part = to_working_names(spark.read.options(**options, enforceSchema="false").schema(header).csv(files))
+        part = spark.read.options(**options, enforceSchema="false").schema(header).csv(files)
+        if file_column:
+            part = part.select("*", F.col("_metadata.file_name").alias(file_column))
+        part = to_working_names(part)
         rows = part if number == 0 else rows.unionByName(part, allowMissingColumns=True)
     others = [c for c in rows.columns if c not in columns]
     name = lambda c: F.col(f"`{c}`") if c in rows.columns else F.lit(None).cast("string").alias(c)

@@ -59,6 +59,26 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself, with all it holds."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, decompressed by its name as Spark would; no more of it is read than a buffer."""
+    jvm = spark.sparkContext._jvm
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(
+            spark.sparkContext._jsc.hadoopConfiguration()).getCodec(hpath)
+        content = codec.createInputStream(stream) if codec else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(content, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, src_path = _fs_and_path(spark, src)
     _, dst_path = _fs_and_path(spark, dst)

@@ -3,10 +3,17 @@ them nor depend on the executors that made them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from pyspark.sql import DataFrame, SparkSession
+
+from . import fs
 from ..session import new_work_dir
 
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet under the shared folder and read back.
@@ -15,5 +22,20 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     DataFrame's plan starts at the files: a lost executor costs only its running tasks.
     """
     path = new_work_dir(df.sparkSession, purpose)
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def working_data(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``staged`` wrote inside once the block ends, for callers that have written their results."""
+    made: list[str] = []
+    before = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(before)
+        for path in made:
+            fs.delete(spark, path)

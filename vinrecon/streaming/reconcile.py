@@ -2,7 +2,7 @@
 
 Each micro-batch takes the files that landed since the last one (in arrival order), reconciles
 each file as its own run in date order with :func:`reconcile_runs`, and writes, keyed by batch
-id: the runs' outputs, then the backlog snapshot, then a commit marker. ``foreachBatch`` may
+id: the runs' outputs, then what changed in the backlog, then a commit marker. ``foreachBatch`` may
 replay a batch after a failure; a batch id that has a marker is skipped, and an uncommitted one
 is recomputed from the last committed backlog, so each file is applied exactly once.
 
@@ -13,14 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from ..operators.backlog import mark_processed, pending
+from ..operators.backlog import pending
 from ..operators.skew import join_hot_values
 from ..plans.daily import StateStore
-from ..plans.reconcile import DEFAULT_LOOKBACK_DAYS, reconcile_files, write_runs
-from ..schemas import STATE_COLUMN, feed_columns_of, text_schema
+from ..plans.reconcile import DEFAULT_LOOKBACK_DAYS, reconcile_files, write_output
+from ..schemas import STATE_COLUMN, text_schema
 from ..sources.feed_csv import file_date
+from ..sources.staging import staged, working_data
 from .ingest import feed_file_stream
 
 
@@ -43,20 +44,19 @@ def reconcile_stream(
     store = StateStore(spark, state_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"batch-{batch_id:08d}"
-        if store.committed(run_id) is not None:
+        if store.committed(batch_name(batch_id)) is not None:
             return
-        base = store.latest_backlog()
-        backlog = spark.read.parquet(base) if base else initial_backlog
         rows = batch.persist()
         try:
-            result = reconcile_files(rows, backlog, deliveries, resend_requests, days)
-            paths = write_runs(result, store.run_dir(run_id), history=False)
-            backlog_path = store.backlog_dir(run_id)
-            result.next_backlog().write.mode("overwrite").parquet(backlog_path)
+            with working_data(spark):
+                state = store.latest_backlog() or store.backlog.begin(initial_backlog)
+                waiting = store.backlog.rows(state).where(~F.col(STATE_COLUMN))
+                result = reconcile_files(rows, waiting, deliveries, resend_requests, days)
+                write_output(result, f"{state_root}/output/batch={batch_id}")
+                state = store.backlog.add(state, result.closed_keys(), result.parked_rows())
         finally:
             rows.unpersist()
-        store.commit(run_id, {"backlog": backlog_path, "paths": paths})
+        store.commit(batch_name(batch_id), {"backlog": state, "batch": batch_id})
 
     stream = feed_file_stream(spark, landing, schema, fmt, max_files_per_trigger)
     query = (
@@ -69,18 +69,28 @@ def reconcile_stream(
     return query
 
 
-def committed_outputs(spark: SparkSession, state_root: str, columns) -> DataFrame:
-    """The outputs of every committed batch: run date and feed columns; no rows before the first."""
-    entries = StateStore(spark, state_root).commits()
-    paths = [e["paths"]["output"] for e in entries]
-    return _read_outputs(spark, paths, columns)
+def batch_name(batch_id: int) -> str:
+    """The run id of a micro-batch."""
+    return f"batch-{batch_id:08d}"
+
+
+def committed_rows(spark: SparkSession, state_root: str, table: str, schema: StructType) -> DataFrame:
+    """The rows of ``table`` that every committed batch wrote; no rows before the first.
+
+    The batches are partitions of one table. They commit in order, so all up to the last committed one
+    count, and what a later one may have left unfinished is pruned.
+    """
+    last = StateStore(spark, state_root).latest()
+    if last is None:
+        return spark.createDataFrame([], schema)
+    stored = StructType([*schema, StructField("batch", LongType())])
+    rows = spark.read.schema(stored).parquet(f"{state_root}/{table}")
+    return rows.where(F.col("batch") <= last["batch"]).select(*schema.names)
 
 
-def _read_outputs(spark: SparkSession, paths, columns) -> DataFrame:
-    """All batches in one read, under a fixed schema, so a batch without rows is no error."""
-    schema = text_schema(columns).add("run_date", "date")
-    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-    return rows.select("run_date", *columns)
+def committed_outputs(spark: SparkSession, state_root: str, columns) -> DataFrame:
+    """The corrected feed rows of every committed batch: run date and feed columns."""
+    return committed_rows(spark, state_root, "output", StructType([StructField("run_date", DateType()), *text_schema(columns)]))
 
 
 def release_stream(
@@ -98,29 +108,28 @@ def release_stream(
     file or restarting changes nothing. An entry confirms its vin when its delivery date lies inside
     ``[arrived_on - days, arrived_on]``. Each micro-batch releases the pending private rows of the vins it
     confirms (written, keyed by batch id, with the arrival date of the first confirming entry) and closes
-    every row of those vins in the next backlog snapshot. Because the window is per entry, how files are
+    every row of those vins. Because the window is per entry, how files are
     grouped into batches does not change which rows are released. Files are taken oldest first.
     """
     store = StateStore(spark, state_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"batch-{batch_id:08d}"
-        if store.committed(run_id) is not None:
+        if store.committed(batch_name(batch_id)) is not None:
             return
-        base = store.latest_backlog()
-        backlog = spark.read.parquet(base) if base else initial_backlog
-        columns = feed_columns_of(backlog.columns)
+        state = store.latest_backlog() or store.backlog.begin(initial_backlog)
+        waiting = store.backlog.rows(state).where(~F.col(STATE_COLUMN))
         confirmed = (
             batch.where(F.col("delivered_on").between(F.date_sub(F.col("arrived_on"), days), F.col("arrived_on")))
             .groupBy("vin").agg(F.min("arrived_on").alias("released_on"))
         )
-        released = join_hot_values(backlog.where(pending(private=True)), confirmed, "vin", "inner").select(*columns, "released_on")
-        out = f"{store.run_dir(run_id)}/released"
-        released.write.mode("overwrite").parquet(out)
-        keys = spark.read.parquet(out).select("vin")
-        backlog_path = store.backlog_dir(run_id)
-        mark_processed(backlog, keys).select(*columns, STATE_COLUMN).write.mode("overwrite").parquet(backlog_path)
-        store.commit(run_id, {"backlog": backlog_path, "paths": {"released": out}})
+        with working_data(spark):
+            # A release closes every row of its vin, private or not.
+            served = waiting.where(pending(private=True)).select("vin").distinct().join(confirmed, "vin")
+            rows = staged(join_hot_values(waiting, served, "vin", "inner"), "released")
+            rows.where(pending(private=True)).select(*state["columns"], "released_on").write.mode("overwrite").parquet(
+                f"{state_root}/released/batch={batch_id}")
+            state = store.backlog.add(state, rows)
+        store.commit(batch_name(batch_id), {"backlog": state, "batch": batch_id})
 
     stream = (
         spark.readStream.schema(schema)
@@ -142,6 +151,4 @@ def release_stream(
 
 def released_rows(spark: SparkSession, state_root: str, columns) -> DataFrame:
     """Rows released by every committed batch of the release stream; no rows before the first."""
-    paths = [e["paths"]["released"] for e in StateStore(spark, state_root).commits()]
-    schema = text_schema(columns).add("released_on", "date")
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return committed_rows(spark, state_root, "released", text_schema(columns).add("released_on", "date"))
