@@ -4,7 +4,8 @@ Commands:
 
 * ``daily``      one reconciliation run with durable state, optionally with the audit report;
 * ``multi-day``  every feed file of the feed table reconciled in date order;
-* ``stream``     reconcile feed files as they land under a folder, then stop when idle;
+* ``stream``     run feed files as they land under a folder, then stop when idle: ';' files give a corrected
+  feed, a backup and an audit report each, Parquet files the corrected rows;
 * ``job``        any job of ``vinrecon.jobs`` by name, written as Parquet or CSV.
 """
 
@@ -19,7 +20,7 @@ from .plans.reconcile import DEFAULT_LOOKBACK_DAYS, reconcile_files, write_runs
 from .schemas import FEED_COLUMNS
 from .session import build_session
 from .sources.feed_csv import read_feed
-from .sources.tables import ReconcileInputs, load_master_tables, load_reconcile_inputs, read_table
+from .sources.tables import ReconcileInputs, load_master_tables, load_reconcile_inputs
 
 _JOB_MODULES = ("backlog", "feed", "identity", "masters", "quality", "reconcile")
 
@@ -63,6 +64,7 @@ def main(argv=None) -> None:
     stream.add_argument("--format", choices=("csv", "parquet"), default="csv")
     stream.add_argument("--days", type=int, default=DEFAULT_LOOKBACK_DAYS)
     stream.add_argument("--max-files", type=int, default=64)
+    stream.add_argument("--multi-line", action="store_true", help="the feed files have line breaks inside quotes")
 
     job = sub.add_parser("job")
     job.add_argument("name")
@@ -86,16 +88,17 @@ def main(argv=None) -> None:
         result = reconcile_files(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, args.days)
         write_runs(result, args.out)
     elif args.command == "stream":
-        from .streaming.reconcile import reconcile_stream
+        inputs = load_reconcile_inputs(spark, args.tables)
+        if args.format == "csv":
+            from .streaming.delivery import deliver_stream
 
-        schema = read_table(spark, args.tables, "survey_feed").schema if args.format == "parquet" else None
-        if schema is None:
-            from .schemas import text_schema
+            deliver_stream(spark, args.landing, args.state, inputs.backlog, inputs.deliveries, inputs.resend_requests,
+                           load_master_tables(spark, args.tables), args.days, args.max_files, args.multi_line)
+        else:
+            from .streaming.reconcile import reconcile_stream
 
-            schema = text_schema(FEED_COLUMNS)
-        reconcile_stream(spark, args.landing, schema, args.state, read_table(spark, args.tables, "backlog"),
-                         read_table(spark, args.tables, "deliveries"), read_table(spark, args.tables, "resend_requests"),
-                         args.days, fmt=args.format, max_files_per_trigger=args.max_files)
+            reconcile_stream(spark, args.landing, inputs.feed.schema, args.state, inputs.backlog, inputs.deliveries,
+                             inputs.resend_requests, args.days, max_files_per_trigger=args.max_files)
     elif args.command == "job":
         out = find_job(args.name)(spark, args.tables)
         writer = out.write.mode("overwrite")

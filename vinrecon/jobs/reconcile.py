@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.daily import run_daily
-from ..plans.reconcile import read_run_outputs, reconcile_files, reconcile_run, survey_send_history, write_runs
+from ..plans.reconcile import (
+    read_run_outputs,
+    reconcile_files,
+    reconcile_run,
+    register_arrivals,
+    requests_by_day,
+    survey_send_history,
+    write_runs,
+)
 from ..session import new_work_dir
-from ..sources.feed_csv import file_date
 from ..sources.tables import load_master_tables, load_reconcile_inputs, read_table
 from ._sql import CONSENT_CHANGES, FEED_COLUMN_LIST, NORMALIZED_FEED, consent_select, dated_select
 
@@ -184,9 +191,8 @@ def close_served(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _arriving(spark: SparkSession, tables_dir: str):
     """All daily files, each run knowing the register and the requests as they stood on its day."""
     inputs = load_reconcile_inputs(spark, tables_dir)
-    register = read_table(spark, tables_dir, "delivery_arrivals").select(
-        "vin", "delivered_on", file_date(F.col("source_file")).alias("arrived_on"))
-    requests = inputs.resend_requests.select("vin", F.to_date("requested_at").alias("requested_on"))
+    register = register_arrivals(read_table(spark, tables_dir, "delivery_arrivals"))
+    requests = requests_by_day(inputs.resend_requests)
     return inputs, reconcile_files(inputs.feed, inputs.backlog, register, requests, LOOKBACK_DAYS)
 
 

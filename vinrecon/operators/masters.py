@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import best_email_fallback, best_email_stage1, dealer_out, gated_vin, is_blank, showroom_out
 from ..functions.vehicle import ISO_DAY_FORMAT
-from .skew import HOT_KEY_MIN_ROWS, split_hot_join
+from .skew import HOT_KEY_MIN_ROWS, join_hot_values, split_hot_join
 
 # Dealer codes whose sales never reach the survey report, compared as exact text.
 BLOCKED_DEALERS: tuple[str, ...] = tuple(
@@ -132,7 +132,7 @@ def register_dates(vehicles: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     gated = vehicles.select(gated_vin("vin", "handover_at").alias("gated_vin"))
     register = deliveries.select(F.col("vin").alias("gated_vin"), "delivered_on")
-    return gated.join(register, "gated_vin", "left").select(
+    return join_hot_values(gated, register, "gated_vin", "left", hot_values=(" ",)).select(
         "gated_vin", F.coalesce(F.date_format("delivered_on", ISO_DAY_FORMAT), F.lit("")).alias("register_date")
     )
 

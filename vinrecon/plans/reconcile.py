@@ -364,6 +364,16 @@ def known_from(rows: DataFrame, day: str, runs: DataFrame) -> DataFrame:
     return rows.withColumn(day, F.greatest(day, F.lit(start).cast("date"))).join(F.broadcast(calendar), day).drop(day)
 
 
+def register_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Register entries as they arrived in daily files, with the date in the file's name as ``arrived_on``."""
+    return arrivals.select("vin", "delivered_on", file_date(F.col("source_file")).alias("arrived_on"))
+
+
+def requests_by_day(resend_requests: DataFrame) -> DataFrame:
+    """Resend requests with the day from which they are known, ``requested_on``."""
+    return resend_requests.select("vin", F.to_date("requested_at").alias("requested_on"))
+
+
 def reconcile_run(
     feed: DataFrame,
     backlog: DataFrame,
@@ -464,7 +474,12 @@ def write_output(result: ReconcileResult, path: str) -> None:
     result.output_rows().hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date").parquet(path)
 
 
-def read_run_outputs(spark, root: str, columns) -> DataFrame:
-    """The written outputs of all runs, run date first."""
+def read_output(spark, path: str, columns) -> DataFrame:
+    """What ``write_output`` wrote, run date first."""
     schema = text_schema(columns).add("run_date", "date")  # fixed, as runs without rows write no file
-    return spark.read.schema(schema).parquet(f"{root}/output").select("run_date", *columns)
+    return spark.read.schema(schema).parquet(path).select("run_date", *columns)
+
+
+def read_run_outputs(spark, root: str, columns) -> DataFrame:
+    """The outputs of all runs that ``write_runs`` wrote."""
+    return read_output(spark, f"{root}/output", columns)

@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.vehicle import ISO_DAY_FORMAT
-from ..sources.tables import MasterTables
 from ..operators.sets import flag_membership
+from ..operators.skew import join_hot_values
+from ..sources.staging import staged
+from ..sources.tables import MasterTables
 from .profile import customer_profile
+from .reconcile import ReconcileResult
+from .records import RECORD_COLUMNS, vehicle_records
 
 # Column headings of the audit sheet, in order, as its readers know them.
 REPORT_HEADINGS: tuple[str, ...] = (
@@ -37,6 +41,11 @@ REPORT_HEADINGS: tuple[str, ...] = (
 # Stands in for a missing hand-over date in the sheet.
 NO_DATE = "1900-01-01"
 
+# The vin that all vehicles not yet handed over share.
+NO_VIN = " "
+
+RUN_REPORT_COLUMNS: tuple[str, ...] = ("run_date", *RECORD_COLUMNS, "register_date", "status", "consent_changed")
+
 
 def _blank(c: str):
     return F.coalesce(F.col(c), F.lit(""))
@@ -68,7 +77,7 @@ def report_details(profile: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     register = deliveries.select("vin", "delivered_on")
     return (
-        details.join(register, "vin", "left")
+        join_hot_values(details, register, "vin", "left", hot_values=(NO_VIN,))
         .withColumn("register_date", F.coalesce(F.date_format("delivered_on", ISO_DAY_FORMAT), F.lit("")))
         .drop("delivered_on")
         .distinct()
@@ -91,3 +100,24 @@ def audit_report(masters: MasterTables, deliveries: DataFrame, statuses: DataFra
         "client_type", "policy_text", "register_date", "status", "_changed",
     ]
     return sheet.select(*[F.col(c).alias(h) for c, h in zip(ordered, REPORT_HEADINGS)])
+
+
+def run_reports(masters: MasterTables, result: ReconcileResult) -> DataFrame:
+    """The audit report of every run of ``result``, whose runs close what they report.
+
+    Each run covers the vehicle records of the vins it gave a status. Register dates (those the run knew),
+    statuses and the change mark are looked up by the vin that the record shows.
+    """
+    statuses = staged(result.run_statuses(), "statuses")
+    records = vehicle_records(masters, statuses)
+    covered = statuses.select("run_idx", F.col("vin").alias("sale_vin")).distinct().join(records, "sale_vin")
+    entries = result.deliveries if "known_idx" in result.deliveries.columns else result.deliveries.withColumn("known_idx", F.lit(0))
+    register = entries.groupBy("vin").agg(F.collect_set(F.struct("delivered_on", "known_idx")).alias("_entries"))
+    rows = join_hot_values(covered.drop("sale_vin").distinct(), register, "vin", "left", hot_values=(NO_VIN,))
+    known = F.filter("_entries", lambda e: e["known_idx"] <= F.col("run_idx"))
+    dates = F.transform(known, lambda e: F.coalesce(F.date_format(e["delivered_on"], ISO_DAY_FORMAT), F.lit("")))
+    rows = rows.withColumn("register_date", F.explode(F.when(F.size(dates) > 0, dates).otherwise(F.array(F.lit("")))))
+    changed = result.run_changes().withColumn("consent_changed", F.lit("Si"))
+    return (rows.join(statuses, ["run_idx", "vin"], "left").join(changed, ["run_idx", "vin"], "left")
+            .withColumn("consent_changed", F.coalesce("consent_changed", F.lit("No")))
+            .join(result.runs, "run_idx").select(*RUN_REPORT_COLUMNS).distinct())
