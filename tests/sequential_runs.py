@@ -34,10 +34,11 @@ def _code(v):
         return v
 
 
-def one_run(feed, backlog, deliveries, resend_vins, as_of: date, days: int, close_served: bool = False):
+def one_run(feed, backlog, deliveries, resend_vins, as_of: date, days: int, close_served: bool = False, told=None):
     """(output rows, next backlog) of one run over normalised feed rows.
 
-    The backlog also gets the date and the reason of each closing.
+    The backlog also gets the date and the reason of each closing. ``told``, a list, gets (run date, vin,
+    status) of the vins the run touched, and 'changed' as the status of those whose consent it changed.
     """
     cols = list(FEED_COLUMNS)
     register = set(deliveries["vin"])
@@ -56,6 +57,7 @@ def one_run(feed, backlog, deliveries, resend_vins, as_of: date, days: int, clos
     resent = b2[(~b2["processed"].astype(bool)) & (b2["vehicle_type"] == "VP") & b2["vin"].isin(resend_vins)]
     if close_served:
         other = b2["vehicle_type"].notna() & (b2["vehicle_type"] != "VP") & b2["vin"].isin(register)
+        reported = b2[other & ~b2["processed"].astype(bool)]
         _close(b2, b2.index.isin(resent.index), as_of, "resent")
         _close(b2, other, as_of, "reported")
     both = pd.concat([delivered[cols], released[cols]], ignore_index=True)
@@ -68,6 +70,10 @@ def one_run(feed, backlog, deliveries, resend_vins, as_of: date, days: int, clos
     merged = pd.concat([joined[cols], resent[cols]], ignore_index=True)
     rule = ((merged["consent_email"] == "Y") & (merged["consent_post"] == "Y") & (merged["consent_phone"] == "Y")
             & (merged["consent_sms"] == "Y") & (merged["vehicle_type"] == "VP") & (merged["survey_consent"] == "N"))
+    if told is not None:
+        parts = {"No": undelivered, "Si": pd.concat([delivered, reported]), "Procesado": released, "Reenvio": resent,
+                 "changed": merged[rule]}
+        told += {(as_of, vin, status) for status, rows in parts.items() for vin in rows["vin"]}
     merged.loc[rule, "survey_consent"] = "Y"
     kept = merged[merged["vehicle_type"] != "VU"]
     output = kept.astype(object).where(kept.notna(), None).drop_duplicates()
@@ -81,7 +87,7 @@ def _close(backlog, rows, as_of, reason):
 
 
 def all_runs(feed_raw: pd.DataFrame, backlog, deliveries, resend_requests, days: int = 90, close_served: bool = False,
-             until: date | None = None) -> tuple[pd.DataFrame, pd.DataFrame]:
+             until: date | None = None, told=None) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Outputs of every file's run, in order of the date in its name, with ``run_date``; and the backlog
     after the last of them, or after the last one dated ``until`` or earlier.
 
@@ -101,6 +107,6 @@ def all_runs(feed_raw: pd.DataFrame, backlog, deliveries, resend_requests, days:
         asked = resend_requests
         if "requested_on" in asked:
             asked = asked[asked["requested_on"] <= as_of]
-        out, state = one_run(feed[feed["source_file"] == name], state, known, set(asked["vin"]), as_of, days, close_served)
+        out, state = one_run(feed[feed["source_file"] == name], state, known, set(asked["vin"]), as_of, days, close_served, told)
         outs.append(out.assign(run_date=as_of))
     return pd.concat(outs, ignore_index=True)[["run_date", *FEED_COLUMNS]], state

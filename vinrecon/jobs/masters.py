@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions import (
     brand,
@@ -32,9 +35,10 @@ from ..operators import masters as M
 from ..operators.quality import survey_coverage
 from ..plans.profile import customer_profile as build_profile
 from ..plans.reconcile import reconcile_run
+from ..plans.records import RecordStore
 from ..plans.report import audit_report as build_report
-from ..sources.tables import load_master_tables, load_reconcile_inputs, read_table
 from ..session import new_work_dir
+from ..sources.tables import load_master_tables, load_reconcile_inputs, read_table
 from .reconcile import AS_OF, LOOKBACK_DAYS, RECONCILE_STAGES_SQL, corrected_feed
 
 _BLOCKED = ", ".join(f"'{c}'" for c in M.BLOCKED_DEALERS)
@@ -421,3 +425,19 @@ def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     statuses, changed = spark.read.parquet(f"{root}/statuses"), spark.read.parquet(f"{root}/changed_vins")
     return build_report(load_master_tables(spark, tables_dir), inputs.deliveries, statuses, changed)
 
+
+
+def report_record_history(spark: SparkSession, tables_dir: str, catch_up_days: int = 90) -> DataFrame:
+    """The report's record of every vehicle with the days on which it held.
+
+    The store is first brought up to ``catch_up_days`` before the last known sale, hand-over or exclusion and
+    then up to that day, as a regular job does that finds a store some weeks old.
+    """
+    masters = load_master_tables(spark, tables_dir)
+    last = (masters.vehicles.select(F.greatest("sold_at", "handover_at").alias("at"))
+            .unionByName(masters.excluded_vins.select(F.col("added_at").alias("at"))).agg(F.to_date(F.max("at"))).first()[0])
+    store = RecordStore(spark, new_work_dir(spark, "report-records"))
+    last = last or date.today()
+    for day in (last - timedelta(days=catch_up_days), last):
+        store.update(masters, day)
+    return store.read()

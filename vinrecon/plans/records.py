@@ -40,7 +40,7 @@ RECORD_COLUMNS: tuple[str, ...] = (
     "client_type", "policy_text",
 )
 NO_DAY = date(1900, 1, 1)
-_FIRST_DAY, _LAST_DAY = date(1, 1, 1), date(9999, 12, 31)
+_FIRST_DAY, _LAST_DAY = date(1000, 1, 1), date(9999, 12, 31)
 
 
 def _sale_emails(masters: MasterTables, vehicles: DataFrame) -> DataFrame:

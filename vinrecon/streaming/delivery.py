@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ..operators.feed import normalize_feed
 from ..plans.daily import StateStore
@@ -32,8 +32,8 @@ from .reconcile import batch_name, committed_rows
 # What Spark's reader of whole files gives; only the path is read.
 _FILES = "path string, modificationTime timestamp, length long, content binary"
 
-REPORT_SCHEMA = StructType.fromDDL(", ".join(
-    f"{c} {'date' if c in ('run_date', 'delivery_date') else 'string'}" for c in RUN_REPORT_COLUMNS))
+REPORT_SCHEMA = StructType([
+    StructField(c, DateType() if c in ("run_date", "delivery_date") else StringType()) for c in RUN_REPORT_COLUMNS])
 
 
 def deliver_stream(
