@@ -6,6 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.fs import exists
 from ..sources.tables import read_table
 from .exact_copies import find_copies
 from .filter_audit import audit_filters
@@ -18,10 +19,12 @@ from .quality import judge_quality, train_quality
 from .repeated_passages import remove_repeats
 from .similar_texts import find_similar
 from .spelling import spelling_variants
+from .urls import judge_urls
 
 # Sources in name order weigh these in turn, and together give 1.5 times the words of the table.
 MIX_WEIGHTS = [5, 2, 1]
 MIX_SHARE = 1.5
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -92,3 +95,10 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every longer word of the documents with the common form that it is a variant of."""
     return spelling_variants(read_table(spark, tables_dir, "documents"))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page. Decisions follow the pages' own links and, where the folder has a table of
+    ``redirects`` (from_url, to_url), moved addresses."""
+    redirects = read_table(spark, tables_dir, "redirects") if exists(spark, f"{tables_dir.rstrip('/')}/redirects.parquet") else None
+    return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES, redirects)

@@ -67,11 +67,17 @@ def page_links(pages: DataFrame) -> DataFrame:
     return links.where(F.col("target") != "").select("from_url", resolve(F.col("from_url"), F.col("target")).alias("to_url"))
 
 
-def judge_urls(pages: DataFrame, rules: Rules, redirects: DataFrame) -> DataFrame:
-    """(page_id, host, path, rule, verdict) of every page; ``redirects`` has from_url and to_url."""
+def judge_urls(pages: DataFrame, rules: Rules, redirects: DataFrame | None = None) -> DataFrame:
+    """(page_id, host, path, rule, verdict) of every page; ``redirects`` has from_url and to_url.
+
+    Each row of ``pages`` is judged, repeated ones too.
+    """
     name = lambda url: F.concat(host_of(F.col(url)), path_of(F.col(url)))
     readable = F.col("from_url").contains("://") & F.col("to_url").contains("://")
-    links = page_links(pages).unionByName(redirects.select("from_url", "to_url")).where(readable)
+    links = page_links(pages)
+    if redirects is not None:
+        links = links.unionByName(redirects.select("from_url", "to_url"))
+    links = links.where(readable)
     decided = lambda url: fitting_rule(host_of(F.col(url)), path_of(F.col(url)), rules, "decision")
     ends = F.explode(F.array(*[F.struct(name(u).alias("node"), decided(u).alias("decision")) for u in ("from_url", "to_url")]))
     nodes = links.select(ends.alias("end")).select("end.*").distinct()
