@@ -34,11 +34,13 @@ def _code(v):
         return v
 
 
-def one_run(feed, backlog, deliveries, resend_vins, as_of: date, days: int, close_served: bool = False, told=None):
+def one_run(feed, backlog, deliveries, resend_vins, as_of: date, days: int, close_served: bool = False, told=None,
+            sent=None):
     """(output rows, next backlog) of one run over normalised feed rows.
 
     The backlog also gets the date and the reason of each closing. ``told``, a list, gets (run date, vin,
     status) of the vins the run touched, and 'changed' as the status of those whose consent it changed.
+    ``sent`` gets the run date and the output rows that aren't resent ones.
     """
     cols = list(FEED_COLUMNS)
     register = set(deliveries["vin"])
@@ -75,6 +77,8 @@ def one_run(feed, backlog, deliveries, resend_vins, as_of: date, days: int, clos
                  "changed": merged[rule]}
         told += {(as_of, vin, status) for status, rows in parts.items() for vin in rows["vin"]}
     merged.loc[rule, "survey_consent"] = "Y"
+    if sent is not None:
+        sent.append((as_of, merged[: len(joined)][merged["vehicle_type"][: len(joined)] != "VU"]))
     kept = merged[merged["vehicle_type"] != "VU"]
     output = kept.astype(object).where(kept.notna(), None).drop_duplicates()
     return output, b2
@@ -87,7 +91,7 @@ def _close(backlog, rows, as_of, reason):
 
 
 def all_runs(feed_raw: pd.DataFrame, backlog, deliveries, resend_requests, days: int = 90, close_served: bool = False,
-             until: date | None = None, told=None) -> tuple[pd.DataFrame, pd.DataFrame]:
+             until: date | None = None, told=None, sent=None) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Outputs of every file's run, in order of the date in its name, with ``run_date``; and the backlog
     after the last of them, or after the last one dated ``until`` or earlier.
 
@@ -107,6 +111,7 @@ def all_runs(feed_raw: pd.DataFrame, backlog, deliveries, resend_requests, days:
         asked = resend_requests
         if "requested_on" in asked:
             asked = asked[asked["requested_on"] <= as_of]
-        out, state = one_run(feed[feed["source_file"] == name], state, known, set(asked["vin"]), as_of, days, close_served, told)
+        out, state = one_run(feed[feed["source_file"] == name], state, known, set(asked["vin"]), as_of, days, close_served,
+                             told, sent)
         outs.append(out.assign(run_date=as_of))
     return pd.concat(outs, ignore_index=True)[["run_date", *FEED_COLUMNS]], state

@@ -22,7 +22,7 @@ from .session import build_session
 from .sources.feed_csv import read_feed
 from .sources.tables import ReconcileInputs, load_master_tables, load_reconcile_inputs
 
-_JOB_MODULES = ("backlog", "feed", "identity", "masters", "quality", "reconcile")
+_JOB_MODULES = ("backlog", "feed", "identity", "masters", "outreach", "quality", "reconcile")
 
 
 def find_job(name: str):

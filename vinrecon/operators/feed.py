@@ -79,12 +79,13 @@ def delivery_dates(deliveries: DataFrame, keys: DataFrame | None = None, key: st
 
 
 def overwrite_dates(rows: DataFrame, deliveries: DataFrame, key: str = "vin",
-                    known: Column | None = None) -> DataFrame:
+                    known: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (feed row, register row of its key), dates replaced by the register's.
 
     The three day columns take ``dd/MM/yyyy`` and ``last_update`` takes the noon form. A null
     register date keeps the row's own values. Rows without a register entry drop out. ``known``, a
-    condition over both sides' columns, limits which register rows count for a feed row.
+    condition over both sides' columns, limits which register rows count for a feed row. ``keep`` names
+    register columns to carry along.
     """
     dates = deliveries.withColumns({"date_text": date_text("delivered_on"), "noon_text": noon_text("delivered_on")})
     dated = join_hot_values(rows, dates, key, "inner")
@@ -93,7 +94,7 @@ def overwrite_dates(rows: DataFrame, deliveries: DataFrame, key: str = "vin",
     replaced = {c: F.coalesce(F.col("date_text"), F.col(c)) for c in DAY_DATE_COLUMNS if c in rows.columns}
     if NOON_DATE_COLUMN in rows.columns:
         replaced[NOON_DATE_COLUMN] = F.coalesce(F.col("noon_text"), F.col(NOON_DATE_COLUMN))
-    return dated.withColumns(replaced).select(*rows.columns)
+    return dated.withColumns(replaced).select(*rows.columns, *keep)
 
 
 def date_changes(rows: DataFrame, deliveries: DataFrame, key: str = "vin") -> DataFrame:

@@ -64,6 +64,7 @@ class ReconcileResult:
     """Every result of a reconciliation, each defined over the same stored rows and computed when used.
 
     Frames that carry ``run_idx`` hold rows of every run; ``runs`` maps ``run_idx`` to ``run_date``.
+    ``confirmed`` has the delivered and the released rows with their own dates.
     """
 
     columns: tuple[str, ...]
@@ -72,6 +73,7 @@ class ReconcileResult:
     delivered: DataFrame
     undelivered: DataFrame
     released: DataFrame
+    confirmed: DataFrame
     resent: DataFrame
     merged: DataFrame
     output: DataFrame
@@ -333,6 +335,7 @@ def reconcile_runs(
         delivered=delivered,
         undelivered=undelivered,
         released=released,
+        confirmed=confirmed,
         resent=resent,
         merged=append(dated, resent),
         output=output,
