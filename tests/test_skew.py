@@ -22,9 +22,11 @@ def test_match_split_equals_plain_joins(spark, register):
     assert flagged.count() == left.count()
 
 
-def test_hot_keys_are_bounded_by_rows(spark):
-    left = spark.createDataFrame([("",)] * 40 + [("A",)] * 3 + [("B",)], "vin string")
-    assert {r.vin for r in hot_keys(left, "vin", 10).collect()} == {""}
+def test_hot_keys_are_found_among_many(spark):
+    many = spark.range(200_000).selectExpr("CASE WHEN id % 3 = 0 THEN '' WHEN id % 50 = 1 THEN NULL ELSE concat('V', id) END AS vin")
+    hashes = [r[0] for r in spark.sql("SELECT xxhash64(vin) FROM VALUES (''), (CAST(NULL AS STRING)) AS t(vin)").collect()]
+    assert hot_keys(many, "vin", 1_000) == hashes
+    assert hot_keys(many, ["vin"], 10_000) == hashes[:1] and hot_keys(many.limit(0), "vin", 1) == []
 
 
 def test_hot_buyer_split_gives_the_same_profile(spark):

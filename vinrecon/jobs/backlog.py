@@ -93,8 +93,8 @@ def backlog_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivered_non_private_top500(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First 500 vins, in vin order, of pending non-private rows joined to the register."""
-    joined = B.non_private_delivered(read_table(spark, tables_dir, "backlog"), read_table(spark, tables_dir, "deliveries"))
-    return B.first_in_key_order(joined, 500)
+    counted = B.non_private_delivered(read_table(spark, tables_dir, "backlog"), read_table(spark, tables_dir, "deliveries"))
+    return B.first_rows(counted, 500)
 
 
 def backlog_stuck_vins(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,13 +77,21 @@ def resends(backlog: DataFrame, resend_requests: DataFrame) -> DataFrame:
 
 
 def non_private_delivered(backlog: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Pending rows of a non-private type joined to every register row of their vin, any date."""
-    return join_hot_values(backlog.where(pending(private=False)).select("vin"), deliveries.select("vin"), "vin", "inner")
+    """(vin, rows) of the pending non-private rows whose vin is registered, any date.
+
+    ``rows`` counts each backlog row with each register row of its vin. Both sides are counted per vin
+    before they meet, so no vin is hot and no pairs are formed.
+    """
+    register = deliveries.groupBy("vin").agg(F.count("*").alias("entries"))
+    waiting = backlog.where(pending(private=False)).groupBy("vin").agg(F.count("*").alias("open"))
+    return waiting.join(register, "vin").select("vin", (F.col("open") * F.col("entries")).alias("rows"))
 
 
-def first_in_key_order(df: DataFrame, n: int, key: str = "vin") -> DataFrame:
-    """The first ``n`` rows in byte order of ``key`` (a top-k: bounded work per partition)."""
-    return cap(df, n, key)
+def first_rows(counted: DataFrame, n: int) -> DataFrame:
+    """The vins of the first ``n`` rows in vin order, each as often as it counts (a top-k: every partition
+    keeps its own first ``n`` before one small merge)."""
+    repeated = F.explode(F.array_repeat("vin", F.least("rows", F.lit(n)).cast("int"))).alias("vin")
+    return cap(cap(counted, n).select(repeated), n)
 
 
 def stuck_keys(backlog: DataFrame, deliveries: DataFrame, as_of: date, days: int) -> DataFrame:

@@ -22,30 +22,27 @@ DEFAULT_SALTS = 32
 
 # A join key holding at least this many rows of the large side is treated as hot.
 HOT_KEY_MIN_ROWS = 1_000_000
-# The most hot keys one join will salt; beyond it the plain join runs and adaptive execution
-# splits skewed partitions.
-MAX_HOT_KEYS = 100_000
+# The most hot keys that one join salts, the largest first, and the keys that the sketch behind it tracks.
+MAX_HOT_KEYS = 1_000
+TRACKED_KEYS = 16_384
 
 _SALT = "_salt"
-_HOT = "_hot"
 
 
 def salted_join(left: DataFrame, right: DataFrame, on, how: str, left_hot: Column, right_hot: Column,
-                salts: int = DEFAULT_SALTS, drop=()) -> DataFrame:
+                salts: int = DEFAULT_SALTS) -> DataFrame:
     """``left.join(right, on, how)`` with the rows where ``left_hot`` / ``right_hot`` hold salted.
 
     ``how`` keeps each left row on its own: inner, left, left_semi or left_anti. The salt is a
-    hash of the row, so a retried task sends every row where it went the first time. ``drop``
-    names helper columns to remove once the salt is set.
+    hash of the row, so a retried task sends every row where it went the first time.
     """
     on = [on] if isinstance(on, str) else list(on)
-    expected = left.drop(*drop).join(right.drop(*drop), on, how).columns
+    expected = left.join(right, on, how).columns
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = left.withColumn(_SALT, F.when(left_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
     repeats = F.when(right_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_right = right.withColumn(_SALT, F.explode(repeats))
-    joined = salted_left.drop(*drop).join(salted_right.drop(*drop), [*on, _SALT], how)
-    return joined.select(*expected)
+    return salted_left.join(salted_right, [*on, _SALT], how).select(*expected)
 
 
 def _value_test(key: str, hot_values) -> Column | None:
@@ -84,32 +81,28 @@ def flag_match(left: DataFrame, keys: DataFrame, flag: str, key: str = "vin",
     return joined.select(*left.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
-def hot_keys(df: DataFrame, on, min_rows: int) -> DataFrame:
-    """Key values holding at least ``min_rows`` rows: never more than ``rows / min_rows`` of them.
+def hot_keys(df: DataFrame, on, min_rows: int) -> list[int]:
+    """Hashes of the key values that hold at least ``min_rows`` rows, the largest first.
 
-    Counting combines map-side, so even a key holding most rows costs one small row per task.
+    One pass fills a frequent-items sketch in each task and merges them, so memory doesn't depend on the
+    number of keys. Keys with more rows than about 4 in ``TRACKED_KEYS`` of all are never missed.
     """
     on = [on] if isinstance(on, str) else list(on)
-    return df.groupBy(*on).count().where(F.col("count") >= min_rows).select(*on)
+    top = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {TRACKED_KEYS})")
+    return [t["item"] for t in df.select(F.xxhash64(*on).alias("key")).agg(top).first()[0] if t["count"] >= min_rows]
 
 
 def split_hot_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
-                   min_rows: int = HOT_KEY_MIN_ROWS, salts: int = DEFAULT_SALTS,
-                   max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                   min_rows: int = HOT_KEY_MIN_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Join where keys holding at least ``min_rows`` rows of ``left`` are found and salted.
 
-    The hot keys come from a grouped count (at most ``rows / min_rows`` of them, checked against
-    ``max_hot_keys`` before they are broadcast to mark the hot rows of both sides). With no hot
-    key the plain join runs.
+    With no hot key the plain join runs. A key whose hash equals a hot one's is salted too, which
+    changes no row.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for a hot-key split: {how}")
-    hot = hot_keys(left, on, min_rows).cache()
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > max_hot_keys:
-        hot.unpersist()
+    hot = hot_keys(left, on, min_rows)
+    if not hot:
         return left.join(right, on, how)
-    marks = F.broadcast(hot.withColumn(_HOT, F.lit(True)))
-    is_hot = F.coalesce(F.col(_HOT), F.lit(False))
-    return salted_join(left.join(marks, on, "left"), right.join(marks, on, "left"), on, how,
-                       is_hot, is_hot, salts, drop=(_HOT,))
+    is_hot = F.xxhash64(*on).isin(hot)
+    return salted_join(left, right, on, how, is_hot, is_hot, salts)

@@ -30,10 +30,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import blank_null, override_condition
-from ..operators.backlog import pending
+from ..operators.backlog import first_rows, non_private_delivered, pending
 from ..operators.feed import date_changes, drop_public, normalize_feed, override_consent, overwrite_dates
 from ..operators.sets import append, tagged_union
-from ..operators.sets import cap as first_in_order
 from ..operators.skew import DEFAULT_HOT_VINS, join_hot_values
 from ..schemas import (
     STATE_COLUMN,
@@ -148,34 +147,25 @@ class ReconcileResult:
         return append(dates, consent).distinct()
 
     def non_private_delivered(self, run_idx: int = 0) -> DataFrame:
-        """(vin, rows) of the pending non-private rows of the backlog after a run whose vin is registered.
-
-        ``rows`` counts each backlog row with each register row of its vin. Both sides are counted per
-        vin before they meet, so no vin is hot and no pairs are formed.
-        """
+        """(vin, rows) of the pending non-private rows of the backlog after a run whose vin is registered."""
         open_rows = self.backlog_history.where(
-            pending(private=False)
-            & (F.col("parked_idx").isNull() | (F.col("parked_idx") <= run_idx))
+            (F.col("parked_idx").isNull() | (F.col("parked_idx") <= run_idx))
             & (F.col("closed_idx").isNull() | (F.col("closed_idx") > run_idx))
         )
         known = self.deliveries
         if "known_idx" in known.columns:
             known = known.where(F.col("known_idx") <= run_idx)
-        register = known.groupBy("vin").agg(F.count("*").alias("entries"))
-        return open_rows.groupBy("vin").agg(F.count("*").alias("open")).join(register, "vin").select(
-            "vin", (F.col("open") * F.col("entries")).alias("rows"))
+        return non_private_delivered(open_rows, known)
 
     def statuses(self, run_idx: int = 0, cap: int | None = NON_PRIVATE_CAP) -> DataFrame:
         """Distinct (vin, status) pairs of the vins a run touched, for the audit report.
 
         'No' undelivered, 'Si' delivered, 'Procesado' released, 'Reenvio' resent, and 'Si' for the
-        first ``cap`` non-private delivered backlog rows in vin order (a top-k: each partition
-        keeps its own first ``cap`` rows before one small merge). None takes all of them.
+        first ``cap`` non-private delivered backlog rows in vin order. None takes all of them.
         """
         others = self.non_private_delivered(run_idx)
         if cap is not None:
-            repeated = F.explode(F.array_repeat("vin", F.least("rows", F.lit(cap)).cast("int"))).alias("vin")
-            others = first_in_order(first_in_order(others, cap).select(repeated), cap)
+            others = first_rows(others, cap)
         one = F.col("run_idx") == run_idx
         return tagged_union([
             (STATUS_UNDELIVERED, self.undelivered.where(one)),
