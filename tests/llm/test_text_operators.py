@@ -189,6 +189,20 @@ def test_licence_versions_and_unknown_licences(spark, documents):
     assert sorted((r.doc_id, r.family) for r in got) == [(i, f) for i, f in enumerate(known.values()) if f]
 
 
+def test_licence_classifier_decides(spark, documents):
+    # made-up mentions in words that no stored notice has
+    said = {"MIT License": "MIT", "License: MIT": "MIT", "Apache License 2.0": "Apache-2.0", "Licensed under GPL-3.0": "GPL-3.0",
+            "This tool is released under the MIT license by its authors": "MIT", "license = ISC": "ISC", "Code licensed under the Unlicense": "Unlicense",
+            "You can use it under the BSD-3-Clause license": "BSD-3-Clause", "Docs: CC-BY-4.0 license": "CC-BY-4.0",
+            "He lost his driving license there": None, "Ask for permission to enter": None}
+    files = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
+    model = train_licences(documents)
+    got = {r.doc_id: r.family for r in find_licences(files, model).collect()}
+    assert sum(got.get(i) == family for i, family in enumerate(said.values())) >= len(said) - 1
+    model.weights[:] = 0
+    assert find_licences(files, model).count() == 0
+
+
 def test_pieces_are_the_librarys(documents, rows, nothing):
     library = SentencePieceProcessor(model_file=piece_model())
     encoded = encode_documents(documents, piece_model())

@@ -1,17 +1,19 @@
 """Find licence notices in texts, with their family.
 
-A paragraph is a run of lines that all hold a word, so a bare comment mark ends it like a blank line.
-A notice may be wrapped over several lines and stand anywhere in its paragraph: it is found where a
-short run of words holds most of the word pairs of a known notice. Only paragraphs that hold that
-many pairs at all are searched, and a table look-up settles most others. A logistic regression on
-words and word pairs then tells how likely the run is the notice and not other text. Its class for
-everything else learns from a sample of the corpus, and held-out rows calibrate the probabilities.
+A logistic regression over words and word pairs reads a short run of words and tells which licence it
+grants: one of the known families, a licence of no known family, or none at all. Comparison with the
+notices of the family it names has to confirm it; an unconfirmed family is reported as "unknown".
+
+Two kinds of runs are read. A notice may be wrapped over several lines and stand anywhere in its
+paragraph, a run of lines that all hold a word: runs that hold most of the word pairs of a known notice
+are looked up first. Then come the surroundings of words such as "license" that no notice covers, where
+short mentions ("License: MIT") and licences without a known notice stand. What is neither learns from a
+sample of the corpus, and held-out rows calibrate the probabilities.
 
 Defined cases: null and empty texts hold no notice; letter case and punctuation don't matter; a text
 with several notices gives a row for each, with the lines it stands on; of notices that share words,
-the one with the most word pairs counts, and only with its own version and variant words; lines that
-speak of a licence but hold no known notice have the family "unknown" and a match of 0, whatever their
-probability; other columns are ignored.
+the one with the most word pairs counts, and only with its own version and variant words; repeated rows
+each give their notices; long texts are read whole; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -213,19 +215,30 @@ NOTICES = {
 VARIANT_WORDS = """1 2 3 4 5 v1 v2 v3 gplv2 gplv3 lgplv2 lgplv3 agplv3 gpl lgpl agpl lesser affero commercial noncommercial nc
     alike sharealike sa derivatives noderivatives noderivs nd""".split()
 UNKNOWN = "unknown"
-# What licences without a known notice say, in words with single spaces. "The License" alone refers to one named before.
-_LIKE_LICENCE = re.compile(
-    r"\blicen[cs]ed under (?!the licen[cs]e\b)(?:the |an? )?\w+(?: (?:\w+ ){0,8}?licen[cs]e\b)?"
-    r"|\b(?:released|distributed|available|published|provided|subject to|under) (?:under )?(?:the terms of )?"
-    r"(?!the licen[cs]e\b)(?:the |an? )(?:\w+ ){1,8}?licen[cs]e\b"
-    r"|\bspdx license identifier \w+|\bpermission (?:is (?:hereby )?granted|to use copy)\b|\bredistribution and use\b")
+# Words around which a run without a known notice is read, and how many words before and after.
 _LICENCE_WORDS = "license licence licensed licenced permission redistribution".split()
+_BEFORE, _AFTER = 12, 6
+# Words that short mentions put between a licence's name and version.
+_FILLERS = re.compile(r"\b(?:the|licen[cs]ed?|version|v)\b ?")
+# How families, licences of no known family and other texts speak of a licence; {} is a name.
+_MENTIONS = ["{}", "{} License", "License: {}", "Licensed under {}", "Released under the {} license", "Licensed under the {} License"]
+_UNKNOWN_MENTIONS = [
+    "Released under the {} License.", "Licensed under the {} License, Version 7.", "Licensed under {}",
+    "Distributed under the terms of the {} license", "Available under the {} licence.", "This work is licensed under a {} License.",
+    "SPDX-License-Identifier: {}", "Use is subject to the {} license", "Permission is granted to {}", "Published under the {} License",
+]
+_OTHER_MENTIONS = [
+    "Distributed under the License.", "under the License", "in compliance with the License", "see the License for {}", "{} the license {}",
+    "{} his license", "driver license {}", "a {} license plate", "permission to {}", "with permission of {}", "{} licence fee", "{} license",
+    "licensed {}", "{} redistribution of {}", "{} permission",
+]
 # What the conditions after the opening of a BSD licence say, by the number of clauses.
 _BSD_CLAUSES = {"BSD-4-Clause": "all advertising materials mentioning", "BSD-3-Clause": "neither the name of",
                 "BSD-2-Clause": "redistributions in binary form must reproduce"}
 _BSD_OPENING = "redistribution and use in source and binary forms"
-# Documents whose paragraphs stand for everything that is no licence.
+# Documents, and lines of them, that stand for everything that is no licence.
 SAMPLE_ROWS = 500
+SAMPLE_LINES = 4_000
 MIN_PROBABILITY = 0.5
 # Share of a notice's word pairs that a run of words has to hold.
 MIN_MATCH = 0.75
@@ -285,7 +298,8 @@ def _runs(places: list[int], pairs: list[int], need: int, reach: int) -> Iterato
 
 @dataclass
 class LicenceModel:
-    """``grams`` are the known n-grams in order; ``weights`` has a column for notices, and one for other text."""
+    """``grams`` are the known n-grams in order; ``weights`` has a column for each family, then one for
+    licences of no known family and one for other text."""
 
     families: list[str]
     grams: np.ndarray
@@ -324,8 +338,9 @@ class LicenceModel:
         scores = np.exp(scores - scores.max(1, keepdims=True))
         return scores / scores.sum(1, keepdims=True)
 
-    def find(self, words: np.ndarray, paragraphs: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """(notice, first word, last word, match) of every notice, in the order of their paragraphs."""
+    def find(self, words: np.ndarray, paragraphs: np.ndarray) -> Iterator[tuple[int, int, dict[str, float]]]:
+        """(first word, last word, match by family) of every run that is like known notices, in the order of
+        their paragraphs."""
         pairs, places = _pairs(words, paragraphs)
         maybe = np.flatnonzero(self.hit[pairs >> np.uint64(64 - _TABLE_BITS)])
         at = np.minimum(np.searchsorted(self.pairs, pairs[maybe]), len(self.pairs) - 1)
@@ -350,9 +365,15 @@ class LicenceModel:
             taken = np.zeros(here[-1] + 2 - here[0], bool)
             for n, _, first, last, notice in sorted(runs):
                 span = slice(first - here[0], last + 1 - here[0])
-                if not taken[span].any() and self.variants_in(words[first : last + 1]) == self.variants[notice]:
+                variants = self.variants_in(words[first : last + 1])
+                if not taken[span].any() and variants == self.variants[notice]:
                     taken[span] = True
-                    yield int(notice), first, last, float(-n / self.sizes[notice])
+                    fitting = {}
+                    for m, _, a, b, other in runs:
+                        if a <= last and b >= first and variants == self.variants[other]:
+                            family = self.families[self.notices[other][0]]
+                            fitting[family] = max(fitting.get(family, 0.0), float(-m / self.sizes[other]))
+                    yield first, last, fitting
 
     def scan(self, texts) -> list[tuple[int, str, str, float, float]]:
         """(text's place, paragraph, family, probability, match) of every notice in ``texts``."""
@@ -368,68 +389,102 @@ class LicenceModel:
             start = breaks[first - 1] + 1 if first else 0
             return int(np.searchsorted(text_ends, start, "right")), text[start : breaks[last]].tobytes().decode()
 
-        def chance(first: int, last: int) -> float:
-            """How likely these words are a notice."""
+        def read(first: int, last: int) -> tuple[str | None, float]:
+            """What these words grant, and how likely; no family for other text or without a clear answer."""
             _, held = self.counts(*_grams(words[first : last + 1], np.zeros(last + 1 - first, np.int64)))
-            return float(self.probabilities(held)[0, 0]) if len(held) else 0.0
-
-        for notice, first, last, match in self.find(words, paragraphs):
-            family = self.families[self.notices[notice][0]]
-            p = chance(first, last)
-            if p >= MIN_PROBABILITY:
-                taken[lines[first] : lines[last] + 1] = True
-                at, paragraph = lines_of(lines[first], lines[last])
-                if family == "BSD" and _BSD_OPENING in _plain(paragraph):
-                    _, after = lines_of(lines[first], np.searchsorted(breaks, text_ends[at] - 1))
-                    family = _bsd_family(after)
-                out.append((at, paragraph, family, p, match))
-
-        for paragraph in np.unique(paragraphs[np.isin(words, self.licence_words)]):
-            first, last = np.searchsorted(paragraphs, [paragraph, paragraph + 1])
-            here = range(lines[first], lines[last - 1] + 1)
+            if not len(held):
+                return None, 0.0
+            p = self.probabilities(held)[0]
+            # The families differ in few words, so they answer together whether this is a licence.
+            licence, best = 1 - p[-1], int(p[:-1].argmax())
+            clear = licence >= MIN_PROBABILITY and p[best] >= 2 / len(p)  # twice what guessing would give
+            return ([*self.families, UNKNOWN][best] if clear else None), float(licence)
+
+        for first, last, fitting in self.find(words, paragraphs):
+            family, p = read(first, last)
+            if family in fitting:
+                match = fitting[family]
+            elif family is not None:  # the comparison doesn't confirm it
+                family, match = UNKNOWN, 0.0
+            else:
+                continue
+            taken[lines[first] : lines[last] + 1] = True
+            at, paragraph = lines_of(lines[first], lines[last])
+            if family == "BSD" and _BSD_OPENING in _plain(paragraph):
+                _, after = lines_of(lines[first], np.searchsorted(breaks, text_ends[at] - 1))
+                family = _bsd_family(after)
+            out.append((at, paragraph, family, p, match))
+
+        for place in np.flatnonzero(np.isin(words, self.licence_words)):
+            if taken[lines[place]]:
+                continue
+            near = np.arange(max(place - _BEFORE, 0), min(place + _AFTER + 1, len(words)))
             # A line with a known notice parts what stands before and after it.
-            plain = ["|" if taken[line] else _plain(lines_of(line, line)[1]) for line in here]
-            ends = np.cumsum([len(p) + 1 for p in plain])
-            for like in _LIKE_LICENCE.finditer(" ".join(plain)):
-                a, b = (here[k] for k in np.searchsorted(ends, [like.start(), like.end() - 1], "right"))
-                if not taken[a : b + 1].any():
-                    taken[a : b + 1] = True
-                    p = chance(*(np.searchsorted(lines, [a, b + 1]) - [0, 1]))
-                    out.append((*lines_of(a, b), UNKNOWN, p, 0.0))
+            parts = paragraphs[near] * 2 + taken[lines[near]]
+            same = np.flatnonzero(parts != parts[near == place][0])
+            at_place = int(np.flatnonzero(near == place)[0])
+            first = near[max([s + 1 for s in same if s < at_place], default=0)]
+            last = near[min([s - 1 for s in same if s > at_place], default=len(near) - 1)]
+            family, p = read(first, last)
+            if family is None:
+                continue
+            pairs, at = _pairs(words[first : place + 1], np.zeros(place + 1 - first, np.int64))
+            known = at[np.isin(pairs, self.grams)]
+            start = lines[first + known[0]] if len(known) else lines[place]
+            taken[start : lines[place] + 1] = True
+            text_at, paragraph = lines_of(start, lines[place])
+            if family != UNKNOWN and not self.names(family, paragraph):
+                family = UNKNOWN
+            out.append((text_at, paragraph, family, p, float(family != UNKNOWN)))
         return out
 
+    def names(self, family: str, paragraph: str) -> bool:
+        """Whether a short mention names this very family, version and variant included."""
+        plain = f" {_FILLERS.sub('', _plain(paragraph))} "
+        own = self.variants_in(_words([family])[0])
+        return f" {_plain(family)} " in plain and self.variants_in(_words([paragraph])[0]) == own
+
 
 def train_licences(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LicenceModel:
     """Learn the notices, whole and in part, against the paragraphs of ``sample_rows`` documents."""
     chosen = documents.where(F.length("text") > 0).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_rows)
     others = documents.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").select(
         F.explode(F.array_distinct(F.slice(F.shuffle(F.split("text", "\n"), 5), 1, 50))).alias("line"), F.lit(0)).toPandas()["line"]
-    families = sorted(NOTICES)
-    grams = np.unique(_grams(*_words([n for f in families for n in NOTICES[f]])[:2])[0])
-    model = LicenceModel(families, grams, np.zeros((len(grams) + 1, 2), np.float32))
-
-    rng, texts, labels = np.random.default_rng(11), [], []
+    families, rng = sorted(NOTICES), np.random.default_rng(11)
+    made_up = lambda: " ".join("".join(rng.choice([*"abcdefghijklmnoprstuvwz"], 6)) for _ in range(rng.integers(1, 4)))
+    unknown = [rng.choice(_UNKNOWN_MENTIONS).format(made_up()) for _ in range(1_500)]
+    other = [rng.choice(_OTHER_MENTIONS).replace("{}", made_up()) for _ in range(1_500)]
+    mentions = {f: [m.format(f) for m in _MENTIONS] for f in families}
+    known = [*(n for f in families for n in NOTICES[f] + mentions[f]), *unknown, *other]
+    grams, times = np.unique(_grams(*_words(known)[:2])[0], return_counts=True)
+    fixed = _grams(*_words([n for f in families for n in NOTICES[f] + mentions[f]])[:2])[0]
+    grams = grams[(times > 3) | np.isin(grams, fixed)]  # made-up names aren't worth a weight
+    model = LicenceModel(families, grams, np.zeros((len(grams) + 1, len(families) + 2), np.float32))
+
+    texts, labels = [*unknown, *other], [len(families)] * len(unknown) + [len(families) + 1] * len(other)
     for label, family in enumerate(families):
-        for notice in NOTICES[family]:
+        for notice in NOTICES[family] + mentions[family] * 2:
             words = notice.split()
-            for _ in range(40):  # a few words get lost or surround the notice
-                kept = [w for w in words if rng.random() > 0.08] or words
-                texts.append(" ".join(kept))
+            for turn in range(20):  # a few words get lost, and a long notice may come in part
+                first = rng.integers(0, len(words)) if turn % 2 and len(words) > 12 else 0
+                part = words[first : first + rng.integers(6, 16)] if turn % 2 and len(words) > 12 else words
+                texts.append(" ".join([w for w in part if rng.random() > 0.08 or len(part) < 5]))
                 labels.append(label)
     # Single words of a notice are no notice.
     vocabulary = sorted({w for f in families for n in NOTICES[f] for w in n.split()})
     noise = [" ".join(rng.choice(vocabulary, rng.integers(1, 9))) for _ in range(1_000)]
-    words, lines, _, _ = _words([*texts, *noise, *others.sort_values()])
+    words, lines, _, _ = _words([*texts, *noise, *others.sort_values().iloc[:: max(1, len(others) // SAMPLE_LINES)]])
     found, held = model.counts(*_grams(words, lines))
-    labels = np.array([*labels, *[len(families)] * (len(noise) + len(others))])[found]
+    labels = np.append(labels, np.full(max(len(lines) and lines[-1] + 1, len(labels)) - len(labels), len(families) + 1))[found]
     # Notices in the corpus sample itself are no examples of other text.
-    notices = lines[[first for _, first, _, _ in model.find(words, lines)]]
-    clean = (labels < len(families)) | ~np.isin(found, notices)
-    held, goal = held[clean], np.eye(2, dtype=np.float32)[(labels[clean] == len(families)).astype(int)]
-    test = rng.random(len(held)) < 0.2
-    for _ in range(400):
+    notices = lines[[first for first, _, _ in model.find(words, lines)]]
+    clean = (found < len(texts)) | ~np.isin(found, notices)
+    held, goal = held[clean], np.eye(len(families) + 2, dtype=np.float32)[labels[clean].astype(int)]
+    test, step = rng.random(len(held)) < 0.2, np.zeros_like(model.weights)
+    for _ in range(250):
         error = goal[~test] - model.probabilities(held[~test])
-        model.weights += 2.0 * (held[~test].T @ error / len(error)).astype("f4") - 1e-4 * model.weights
+        step = 0.9 * step + 2.0 * (held[~test].T @ error / len(error)).astype("f4") - 1e-5 * model.weights
+        model.weights += step
     # The sharpness under which held-out rows are most likely.
     likely = []
     for model.sharpness in (tries := np.geomspace(0.25, 8, 21)):
