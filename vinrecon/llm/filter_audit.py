@@ -171,7 +171,7 @@ def failed_filters(documents: DataFrame) -> DataFrame:
     order = F.when(F.col("doc_id") == NO_ID, F.lit(2**63 - 1)).otherwise(F.col("doc_id")).alias("doc_id")
     rows = documents.select(solid_id(), F.coalesce("source", F.lit("")).alias("part"), F.coalesce("text", F.lit("")).alias("text"))
     found = (rows.select(order, "part", "text").mapInPandas(within_task, "range long, doc_id long, part string, mask int, text string")
-             .repartition(partitions, "range").sortWithinPartitions("range")
+             .repartitionById(partitions, F.pmod("range", F.lit(partitions)).cast("int")).sortWithinPartitions("range")
              .mapInPandas(across_tasks, "doc_id long, part string, mask int"))
     return found.select(F.nullif("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "part", "mask")
 
