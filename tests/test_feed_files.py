@@ -50,7 +50,8 @@ def test_empty_feed_file_gives_a_backlog_only_run(spark):
     inputs = load_reconcile_inputs(spark, str(data_root() / "sf0.001"))
     result = reconcile_run(feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, date(2026, 1, 1), 90)
     assert result.next_backlog().count() == inputs.backlog.count()
-    assert result.run_output().count() >= 0
+    sent = {r.vin for r in result.run_output().select("vin").collect()}
+    assert sent and sent <= {r.vin for r in inputs.backlog.where("NOT processed").select("vin").collect()}
 
 
 def test_profile_takes_showroom_names_when_given(spark):

@@ -56,7 +56,7 @@ def test_multi_run_plan_has_no_forbidden_operators(spark):
 def test_filters_and_columns_reach_the_scan(spark):
     feed = read_table(spark, str(data_root() / "sf0.001"), "survey_feed")
     plan = _plan(drop_public(feed.select("vin", "vehicle_type")))
-    assert "PushedFilters: [Not(EqualNullSafe(vehicle_type,VU))]" in plan or "vehicle_type" in plan
+    assert "PushedFilters: [Not(EqualNullSafe(vehicle_type,VU))]" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<vin:string,vehicle_type:string>" in scan
 
