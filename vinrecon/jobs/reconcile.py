@@ -21,6 +21,7 @@ from ..plans.reconcile import (
     survey_send_history,
     write_runs,
 )
+from ..schemas import CHANNEL_CONSENTS, FEED_COLUMNS, STATE_COLUMN
 from ..session import new_work_dir
 from ..sources.tables import load_master_tables, load_reconcile_inputs, read_table
 from ._sql import CONSENT_CHANGES, FEED_COLUMN_LIST, NORMALIZED_FEED, consent_select, dated_select
@@ -104,10 +105,15 @@ BACKLOG_ONLY_RUN_SQL = RECONCILE_RUN_SQL.replace(
 )
 
 
-def _result(spark: SparkSession, tables_dir: str):
+# What decides a vin's status and whether its consent changes.
+_STATUS_COLUMNS = ("vin", "vehicle_type", *CHANNEL_CONSENTS, "survey_consent")
+
+
+def _result(spark: SparkSession, tables_dir: str, columns=FEED_COLUMNS):
+    """One run over the given feed columns; only these are read and stored on the way."""
     inputs = load_reconcile_inputs(spark, tables_dir)
-    return inputs, reconcile_run(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests,
-                                 AS_OF, LOOKBACK_DAYS)
+    return inputs, reconcile_run(inputs.feed.select(*columns), inputs.backlog.select(*columns, STATE_COLUMN),
+                                 inputs.deliveries, inputs.resend_requests, AS_OF, LOOKBACK_DAYS)
 
 
 def reconcile_once(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,13 +139,13 @@ def next_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (vin, status) of every vin the run touched."""
-    _, result = _result(spark, tables_dir)
+    _, result = _result(spark, tables_dir, _STATUS_COLUMNS)
     return result.statuses()
 
 
 def consent_change_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each status row with 'Si' when the run's consent rule changed that vin, else 'No'."""
-    _, result = _result(spark, tables_dir)
+    _, result = _result(spark, tables_dir, _STATUS_COLUMNS)
     changed = result.changed_vins(0).withColumn("consent_changed", F.lit("Si"))
     return (result.statuses().join(changed, "vin", "left")
             .select("vin", "status", F.coalesce("consent_changed", F.lit("No")).alias("consent_changed")))
