@@ -20,7 +20,7 @@ from vinrecon.llm.jobs import piece_model
 from vinrecon.llm.language import identify_languages, train_languages
 from vinrecon.llm.licences import NOTICES, find_licences, train_licences
 from vinrecon.llm.mixing import mix_sources
-from vinrecon.llm.pieces import decode_documents, encode_documents
+from vinrecon.llm.pieces import decode_documents, encode_documents, hash_of
 from vinrecon.llm.quality import judge_quality, keep_good, train_quality
 from vinrecon.llm.repeated_passages import remove_repeats
 from vinrecon.llm.similar_texts import find_similar
@@ -207,7 +207,11 @@ def test_pieces_are_the_librarys(documents, rows, nothing):
     library = SentencePieceProcessor(model_file=piece_model())
     encoded = encode_documents(documents, piece_model())
     assert Counter((r.doc_id, tuple(r.pieces)) for r in encoded.collect()) == Counter((r[0], tuple(library.encode(r[1] or ""))) for r in rows)
-    assert Counter(map(tuple, decode_documents(encoded, piece_model()).collect())) == Counter((r[0], r[1] or "") for r in rows)
+    decoded = decode_documents(encoded, piece_model())
+    assert Counter((r.doc_id, r.text) for r in decoded.collect()) == Counter((r[0], r[1] or "") for r in rows)
+    assert decoded.where(hash_of(decoded["text"]) != decoded["text_hash"]).count() == 0
+    marked = decode_documents(encode_documents(documents.limit(1).selectExpr("doc_id", "'a\u2581b' AS text"), piece_model()), piece_model())
+    assert marked.select("text", hash_of(marked["text"]) == marked["text_hash"]).collect() == [("a b", False)]
     assert encode_documents(nothing, piece_model()).count() == 0
 
 

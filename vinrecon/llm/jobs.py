@@ -14,7 +14,7 @@ from .language import identify_languages, is_held_out, train_languages
 from .licences import find_licences, train_licences
 from .mixing import mix_sources
 from .packing import pack_documents
-from .pieces import encode_documents
+from .pieces import decode_documents, encode_documents, hash_of
 from .quality import judge_quality, train_quality
 from .repeated_passages import remove_repeats
 from .similar_texts import find_similar
@@ -60,9 +60,10 @@ def piece_model(tokenizer_dir: str | None = None) -> str:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document as SentencePiece ids."""
+    """Every document as SentencePiece ids, and whether decoding them gives the text back."""
     encoded = encode_documents(read_table(spark, tables_dir, "documents"), piece_model())
-    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces")
+    return decode_documents(encoded, piece_model()).select(
+        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", (hash_of(F.col("text")) == F.col("text_hash")).alias("reads_back"))
 
 
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ the result is exactly what the merges give.
 
 Defined cases: null and empty texts have no pieces and decode to an empty text; characters outside
 the vocabulary become byte pieces; a text's own U+2581 decodes to a space, as the format has it.
+Repeated rows each give a row. A long word costs time in proportion to its length, and a long text
+is encoded alone.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from .arrays import chunks
@@ -29,6 +32,8 @@ from .documents import solid_id, true_id
 MARK = "▁"
 # Words, and pairs of pieces, that a worker remembers between batches.
 REMEMBERED = 1_000_000
+# Characters of text encoded at a time: the more words are sorted together, the longer the prefixes they share.
+ENCODED_CHARS = 1 << 20
 _WORDS = re.compile(f"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n+")
 
 
@@ -44,12 +49,11 @@ class Pieces:
         self.scores = {name: model.get_score(i) for name, i in self.ids.items()}
         if len(self.bytes) != 256 or any(_WORDS.fullmatch(name) is None for name in self.ids):
             raise ValueError(f"{model_file} lacks byte pieces, or has pieces that cross words")
-        self.tails = {name[i:] for name in self.ids for i in range(len(name))}
         text_of = {i: bytes([b]) for b, i in self.bytes.items()} | {i: name.replace(MARK, " ").encode() for name, i in self.ids.items()}
         self.texts = [text_of.get(i, b"") for i in ids]
         self.codes = {name: self._code(name) for name in self.ids}
-        self.may_follow: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
+        self._forget_pairs()
 
     def merge(self, text: str) -> list[str]:
         """BPE by its definition: join the best-scored neighbours, the first of equals, while any is a piece."""
@@ -63,8 +67,20 @@ class Pieces:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _follows(self, pair: tuple[str, str]) -> bool:
-        self.may_follow[pair] = found = self.merge(pair[0] + pair[1]) == [x for x in pair if x]
+    def _forget_pairs(self) -> None:
+        # A state is (its piece's length and code, the piece, the states known to follow it by their piece).
+        self.states: dict[str, tuple[int, bytes, str, dict]] = {"": (0, b"", "", {})}
+        self.n_pairs = 0
+
+    def _follow(self, last: tuple[int, bytes, str, dict], piece: str) -> tuple[int, bytes, str, dict] | None:
+        """The state of ``piece`` if it may follow that of ``last``, else None; remembered in ``last``."""
+        found = None
+        if (piece in self.codes or len(piece) == 1) and self.merge(last[2] + piece) == [x for x in (last[2], piece) if x]:
+            if piece not in self.states:
+                self.states[piece] = (len(piece), self.codes.get(piece) or self._code(piece), piece, {})
+            found = self.states[piece]
+        last[3][piece] = found
+        self.n_pairs += 1
         return found
 
     def _code(self, piece: str) -> bytes:
@@ -74,8 +90,8 @@ class Pieces:
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Each word's piece ids as 32-bit integers. ``words`` are sorted and distinct."""
-        found, last, known, may_follow, tails = {}, "", self.codes, self.may_follow, self.tails
-        states = [""]  # the piece that ends the encoding of the first i characters
+        found, last = {}, ""
+        states = [self.states[""]]  # the piece that ends the encoding of the first i characters
         for word in words:
             shared = 0
             for a, b in zip(last, word):
@@ -85,34 +101,34 @@ class Pieces:
             del states[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(end - 1, -1, -1):
-                    piece = word[start:end]
-                    if piece not in known:
-                        if start == end - 1:
-                            known[piece] = self._code(piece)
-                        elif piece in tails:
-                            continue
-                        else:
-                            raise ValueError(f"no encoding for {word!r}")
-                    pair = (states[start], piece)
-                    ok = may_follow.get(pair)
-                    if ok or ok is None and self._follows(pair):
-                        states.append(piece)
+                    before, piece = states[start], word[start:end]
+                    try:
+                        state = before[3][piece]
+                    except KeyError:
+                        state = self._follow(before, piece)
+                    if state:
+                        states.append(state)
                         break
+                else:
+                    raise ValueError(f"no encoding for {word!r}")
             path, end = [], len(word)
             while end:
-                path.append(known[states[end]])
-                end -= len(states[end])
-            found[word] = b"".join(reversed(path))
+                size, code, _, _ = states[end]
+                path.append(code)
+                end -= size
+            path.reverse()
+            found[word] = b"".join(path)
             last = word
         return found
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [_WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        new = set().union(*split) - self.words.keys()
+        used = set().union(*split)
+        new = [word for word in used if word not in self.words]
         if len(self.words) + len(new) > REMEMBERED:
-            self.words, new = {}, set().union(*split)
-        if len(self.may_follow) > REMEMBERED:
-            self.may_follow = {}
+            self.words, new = {}, used
+        if self.n_pairs > REMEMBERED:
+            self._forget_pairs()
         self.words |= self.encode_words(sorted(new))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
 
@@ -120,24 +136,29 @@ class Pieces:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace")[1:]
 
 
+def hash_of(text: Column) -> Column:
+    """A hash of the text; null counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
-    """(doc_id, pieces) of every row."""
+    """(doc_id, text_hash, pieces) of every row. Decoding gave the same text back if ``hash_of`` it is ``text_hash``."""
     shared = documents.sparkSession.sparkContext.broadcast(Pieces(model_file))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in chunks(batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "pieces": shared.value.encode(batch["text"].tolist())})
+        for batch in chunks(batches, chars=ENCODED_CHARS):
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "pieces": shared.value.encode(batch["text"].tolist())})
 
-    return documents.select(solid_id(), "text").mapInPandas(
-        encode, "doc_id long, pieces array<int>").withColumn("doc_id", true_id())
+    return documents.select(solid_id(), hash_of(F.col("text")).alias("text_hash"), "text").mapInPandas(
+        encode, "doc_id long, text_hash long, pieces array<int>").withColumn("doc_id", true_id())
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
-    """(doc_id, text) of every row of ``encode_documents``."""
+    """``encoded``, rows with ``pieces``, with the ``text`` that the pieces stand for."""
     shared = encoded.sparkSession.sparkContext.broadcast(Pieces(model_file))
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": [shared.value.decode(p) for p in batch["pieces"]]})
+    @F.pandas_udf("string")
+    def decode(pieces: pd.Series) -> pd.Series:
+        return pieces.map(shared.value.decode)
 
-    return encoded.select(solid_id(), "pieces").mapInPandas(decode, "doc_id long, text string").withColumn("doc_id", true_id())
+    return encoded.withColumn("text", decode("pieces"))
