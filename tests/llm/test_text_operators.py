@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from vinrecon.llm.chat import format_conversations, read_back
 from vinrecon.llm.documents import take_rows
-from vinrecon.llm.exact_copies import PerfectHash, find_copies
+from vinrecon.llm.exact_copies import PerfectHash, add_to_history, find_copies
 from vinrecon.llm.jobs import piece_model
 from vinrecon.llm.language import identify_languages, train_languages
 from vinrecon.llm.licences import NOTICES, find_licences, train_licences
@@ -75,6 +75,31 @@ def test_exact_copies(documents, rows, nothing):
     assert find_copies(nothing).count() == 0
 
 
+def test_later_tables_are_looked_up_in_the_history(spark, documents, rows, nothing):
+    norm = lambda t: re.sub(r"[\x20\x09-\x0D]+", " ", t or "")
+    # made up: texts of the first table, with smaller ids too, and new ones, some of them repeated
+    tables = [[(r[0], r[1]) for r in rows],
+              [(-5, "one\ttwo"), (70, None), (71, "new"), (70, "new"), (None, "new"), (72, "only once"), *[(i, "no id") for i in range(80, 120)]],
+              [(200, "only once"), (201, "new "), (202, "new"), (203, "one two")]]
+    history, seen = None, {}
+    for table in tables:
+        batch = {}
+        for i, t in table:
+            batch.setdefault(norm(t), []).append(i)
+        for t, ids in batch.items():
+            keep, n = seen.get(t, (min(ids, key=_order), 0))
+            seen[t] = keep, n + len(ids)
+        new = {t for t in batch if seen[t][1] == len(batch[t])}
+        found = find_copies(spark.createDataFrame(table, "doc_id long, text string"), history)
+        got = found.collect()
+        digest = lambda t: hashlib.sha256(norm(t).encode()).digest()
+        assert Counter((r.doc_id, r.keep_id, r.group_size, bytes(r.digest)) for r in got) == Counter((i, *seen[norm(t)], digest(t)) for i, t in table)
+        assert sorted(bytes(r.digest) for r in got if r.kept) == sorted(map(digest, new))
+        history = add_to_history(found, history)
+    assert {bytes(r.digest): (r.keep_id, r.group_size) for r in history.collect()} == {digest(t): k for t, k in seen.items()}
+    assert find_copies(nothing, history).count() == 0
+
+
 def test_perfect_hash_has_a_slot_for_each_key():
     keys = np.random.default_rng(1).integers(0, 2**63, (5_000, 4), dtype=np.uint64)
     assert sorted(PerfectHash.build(keys).slots(keys)) == list(range(5_000))
