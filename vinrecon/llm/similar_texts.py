@@ -200,12 +200,12 @@ def find_similar(documents: DataFrame) -> DataFrame:
     ``group_id`` is the smallest ``doc_id`` among the documents connected by links, ``links`` the
     number of other documents that are similar, equal ones included. One row of each group is kept.
     """
-    texts = documents.select(solid_id(), "text")
-    sketched = staged(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_key(F.col("text")).alias("text_key"), "text").mapInPandas(
+    texts = documents.select(solid_id(), text_key(F.col("text")).alias("text_key"), "text")
+    sketched = staged(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_key", "text").mapInPandas(
         _sketch, "row long, doc_id long, text_key long, shingles binary, bands array<long>, sketch binary"), "sketches")
-    first = F.min(F.struct((F.col("doc_id") == NO_ID).alias("unnamed"), "doc_id", "row"))
+    first = F.min(F.struct((F.col("doc_id") == NO_ID).alias("unnamed"), "doc_id", "row", "text_key"))
     classes = staged(sketched.where("shingles is not null").groupBy("shingles").agg(
-        F.count("*").alias("copies"), first.alias("first")).select("shingles", "copies", "first.doc_id", "first.row"), "classes")
+        F.count("*").alias("copies"), first.alias("first")).select("shingles", "copies", "first.doc_id", "first.row", "first.text_key"), "classes")
 
     # Bands with the same members would bring the same pairs together, so one of them is enough.
     banded = sketched.join(classes.select("row"), "row", "left_semi").select("row", F.explode("bands").alias("band"))
@@ -218,7 +218,8 @@ def find_similar(documents: DataFrame) -> DataFrame:
         F.col("node").alias("row"), F.col("component").alias("family")), "families")
     large = families.groupBy("family").agg(F.count("*").alias("members")).where("members > 1")
     compared = families.join(large, "family").join(classes, "row")
-    sets = texts.join(compared, "doc_id").select(
+    # The text's key keeps rows without an id from all meeting each other.
+    sets = texts.join(compared, ["doc_id", "text_key"]).select(
         "row", "family", "members", "copies", "shingles", "text").mapInPandas(
         _attach_sets, "row long, family long, members long, copies long, set binary").dropDuplicates(["row"])
     verified = staged(in_blocks(sets, "family", "members").mapInPandas(_verified, "row long, links long, root long"), "links")
