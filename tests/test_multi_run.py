@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root, rows_of
 from tests.sequential_runs import all_runs
 from vinrecon.jobs import reconcile as jr
-from vinrecon.plans.reconcile import reconcile_files, reconcile_run
+from vinrecon.plans.reconcile import once_per_run, reconcile_files, reconcile_run
 from vinrecon.plans.rerun import RunArchive
 from vinrecon.schemas import BACKLOG_SCHEMA, FEED_COLUMNS
 from vinrecon.session import new_work_dir
@@ -76,6 +76,15 @@ def test_runs_see_the_register_of_their_day(spark):
             assert (row["first_sent"], row["last_sent"]) == (sent["min"][vin], sent["max"][vin])
 
 
+def test_a_row_goes_out_once_per_run(spark):
+    # made-up sendings: A on single runs and on two spans that overlap, B on a span only, C on single runs only
+    rows = [("A", 2, None, None), ("A", 9, None, None), ("A", 9, None, None), ("A", None, 1, 4), ("A", None, 3, 4),
+            ("B", None, 5, 6), ("C", 0, None, None)]
+    sendings = spark.createDataFrame(rows, "vin string, run_idx int, first_idx int, last_idx int")
+    got = sorted((r.vin, r.run_idx) for r in once_per_run(sendings, ["vin"]).collect())
+    assert got == [("A", 1), ("A", 2), ("A", 3), ("A", 4), ("A", 9), ("B", 5), ("B", 6), ("C", 0)]
+
+
 def _scenario(spark):
     """Seven vins over three runs; register rows and requests as they stand after the first run."""
     base = {c: "Y" for c in FEED_COLUMNS}

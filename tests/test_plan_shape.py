@@ -12,7 +12,7 @@ from vinrecon.jobs import masters as jm
 from vinrecon.jobs import quality as jq
 from vinrecon.jobs import reconcile as jr
 from vinrecon.operators.feed import drop_public
-from vinrecon.plans.reconcile import reconcile_files
+from vinrecon.plans.reconcile import once_per_run, reconcile_files
 from vinrecon.schemas import FEED_COLUMNS
 from vinrecon.sources.tables import load_reconcile_inputs, read_table
 
@@ -53,6 +53,14 @@ def test_multi_run_plan_has_no_forbidden_operators(spark):
         assert not any(op in plan for op in FORBIDDEN)
 
 
+def test_rows_are_spread_over_runs_after_the_last_shuffle(spark):
+    inputs = load_reconcile_inputs(spark, str(data_root() / "sf0.001"))
+    result = reconcile_files(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, 90)
+    for frame in (result.output, once_per_run(result.sendings, ["vin"])):
+        plan = _plan(frame)
+        assert plan.index("Generate explode") < plan.index("Exchange")
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     feed = read_table(spark, str(data_root() / "sf0.001"), "survey_feed")
     plan = _plan(drop_public(feed.select("vin", "vehicle_type")))

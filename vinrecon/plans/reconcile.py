@@ -63,7 +63,8 @@ class ReconcileResult:
     """Every result of a reconciliation, each defined over the same stored rows and computed when used.
 
     Frames that carry ``run_idx`` hold rows of every run; ``runs`` maps ``run_idx`` to ``run_date``.
-    ``confirmed`` has the delivered and the released rows with their own dates.
+    ``confirmed`` has the delivered and the released rows with their own dates. ``sendings`` has the rows of
+    ``output`` before repeats collapse and resent rows are spread over their runs (see :func:`once_per_run`).
     """
 
     columns: tuple[str, ...]
@@ -75,6 +76,7 @@ class ReconcileResult:
     confirmed: DataFrame
     resent: DataFrame
     merged: DataFrame
+    sendings: DataFrame
     output: DataFrame
     backlog_history: DataFrame
     deliveries: DataFrame
@@ -288,8 +290,6 @@ def reconcile_runs(
         .select(*columns, first_idx.alias("first_idx"), (first_idx if close_served else last_idx).alias("last_idx"))
     )
     resent = _each_run(spans, columns)
-    # Repeated rows collapse before they are spread over the runs.
-    resent_once = _each_run(spans.groupBy(*columns, "last_idx").agg(F.min("first_idx").alias("first_idx")), columns)
 
     known = F.col("known_idx") <= F.col("run_idx") if arriving else None
     # One pass over the stored rows; uniting ``delivered`` and ``released`` here, two views of one
@@ -297,7 +297,12 @@ def reconcile_runs(
     confirmed = rows.where(is_delivered | (pending(private=True) & F.col("release_idx").isNotNull())).select(
         F.when(is_delivered, F.col("run_idx")).otherwise(F.col("release_idx")).alias("run_idx"), *columns)
     dated = overwrite_dates(confirmed, deliveries, known=known)
-    output = drop_public(override_consent(append(dated, resent_once))).dropDuplicates(["run_idx", *columns])
+    if close_served or n_runs == 1:  # each resent row goes out on one run
+        sendings = drop_public(override_consent(append(dated, spans.select(F.col("first_idx").alias("run_idx"), *columns))))
+        output = sendings.dropDuplicates(["run_idx", *columns])
+    else:
+        sendings = drop_public(override_consent(append(dated, spans)))
+        output = once_per_run(sendings, columns)
 
     # When each row would be served, were it not released by then: resent, or reported as delivered.
     # A row is parked before its vin is known, so known_idx is the first run that can report it.
@@ -328,6 +333,7 @@ def reconcile_runs(
         confirmed=confirmed,
         resent=resent,
         merged=append(dated, resent),
+        sendings=sendings,
         output=output,
         backlog_history=history,
         deliveries=deliveries,
@@ -344,6 +350,23 @@ def _each_run(spans: DataFrame, columns) -> DataFrame:
     return spans.select(F.explode(F.sequence("first_idx", "last_idx")).alias("run_idx"), *columns)
 
 
+def once_per_run(sendings: DataFrame, keys) -> DataFrame:
+    """Distinct (run_idx, keys) of rows that go out on ``run_idx`` or on every run from ``first_idx`` to ``last_idx``.
+
+    A resent row can go out on hundreds of runs, so equal rows are brought together before they are spread:
+    no shuffle or hash table holds a row once per run. Equal keys have to share their ``last_idx``, as all
+    resent rows of a vin do.
+    """
+    runs = [F.collect_set("run_idx").alias("_runs")]
+    if "first_idx" in sendings.columns:
+        runs += [F.min("first_idx").alias("_first"), F.max("last_idx").alias("_last")]
+    grouped = sendings.groupBy(*keys).agg(*runs)
+    every = F.col("_runs")
+    if "first_idx" in sendings.columns:
+        every = F.when(F.col("_first").isNull(), every).otherwise(F.array_union(every, F.sequence("_first", "_last")))
+    return grouped.select(F.explode(every).alias("run_idx"), *keys)
+
+
 def known_from(rows: DataFrame, day: str, runs: DataFrame) -> DataFrame:
     """``rows`` with ``known_idx``, the first run dated on ``day`` or later; rows after all runs drop out.
 
