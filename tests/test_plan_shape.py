@@ -3,6 +3,8 @@ and results do not depend on the number of shuffle partitions."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.conftest import data_root, rows_of
@@ -12,7 +14,7 @@ from vinrecon.jobs import masters as jm
 from vinrecon.jobs import quality as jq
 from vinrecon.jobs import reconcile as jr
 from vinrecon.operators.feed import drop_public
-from vinrecon.plans.reconcile import once_per_run, reconcile_files
+from vinrecon.plans.reconcile import once_per_run, reconcile_files, survey_send_history
 from vinrecon.schemas import FEED_COLUMNS
 from vinrecon.sources.tables import load_reconcile_inputs, read_table
 
@@ -61,6 +63,13 @@ def test_rows_are_spread_over_runs_after_the_last_shuffle(spark):
         assert plan.index("Generate explode") < plan.index("Exchange")
 
 
+def test_send_history_keeps_one_row_per_vin(spark):
+    inputs = load_reconcile_inputs(spark, str(data_root() / "sf0.001"))
+    result = reconcile_files(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, 90)
+    keys = re.findall(r"Aggregate\(keys=\[(.*?)\]", _plan(survey_send_history(inputs.feed, result)))
+    assert keys and all(re.fullmatch(r"vin#\d+", key) for key in keys)
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     feed = read_table(spark, str(data_root() / "sf0.001"), "survey_feed")
     plan = _plan(drop_public(feed.select("vin", "vehicle_type")))

@@ -257,18 +257,20 @@ def reconcile_runs(
         .join(_small(runs, n_runs), "run_date").where(F.col("run_idx") >= F.col("known_idx"))
         .groupBy("delivered_on", "known_idx").agg(F.min("run_idx").alias("release_idx"))
     )
-    registered = (register.join(first_run, ["delivered_on", "known_idx"], "left")
-                  .groupBy("vin").agg(F.min("known_idx").alias("known_idx"), F.min("release_idx").alias("release_idx")))
+    registered = register.join(first_run, ["delivered_on", "known_idx"], "left").select("vin", "known_idx", "release_idx")
 
     # A vin is released only if private rows of it wait. Feed rows wait only if their vin gets
     # registered after their run, so with a register known from the start the old backlog decides.
-    waiting = (append(state, arrived) if arriving else state).where(pending(private=True)).groupBy("vin").agg(
-        F.min(F.coalesce("run_idx", F.lit(-1))).alias("waits_from"))
-    asked = requests.groupBy("vin").agg(F.min("known_idx").alias("resend_idx"))
+    waiting = (append(state, arrived) if arriving else state).where(pending(private=True)).select(
+        "vin", F.coalesce("run_idx", F.lit(-1)).alias("waits_from"))
+    asked = requests.select("vin", F.col("known_idx").alias("resend_idx"))
     released = F.col("waits_from") < F.col("known_idx")
     if close_served:  # rows resent before the release are closed by then, and with them every private row
         released = released & F.coalesce(F.col("resend_idx") >= F.col("release_idx"), F.lit(True))
-    vins = (registered.join(waiting, "vin", "left").join(asked, "vin", "full")
+    # All facts of a vin meet in one aggregate, so a task holds each of its vins once.
+    facts = ("known_idx", "release_idx", "waits_from", "resend_idx")
+    vins = (append(registered, waiting, asked).groupBy("vin").agg(*[F.min(c).alias(c) for c in facts])
+            .where(F.col("known_idx").isNotNull() | F.col("resend_idx").isNotNull())
             .select("vin", "known_idx", "resend_idx", F.when(released, F.col("release_idx")).alias("release_idx")))
 
     rows = staged(append(join_hot_values(state, vins, "vin", "left", hot_vins),
@@ -451,15 +453,16 @@ def reconcile_files(
 def survey_send_history(feed: DataFrame, result: ReconcileResult) -> DataFrame:
     """First arrival, first and last sending, number of sending runs and days waited, per vin.
 
-    Arrivals and sendings are reduced to (vin, date) and (vin, run) before they meet.
+    Arrivals and sendings are reduced to one row per vin before they meet.
     """
-    received = feed.select(blank_null("vin").alias("vin"), file_date(F.col("source_file")).alias("received_on"))
-    sent = result.output.select("vin", "run_idx").distinct().join(_small(result.runs, result.n_runs), "run_idx")
-    events = received.distinct().unionByName(sent.select("vin", F.col("run_date").alias("sent_on")), allowMissingColumns=True)
+    received = feed.select(blank_null("vin").alias("vin"), file_date(F.col("source_file")).alias("received_on")).groupBy(
+        "vin").agg(F.min("received_on").alias("first_received"))
+    sent = once_per_run(result.sendings, ["vin"]).join(_small(result.runs, result.n_runs), "run_idx").groupBy("vin").agg(
+        F.min("run_date").alias("first_sent"), F.max("run_date").alias("last_sent"), F.count("run_date").alias("runs_sent"))
     return (
-        events.groupBy("vin").agg(
-            F.min("received_on").alias("first_received"), F.min("sent_on").alias("first_sent"),
-            F.max("sent_on").alias("last_sent"), F.count("sent_on").alias("runs_sent"))
+        append(received, sent).groupBy("vin").agg(
+            F.min("first_received").alias("first_received"), F.min("first_sent").alias("first_sent"),
+            F.max("last_sent").alias("last_sent"), F.coalesce(F.sum("runs_sent"), F.lit(0)).alias("runs_sent"))
         .withColumn("days_waited", F.date_diff("first_sent", "first_received"))
     )
 
