@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pandas as pd
@@ -14,9 +15,9 @@ from vinrecon.operators.components import connected_components
 from vinrecon.operators.identity import identity_clusters
 from vinrecon.plans.daily import run_daily
 from vinrecon.plans.reconcile import reconcile_run
-from vinrecon.schemas import FEED_COLUMNS
+from vinrecon.schemas import BACKLOG_SCHEMA, FEED_COLUMNS
 from vinrecon.session import new_work_dir
-from vinrecon.sources.tables import load_reconcile_inputs
+from vinrecon.sources.tables import ReconcileInputs, load_reconcile_inputs
 
 
 def _union_find_clusters(customers: pd.DataFrame) -> dict:
@@ -120,3 +121,21 @@ def test_daily_run_restarts_and_replays(spark):
     again = run_daily(spark, inputs, state, "r1", as_of)
     assert again.replayed and again.entry["backlog"] == done.entry["backlog"]
     assert rows_of(again.output().toPandas(), FEED_COLUMNS) == want_out
+
+
+def test_a_stopped_run_goes_on_after_its_outputs(spark):
+    # made-up rows: A is delivered, B waits
+    feed = spark.createDataFrame([{c: "x" for c in FEED_COLUMNS} | {"vin": vin, "vehicle_type": "VP"} for vin in "AB"])
+    inputs = ReconcileInputs(feed.select(*FEED_COLUMNS), spark.createDataFrame([], BACKLOG_SCHEMA),
+                             spark.createDataFrame([("A", date(2025, 12, 1))], "vin string, delivered_on date"),
+                             spark.createDataFrame([], "vin string"))
+    state, as_of = new_work_dir(spark, "test-goes-on"), date(2026, 1, 1)
+    run = lambda given, **more: run_daily(spark, given, state, "r1", as_of, **more)
+    first = run(inputs, stop_after="outputs").output()
+    written = set(first.inputFiles())
+    assert set(run(inputs, stop_after="backlog").output().inputFiles()) == written
+
+    corrected = replace(inputs, feed=inputs.feed.withColumn("remarks", F.lit("corrected")))
+    done = run(corrected)  # other rows came in before the run was committed
+    assert [(r.vin, r.remarks) for r in done.output().collect()] == [("A", "corrected")]
+    assert [(r.vin, r.remarks) for r in done.next_backlog().collect()] == [("B", "corrected")]

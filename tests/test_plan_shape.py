@@ -63,6 +63,13 @@ def test_rows_are_spread_over_runs_after_the_last_shuffle(spark):
         assert plan.index("Generate explode") < plan.index("Exchange")
 
 
+def test_sent_rows_take_their_dates_without_another_join(spark):
+    inputs = load_reconcile_inputs(spark, str(data_root() / "sf0.001"))
+    result = reconcile_files(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, 90)
+    assert "Join" not in _plan(result.output)
+    assert "Join" not in _plan(result.changed_vins())
+
+
 def test_send_history_keeps_one_row_per_vin(spark):
     inputs = load_reconcile_inputs(spark, str(data_root() / "sf0.001"))
     result = reconcile_files(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, 90)

@@ -4,33 +4,38 @@ Layout under a state folder on shared storage::
 
     runs/<run_id>/output        corrected feed rows (Parquet, the committed copy)
     runs/<run_id>/feed          the same rows as a ';' CSV folder, its header in the delivered names
-    runs/<run_id>/backup_<ddMMyyyy.HHmmss>   normalised input feed, repeats kept (none when empty)
+    runs/<run_id>/backup_<ddMMyyyy.HHmmss>   normalised input feed, gzipped, repeats kept (none when empty)
     runs/<run_id>/statuses      (vin, status) for the audit report
     runs/<run_id>/changed_vins  vins whose survey consent the run changed
     runs/<run_id>/report        audit report, when master tables are given
+    runs/<run_id>/rows-<key>    the reconciled rows behind these, until the run is committed
+    runs/<run_id>/progress.json the key of the run's inputs, and its outputs once all are written
     backlog/                    the backlog as a base and the rows that each run parked or closed
     commits/<seq>.<run_id>.json commit marker, written last (the sequence number orders commits)
 
 A run id that has a commit marker is never applied again: a rerun returns the committed outputs.
-A run stopped at any point before its marker is simply run again from the last committed backlog:
-its partial outputs are overwritten and no feed row is parked twice, because the backlog it starts
-from only changes when a marker is written.
+A run stopped at any point before its marker is started again from the last committed backlog and goes on
+after its last finished step: reconciled rows and outputs that are complete stay, partial ones are
+overwritten. That holds only for the same inputs, which are compared by their content; with others the run
+begins anew. No feed row is parked twice, because the backlog it starts from only changes when a marker is
+written.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.feed import normalize_feed
+from ..operators.sets import append
 from ..schemas import STATE_COLUMN, feed_columns_of
 from ..sources import fs
 from ..sources.feed_csv import to_external_names, write_backup, write_feed, write_report
-from ..sources.staging import working_data
 from ..sources.tables import MasterTables, ReconcileInputs
 from .backlog_log import BacklogLog
 from .reconcile import DEFAULT_LOOKBACK_DAYS, reconcile_run
@@ -133,23 +138,75 @@ def run_daily(
     """Reconcile the day's feed, write every output, then the backlog, then the commit marker.
 
     The run starts from the pending rows of the latest committed backlog; ``inputs.backlog`` begins it
-    before the first commit. Working data is deleted at the end. ``stop_after`` names a step after which to stop without committing ("outputs" or
-    "backlog"); it exists to exercise restarts.
+    before the first commit. The reconciled rows are deleted at the end by the call that wrote them.
+    ``stop_after`` names a step after which to stop without committing ("outputs" or "backlog"); it exists to
+    exercise restarts.
     """
     store = StateStore(spark, state_root)
     done = store.committed(run_id)
     if done is not None:
         return DailyRun(spark, done, store, replayed=True)
 
-    with working_data(spark):
-        state = store.latest_backlog() or store.backlog.begin(inputs.backlog)
-        waiting = store.backlog.rows(state).where(~F.col(STATE_COLUMN))
-        result = reconcile_run(inputs.feed, waiting, inputs.deliveries, inputs.resend_requests, as_of, days)
-        return _write_run(spark, store, inputs, result, state, run_id, as_of, masters, run_ts, stop_after)
-
+    tables = [inputs.feed, inputs.deliveries, inputs.resend_requests]
+    state = store.latest_backlog()  # what it names never changes
+    if state is None:
+        state = store.backlog.begin(inputs.backlog)
+        tables.append(inputs.backlog)
+    waiting = store.backlog.rows(state).where(~F.col(STATE_COLUMN))
+    stamp = run_ts or datetime.combine(as_of, time())
+    if masters is not None:
+        tables += [table for f in fields(masters) if (table := getattr(masters, f.name)) is not None]
+    key = _content_key(tables, state, as_of, days, stamp, masters is not None)
 
-def _write_run(spark, store, inputs, result, state, run_id, as_of, masters, run_ts, stop_after) -> DailyRun:
     run_dir = store.run_dir(run_id)
+    rows_path = f"{run_dir}/rows-{key}"
+    kept = fs.exists(spark, rows_path)
+    result = reconcile_run(inputs.feed, waiting, inputs.deliveries, inputs.resend_requests, as_of, days, rows_path)
+    paths = _finished_outputs(spark, run_dir, key)
+    if paths is None:
+        _note_progress(spark, run_dir, key, None)  # from here on, earlier outputs are no longer whole
+        paths = _write_outputs(spark, run_dir, inputs, result, masters, stamp)
+        _note_progress(spark, run_dir, key, paths)
+    if stop_after == "outputs":
+        return DailyRun(spark, {"run_id": run_id, "seq": None, "backlog": None, "paths": paths}, store)
+
+    state = store.backlog.add(state, result.closed_keys(), result.parked_rows())
+    if stop_after == "backlog":
+        return DailyRun(spark, {"run_id": run_id, "seq": None, "backlog": state, "paths": paths}, store)
+
+    entry = store.commit(run_id, {"backlog": state, "paths": paths, "as_of": as_of.isoformat()})
+    if not kept:
+        fs.delete(spark, rows_path)
+    return DailyRun(spark, entry, store)
+
+
+def _content_key(tables: list[DataFrame], *settings) -> str:
+    """A short key that changes with any row or column of ``tables`` and with the settings, but not with the order
+    of rows."""
+    contents = [table.agg(F.lit(number).alias("table"), F.count("*").alias("rows"),
+                          F.sum(F.xxhash64(*table.columns).cast("decimal(20,0)")).alias("hashes"))
+                for number, table in enumerate(tables)]
+    parts = [repr(settings), *(table.schema.json() for table in tables), *sorted(map(str, append(*contents).collect()))]
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def _note_progress(spark: SparkSession, run_dir: str, key: str, paths: dict | None) -> None:
+    fs.write_text(spark, f"{run_dir}/progress.json", json.dumps({"key": key, "paths": paths}, sort_keys=True))
+
+
+def _finished_outputs(spark: SparkSession, run_dir: str, key: str) -> dict | None:
+    """The paths of the run's outputs if a stopped run has written all of them from the same inputs."""
+    if not fs.exists(spark, f"{run_dir}/progress.json"):
+        return None
+    try:
+        progress = json.loads(fs.read_text(spark, f"{run_dir}/progress.json"))
+    except json.JSONDecodeError:  # stopped while noting it
+        return None
+    return progress["paths"] if progress["key"] == key else None
+
+
+def _write_outputs(spark, run_dir, inputs, result, masters, stamp) -> dict[str, str]:
+    """Write everything a run delivers; returns the path of each."""
     paths = {
         "output": f"{run_dir}/output",
         "feed": f"{run_dir}/feed",
@@ -157,7 +214,6 @@ def _write_run(spark, store, inputs, result, state, run_id, as_of, masters, run_
         "changed_vins": f"{run_dir}/changed_vins",
     }
 
-    stamp = run_ts or datetime.combine(as_of, time())
     normalised = normalize_feed(inputs.feed).select(*feed_columns_of(inputs.feed.columns))
     backup = write_backup(normalised, f"{run_dir}/backup_", stamp)
     if backup:
@@ -177,11 +233,4 @@ def _write_run(spark, store, inputs, result, state, run_id, as_of, masters, run_
                               spark.read.parquet(paths["changed_vins"]))
         paths["report"] = f"{run_dir}/report"
         write_report(report, paths["report"], fmt="parquet", key="Vin", key_name="Vin")
-    if stop_after == "outputs":
-        return DailyRun(spark, {"run_id": run_id, "seq": None, "backlog": None, "paths": paths}, store)
-
-    state = store.backlog.add(state, result.closed_keys(), result.parked_rows())
-    if stop_after == "backlog":
-        return DailyRun(spark, {"run_id": run_id, "seq": None, "backlog": state, "paths": paths}, store)
-
-    return DailyRun(spark, store.commit(run_id, {"backlog": state, "paths": paths, "as_of": as_of.isoformat()}), store)
+    return paths

@@ -31,10 +31,18 @@ from pyspark.sql import functions as F
 
 from ..functions import blank_null, override_condition
 from ..operators.backlog import first_rows, non_private_delivered, pending
-from ..operators.feed import date_changes, drop_public, normalize_feed, override_consent, overwrite_dates
+from ..operators.feed import (
+    date_changes,
+    drop_public,
+    normalize_feed,
+    override_consent,
+    overwrite_dates,
+    spread_dates,
+)
 from ..operators.sets import append, tagged_union
 from ..operators.skew import DEFAULT_HOT_VINS, join_hot_values
 from ..schemas import (
+    ENTRIES_COLUMN,
     STATE_COLUMN,
     STATUS_DELIVERED,
     STATUS_RELEASED,
@@ -120,11 +128,15 @@ class ReconcileResult:
 
     def changed_vins(self, run_idx: int | None = None) -> DataFrame:
         """Distinct vins whose survey consent the override changed (of one run, or of all runs)."""
-        rows = self.merged.where(override_condition())
+        rows = self._changed()
         if run_idx is not None:
             rows = rows.where(F.col("run_idx") == run_idx)
         return rows.select("vin").distinct()
 
+    def _changed(self) -> DataFrame:
+        """Sent rows whose survey consent the override changed. Register dates play no part in it."""
+        return append(self.confirmed, self.resent).where(override_condition())
+
     def run_statuses(self) -> DataFrame:
         """Distinct (run_idx, vin, status) of every run, for runs that close what they report.
 
@@ -138,7 +150,7 @@ class ReconcileResult:
 
     def run_changes(self) -> DataFrame:
         """Distinct (run_idx, vin) whose survey consent a run changed."""
-        return self.merged.where(override_condition()).select("run_idx", "vin").distinct()
+        return self._changed().select("run_idx", "vin").distinct()
 
     def value_changes(self) -> DataFrame:
         """Distinct (vin, column_name, old_value, new_value) of every value a run changed in the rows it
@@ -219,6 +231,7 @@ def reconcile_runs(
     n_runs: int | None = None,
     hot_vins=DEFAULT_HOT_VINS,
     close_served: bool = False,
+    rows_path: str | None = None,
 ) -> ReconcileResult:
     """Reconcile feed rows tagged with ``run_idx`` against runs ``(run_idx, run_date)``.
 
@@ -228,7 +241,9 @@ def reconcile_runs(
     Register and requests hold for every run, unless they carry ``known_idx``, the first run that
     knows each of their rows (see :func:`known_from`). Feed and backlog rows meet the facts of
     their vin in one join; rows with a ``hot_vins`` value (the blank vin by default) are salted
-    there. The joined rows are written to the shared folder once, and every result derives from them.
+    there, and each takes its vin's register dates along. The joined rows are written to the shared folder
+    once, and every result derives from them. With ``rows_path`` they are kept there, and read if a call with
+    the same inputs has finished writing them.
 
     With ``close_served`` a run also closes each row it resends and each pending non-private row
     whose vin is registered, so neither recurs on later runs. Only the row itself is closed.
@@ -257,7 +272,8 @@ def reconcile_runs(
         .join(_small(runs, n_runs), "run_date").where(F.col("run_idx") >= F.col("known_idx"))
         .groupBy("delivered_on", "known_idx").agg(F.min("run_idx").alias("release_idx"))
     )
-    registered = register.join(first_run, ["delivered_on", "known_idx"], "left").select("vin", "known_idx", "release_idx")
+    registered = register.join(first_run, ["delivered_on", "known_idx"], "left").select(
+        "vin", "known_idx", "release_idx", F.struct("delivered_on", "known_idx").alias("entry"))
 
     # A vin is released only if private rows of it wait. Feed rows wait only if their vin gets
     # registered after their run, so with a register known from the start the old backlog decides.
@@ -269,12 +285,13 @@ def reconcile_runs(
         released = released & F.coalesce(F.col("resend_idx") >= F.col("release_idx"), F.lit(True))
     # All facts of a vin meet in one aggregate, so a task holds each of its vins once.
     facts = ("known_idx", "release_idx", "waits_from", "resend_idx")
-    vins = (append(registered, waiting, asked).groupBy("vin").agg(*[F.min(c).alias(c) for c in facts])
+    vins = (append(registered, waiting, asked).groupBy("vin")
+            .agg(*[F.min(c).alias(c) for c in facts], F.collect_set("entry").alias(ENTRIES_COLUMN))
             .where(F.col("known_idx").isNotNull() | F.col("resend_idx").isNotNull())
-            .select("vin", "known_idx", "resend_idx", F.when(released, F.col("release_idx")).alias("release_idx")))
+            .select("vin", "known_idx", "resend_idx", F.when(released, F.col("release_idx")).alias("release_idx"), ENTRIES_COLUMN))
 
     rows = staged(append(join_hot_values(state, vins, "vin", "left", hot_vins),
-                         normalize_feed(join_hot_values(arrived, vins, "vin", "left", hot_vins))), "reconcile-rows")
+                         normalize_feed(join_hot_values(arrived, vins, "vin", "left", hot_vins))), "reconcile-rows", rows_path)
 
     is_delivered = F.coalesce(F.col("known_idx") <= F.col("run_idx"), F.lit(False))
     delivered = rows.where(is_delivered).select("run_idx", *columns)
@@ -296,9 +313,11 @@ def reconcile_runs(
     known = F.col("known_idx") <= F.col("run_idx") if arriving else None
     # One pass over the stored rows; uniting ``delivered`` and ``released`` here, two views of one
     # source, makes Spark's planning time explode.
-    confirmed = rows.where(is_delivered | (pending(private=True) & F.col("release_idx").isNotNull())).select(
-        F.when(is_delivered, F.col("run_idx")).otherwise(F.col("release_idx")).alias("run_idx"), *columns)
-    dated = overwrite_dates(confirmed, deliveries, known=known)
+    entered = rows.where(is_delivered | (pending(private=True) & F.col("release_idx").isNotNull())).select(
+        F.when(is_delivered, F.col("run_idx")).otherwise(F.col("release_idx")).alias("run_idx"), *columns, ENTRIES_COLUMN)
+    confirmed = entered.drop(ENTRIES_COLUMN)
+    entries = F.filter(ENTRIES_COLUMN, lambda e: e["known_idx"] <= F.col("run_idx")) if arriving else F.col(ENTRIES_COLUMN)
+    dated = spread_dates(entered.withColumn(ENTRIES_COLUMN, entries["delivered_on"]), ENTRIES_COLUMN)
     if close_served or n_runs == 1:  # each resent row goes out on one run
         sendings = drop_public(override_consent(append(dated, spans.select(F.col("first_idx").alias("run_idx"), *columns))))
         output = sendings.dropDuplicates(["run_idx", *columns])
@@ -334,7 +353,7 @@ def reconcile_runs(
         released=released,
         confirmed=confirmed,
         resent=resent,
-        merged=append(dated, resent),
+        merged=append(overwrite_dates(confirmed, deliveries, known=known), resent),
         sendings=sendings,
         output=output,
         backlog_history=history,
@@ -399,6 +418,7 @@ def reconcile_run(
     resend_requests: DataFrame,
     as_of: date,
     days: int = DEFAULT_LOOKBACK_DAYS,
+    rows_path: str | None = None,
 ) -> ReconcileResult:
     """One run over the whole feed with the given ``as_of``. An empty feed gives a backlog-only run."""
     spark = feed.sparkSession
@@ -406,7 +426,7 @@ def reconcile_run(
     # Run 0 is written as hash(vin) * 0, not as a literal: a literal run number is propagated by the
     # optimizer into the salted joins, which Spark 4.1 then fails to plan under some filters.
     tagged = feed.withColumn("run_idx", F.hash(F.col("vin")) * 0)
-    return reconcile_runs(tagged, runs, backlog, deliveries, resend_requests, days, n_runs=1)
+    return reconcile_runs(tagged, runs, backlog, deliveries, resend_requests, days, n_runs=1, rows_path=rows_path)
 
 
 def runs_from_files(feed: DataFrame) -> DataFrame:

@@ -99,17 +99,20 @@ def read_external_feed(spark: SparkSession, path: str, file_columns, multi_line:
     return to_working_names(read_feed(spark, path, file_columns, multi_line))
 
 
-def write_feed(df: DataFrame, path: str, dedupe: bool = True, partition_by: str | None = None) -> None:
+def write_feed(df: DataFrame, path: str, dedupe: bool = True, partition_by: str | None = None,
+               compression: str = "none") -> None:
     """Write the corrected feed as one folder of ';' CSV parts with a header.
 
     The state flag is dropped and, by default, exact repeats are removed. Parts are written in
     parallel; a consumer that needs one file concatenates them. ``partition_by`` names a column that gives
-    each of its values a folder instead of being written.
+    each of its values a folder instead of being written. With ``compression="gzip"`` the parts are packed, as
+    suits an archive; ``read_feed`` reads both.
     """
     out = df.drop(STATE_COLUMN) if STATE_COLUMN in df.columns else df
     if dedupe:
         out = out.dropDuplicates()
-    out.write.mode("overwrite").partitionBy(*filter(None, [partition_by])).options(**_WRITE_OPTIONS).csv(path)
+    out.write.mode("overwrite").partitionBy(*filter(None, [partition_by])).options(
+        **_WRITE_OPTIONS, compression=compression).csv(path)
 
 
 def backup_path(prefix: str, run_ts: datetime) -> str:
@@ -118,7 +121,7 @@ def backup_path(prefix: str, run_ts: datetime) -> str:
 
 
 def write_backup(df: DataFrame, prefix: str, run_ts: datetime) -> str | None:
-    """Archive the normalised input of a run, repeated rows kept and state flag dropped.
+    """Archive the normalised input of a run as gzipped ';' text, repeated rows kept and state flag dropped.
 
     An empty input writes nothing and returns None. The emptiness test reads one row only.
     """
@@ -126,7 +129,7 @@ def write_backup(df: DataFrame, prefix: str, run_ts: datetime) -> str | None:
     if out.isEmpty():
         return None
     path = backup_path(prefix, run_ts)
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    write_feed(out, path, dedupe=False, compression="gzip")
     return path
 
 

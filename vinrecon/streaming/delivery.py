@@ -3,7 +3,7 @@
 The stream carries file names, not rows, so every file is read by its own header. Per micro-batch and
 file it writes, under a state folder on shared storage::
 
-    backup/batch=<id>/source_file=<name>    the normalised input, as ';' text
+    backup/batch=<id>/source_file=<name>    the normalised input, as gzipped ';' text
     output/batch=<id>/run_date=<day>        the corrected rows (the committed copy)
     feed/batch=<id>/run_date=<day>          the same rows as ';' text, its header in the delivered names
     report/batch=<id>/run_date=<day>        the audit report
@@ -63,7 +63,7 @@ def deliver_stream(
         folder = lambda table: f"{state_root}/{table}/batch={batch_id}"
         with working_data(spark):
             feed = staged(read_feed(spark, paths, FEED_COLUMNS, multi_line, file_column="source_file"), "landed-feed")
-            write_feed(normalize_feed(feed), folder("backup"), dedupe=False, partition_by="source_file")
+            write_feed(normalize_feed(feed), folder("backup"), dedupe=False, partition_by="source_file", compression="gzip")
 
             names = spark.createDataFrame([(path.rpartition("/")[2],) for path in paths], "source_file string")
             state = store.latest_backlog() or store.backlog.begin(initial_backlog)
