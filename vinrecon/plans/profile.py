@@ -61,7 +61,13 @@ FUEL_TYPE = "THERM"
 
 def customer_profile(masters: MasterTables, keys: DataFrame | None = None,
                      hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """The 33-column record per eligible, non-excluded sale with a known buyer, city and model.
+    """The distinct records of :func:`profile_rows`."""
+    return profile_rows(masters, keys, hot_key_min_rows).distinct()
+
+
+def profile_rows(masters: MasterTables, keys: DataFrame | None = None,
+                 hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """The 33-column record per eligible, non-excluded sale with a known buyer, city and model; records may repeat.
 
     ``keys`` (a frame with ``vin``) restricts the sales first, so only their rows are joined. A
     buyer with at least ``hot_key_min_rows`` sales is salted. With a showroom table, the dealer code is
@@ -125,4 +131,4 @@ def customer_profile(masters: MasterTables, keys: DataFrame | None = None,
         consent.alias("consent_sms"),
         fleet_flag("policy_text", "name", "surname", "person_type").alias("fleet_flag"),
         F.col("policy_text"),
-    ).distinct()
+    )

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.vehicle import ISO_DAY_FORMAT
-from ..operators.sets import flag_membership
+from ..operators.sets import append
 from ..operators.skew import join_hot_values
 from ..sources.staging import staged
 from ..sources.tables import MasterTables
-from .profile import customer_profile
+from .profile import profile_rows
 from .reconcile import ReconcileResult
 from .records import RECORD_COLUMNS, vehicle_records
 
@@ -51,13 +51,13 @@ def _blank(c: str):
     return F.coalesce(F.col(c), F.lit(""))
 
 
-def report_details(profile: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The 17 detail columns per record, distinct, with the register date of its (gated) vin.
+def report_details(profile: DataFrame) -> DataFrame:
+    """The 16 detail columns of each record.
 
     Missing values become ``''`` except in the customer id, vin and service type; a missing
-    hand-over date shows as 1900-01-01 and a missing register date as ``''``.
+    hand-over date shows as 1900-01-01.
     """
-    details = profile.select(
+    return profile.select(
         "customer_id",
         _blank("given_name").alias("given_name"),
         _blank("family_name").alias("family_name"),
@@ -75,13 +75,6 @@ def report_details(profile: DataFrame, deliveries: DataFrame) -> DataFrame:
         _blank("client_type").alias("client_type"),
         _blank("policy_text").alias("policy_text"),
     )
-    register = deliveries.select("vin", "delivered_on")
-    return (
-        join_hot_values(details, register, "vin", "left", hot_values=(NO_VIN,))
-        .withColumn("register_date", F.coalesce(F.date_format("delivered_on", ISO_DAY_FORMAT), F.lit("")))
-        .drop("delivered_on")
-        .distinct()
-    )
 
 
 def audit_report(masters: MasterTables, deliveries: DataFrame, statuses: DataFrame, changed_vins: DataFrame) -> DataFrame:
@@ -89,11 +82,20 @@ def audit_report(masters: MasterTables, deliveries: DataFrame, statuses: DataFra
 
     Master data is the left side: a vin unknown to the masters, blocked or excluded gets no row,
     and a record of a vehicle not yet handed over has a blank vin and so no status.
+
+    Register dates, statuses and the change mark are brought together per vin first, so the records meet them
+    in one join. A missing register date shows as ``''``.
     """
-    profile = customer_profile(masters, keys=statuses)
-    details = report_details(profile, deliveries)
-    sheet = flag_membership(details.join(statuses.select("vin", "status"), "vin", "left"), changed_vins,
-                            "_changed").distinct()
+    register_date = F.coalesce(F.date_format("delivered_on", ISO_DAY_FORMAT), F.lit(""))
+    known = append(deliveries.select("vin", register_date.alias("register_date")), statuses.select("vin", "status"),
+                   changed_vins.select("vin", F.lit("Si").alias("_changed")))
+    vins = known.groupBy("vin").agg(F.collect_set("register_date").alias("_dates"), F.collect_set("status").alias("_statuses"),
+                                    F.max("_changed").alias("_changed"))
+    details = join_hot_values(report_details(profile_rows(masters, keys=statuses)), vins, "vin", "left", hot_values=(NO_VIN,))
+    dates = F.when(F.size("_dates") > 0, F.col("_dates")).otherwise(F.array(F.lit("")))
+    sheet = (details.withColumn("_changed", F.coalesce("_changed", F.lit("No")))
+             .withColumn("register_date", F.explode(dates)).withColumn("status", F.explode_outer("_statuses"))
+             .drop("_dates", "_statuses").distinct())
     ordered = [
         "customer_id", "given_name", "family_name", "email", "vin", "service_type", "dealer_code", "showroom_name",
         "handover_date", "order_reason", "consent_email", "consent_post", "consent_phone", "consent_sms",
