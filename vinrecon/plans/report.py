@@ -108,18 +108,24 @@ def run_reports(masters: MasterTables, result: ReconcileResult) -> DataFrame:
     """The audit report of every run of ``result``, whose runs close what they report.
 
     Each run covers the vehicle records of the vins it gave a status. Register dates (those the run knew),
-    statuses and the change mark are looked up by the vin that the record shows.
+    statuses and the change mark are looked up by the vin that the record shows, in one join.
     """
     statuses = staged(result.run_statuses(), "statuses")
     records = vehicle_records(masters, statuses)
     covered = statuses.select("run_idx", F.col("vin").alias("sale_vin")).distinct().join(records, "sale_vin")
     entries = result.deliveries if "known_idx" in result.deliveries.columns else result.deliveries.withColumn("known_idx", F.lit(0))
-    register = entries.groupBy("vin").agg(F.collect_set(F.struct("delivered_on", "known_idx")).alias("_entries"))
-    rows = join_hot_values(covered.drop("sale_vin").distinct(), register, "vin", "left", hot_values=(NO_VIN,))
+    facts = append(
+        entries.select("vin", F.struct("delivered_on", "known_idx").alias("entry")),
+        statuses.select("vin", F.struct("run_idx", "status").alias("state")),
+        result.run_changes().select("vin", F.col("run_idx").alias("changed_idx")),
+    ).groupBy("vin").agg(F.collect_set("entry").alias("_entries"), F.collect_set("state").alias("_states"),
+                         F.collect_set("changed_idx").alias("_changes"))
+    rows = join_hot_values(covered.drop("sale_vin"), facts, "vin", "left", hot_values=(NO_VIN,))
     known = F.filter("_entries", lambda e: e["known_idx"] <= F.col("run_idx"))
     dates = F.transform(known, lambda e: F.coalesce(F.date_format(e["delivered_on"], ISO_DAY_FORMAT), F.lit("")))
-    rows = rows.withColumn("register_date", F.explode(F.when(F.size(dates) > 0, dates).otherwise(F.array(F.lit("")))))
-    changed = result.run_changes().withColumn("consent_changed", F.lit("Si"))
-    return (rows.join(statuses, ["run_idx", "vin"], "left").join(changed, ["run_idx", "vin"], "left")
-            .withColumn("consent_changed", F.coalesce("consent_changed", F.lit("No")))
+    given = F.filter("_states", lambda s: s["run_idx"] == F.col("run_idx"))["status"]
+    changed = F.coalesce(F.array_contains("_changes", F.col("run_idx")), F.lit(False))
+    return (rows.withColumn("register_date", F.explode(F.when(F.size(dates) > 0, dates).otherwise(F.array(F.lit("")))))
+            .withColumn("status", F.explode_outer(given))
+            .withColumn("consent_changed", F.when(changed, F.lit("Si")).otherwise(F.lit("No")))
             .join(result.runs, "run_idx").select(*RUN_REPORT_COLUMNS).distinct())
