@@ -14,9 +14,11 @@ from vinrecon.jobs import masters as jm
 from vinrecon.jobs import quality as jq
 from vinrecon.jobs import reconcile as jr
 from vinrecon.operators.feed import drop_public
+from vinrecon.plans.profile import customer_profile
 from vinrecon.plans.reconcile import once_per_run, reconcile_files, survey_send_history
+from vinrecon.plans.report import audit_report
 from vinrecon.schemas import FEED_COLUMNS
-from vinrecon.sources.tables import load_reconcile_inputs, read_table
+from vinrecon.sources.tables import load_master_tables, load_reconcile_inputs, read_table
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -70,6 +72,14 @@ def test_sent_rows_take_their_dates_without_another_join(spark):
     assert "Join" not in _plan(result.changed_vins())
 
 
+def test_report_records_meet_what_is_known_of_their_vin_in_one_join(spark):
+    tables = str(data_root() / "sf0.001")
+    masters, deliveries = load_master_tables(spark, tables), read_table(spark, tables, "deliveries")
+    statuses = spark.createDataFrame([("V1", "Si")], "vin string, status string")
+    joins = lambda df: len(re.findall(r"\bJoin ", df._jdf.queryExecution().optimizedPlan().toString()))
+    assert joins(audit_report(masters, deliveries, statuses, statuses)) == joins(customer_profile(masters, statuses)) + 1
+
+
 def test_send_history_keeps_one_row_per_vin(spark):
     inputs = load_reconcile_inputs(spark, str(data_root() / "sf0.001"))
     result = reconcile_files(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, 90)
