@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root, rows_of
 from tests.sequential_runs import all_runs
 from vinrecon.jobs import reconcile as jr
-from vinrecon.plans.reconcile import once_per_run, reconcile_files, reconcile_run
+from vinrecon.plans import reconcile
+from vinrecon.plans.reconcile import once_per_run, read_output, reconcile_files, reconcile_run, write_output
 from vinrecon.plans.rerun import RunArchive
 from vinrecon.schemas import BACKLOG_SCHEMA, FEED_COLUMNS
 from vinrecon.session import new_work_dir
@@ -85,6 +86,18 @@ def test_a_row_goes_out_once_per_run(spark):
     assert got == [("A", 1), ("A", 2), ("A", 3), ("A", 4), ("A", 9), ("B", 5), ("B", 6), ("C", 0)]
 
 
+def test_a_task_writes_few_rows_whatever_the_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(reconcile, "ROWS_PER_WRITER", 200, raising=False)
+    inputs = load_reconcile_inputs(spark, str(data_root() / "sf0.001"))
+    result = reconcile_files(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, 90)
+    path = new_work_dir(spark, "output")
+    write_output(result, path)
+    written = read_output(spark, path, result.columns)
+    assert rows_of(written.toPandas(), written.columns) == rows_of(result.output_rows().toPandas(), written.columns)
+    task = F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)
+    assert written.groupBy(task).count().agg(F.max("count")).first()[0] <= 600
+
+
 def _scenario(spark):
     """Seven vins over three runs; register rows and requests as they stand after the first run."""
     base = {c: "Y" for c in FEED_COLUMNS}

@@ -62,6 +62,9 @@ CLOSED_RELEASED = "released"
 CLOSED_RESENT = "resent"
 CLOSED_REPORTED = "reported"
 
+# About how many rows a task sorts into the folders of the runs.
+ROWS_PER_WRITER = 200_000
+
 # Above this many runs the run table is joined without a broadcast hint.
 _BROADCAST_RUNS_LIMIT = 100_000
 
@@ -507,10 +510,14 @@ def write_runs(result: ReconcileResult, root: str, history: bool = True) -> dict
 def write_output(result: ReconcileResult, path: str) -> None:
     """Write every run's output, one folder per run date.
 
-    Rebalance lets adaptive execution pack small runs together and split a large one, so each run folder
-    gets few files without any run being forced through a single task.
+    A task sorts its rows by folder. Ranges of run dates with about ``ROWS_PER_WRITER`` rows each keep that small
+    however many rows there are: small runs share a task, and a large one is split by a hash of the row.
     """
-    result.output_rows().hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date").parquet(path)
+    sent = result.sendings
+    times = F.col("last_idx") - F.col("first_idx") + 1 if "first_idx" in sent.columns else F.lit(None)
+    n_rows = sent.agg(F.sum(F.coalesce(times, F.lit(1)))).first()[0] or 0
+    (result.output_rows().repartitionByRange(n_rows // ROWS_PER_WRITER + 1, "run_date", F.xxhash64(*result.columns))
+     .write.mode("overwrite").partitionBy("run_date").parquet(path))
 
 
 def read_output(spark, path: str, columns) -> DataFrame:
