@@ -14,6 +14,7 @@ from vinrecon.jobs import masters as jm
 from vinrecon.jobs import quality as jq
 from vinrecon.jobs import reconcile as jr
 from vinrecon.operators.feed import drop_public
+from vinrecon.plans import reconcile
 from vinrecon.plans.profile import customer_profile
 from vinrecon.plans.reconcile import once_per_run, reconcile_files, survey_send_history
 from vinrecon.plans.report import audit_report
@@ -65,6 +66,19 @@ def test_rows_are_spread_over_runs_after_the_last_shuffle(spark):
         assert plan.index("Generate explode") < plan.index("Exchange")
 
 
+def test_rows_meet_the_facts_of_their_vin_without_being_sorted(spark, monkeypatch):
+    plans, staged = {}, reconcile.staged
+    monkeypatch.setattr(reconcile, "staged", lambda df, purpose, *a: plans.update({purpose: _plan(df)}) or staged(df, purpose, *a))
+    inputs = load_reconcile_inputs(spark, str(data_root() / "sf0.001"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as over tables too large to broadcast
+        reconcile_files(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, 90)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert set(re.findall(r"(\w+Join) \[vin#", plans["reconcile-rows"])) == {"ShuffledHashJoin"}
+
+
 def test_sent_rows_take_their_dates_without_another_join(spark):
     inputs = load_reconcile_inputs(spark, str(data_root() / "sf0.001"))
     result = reconcile_files(inputs.feed, inputs.backlog, inputs.deliveries, inputs.resend_requests, 90)

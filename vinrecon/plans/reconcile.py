@@ -62,8 +62,10 @@ CLOSED_RELEASED = "released"
 CLOSED_RESENT = "resent"
 CLOSED_REPORTED = "reported"
 
-# About how many rows a task sorts into the folders of the runs.
+# About how many rows a task sorts into the folders of the runs, and the most when that takes over 200 tasks:
+# up to 200 partitions Spark writes a shuffle straight to files and holds no task's rows in memory.
 ROWS_PER_WRITER = 200_000
+MAX_ROWS_PER_WRITER = 1_500_000
 
 # Above this many runs the run table is joined without a broadcast hint.
 _BROADCAST_RUNS_LIMIT = 100_000
@@ -291,7 +293,9 @@ def reconcile_runs(
     vins = (append(registered, waiting, asked).groupBy("vin")
             .agg(*[F.min(c).alias(c) for c in facts], F.collect_set("entry").alias(ENTRIES_COLUMN))
             .where(F.col("known_idx").isNotNull() | F.col("resend_idx").isNotNull())
-            .select("vin", "known_idx", "resend_idx", F.when(released, F.col("release_idx")).alias("release_idx"), ENTRIES_COLUMN))
+            .select("vin", "known_idx", "resend_idx", F.when(released, F.col("release_idx")).alias("release_idx"), ENTRIES_COLUMN)
+            # A table of the narrow facts takes far less memory than sorting the wide rows that meet them.
+            .hint("shuffle_hash"))
 
     rows = staged(append(join_hot_values(state, vins, "vin", "left", hot_vins),
                          normalize_feed(join_hot_values(arrived, vins, "vin", "left", hot_vins))), "reconcile-rows", rows_path)
@@ -510,13 +514,14 @@ def write_runs(result: ReconcileResult, root: str, history: bool = True) -> dict
 def write_output(result: ReconcileResult, path: str) -> None:
     """Write every run's output, one folder per run date.
 
-    A task sorts its rows by folder. Ranges of run dates with about ``ROWS_PER_WRITER`` rows each keep that small
-    however many rows there are: small runs share a task, and a large one is split by a hash of the row.
+    A task sorts its rows by folder. Ranges of run dates with ``ROWS_PER_WRITER`` to ``MAX_ROWS_PER_WRITER`` rows
+    keep that small however many there are: small runs share a task, and a large one is split by a hash of the row.
     """
     sent = result.sendings
     times = F.col("last_idx") - F.col("first_idx") + 1 if "first_idx" in sent.columns else F.lit(None)
     n_rows = sent.agg(F.sum(F.coalesce(times, F.lit(1)))).first()[0] or 0
-    (result.output_rows().repartitionByRange(n_rows // ROWS_PER_WRITER + 1, "run_date", F.xxhash64(*result.columns))
+    n_tasks = max(min(n_rows // ROWS_PER_WRITER, 199), n_rows // MAX_ROWS_PER_WRITER) + 1
+    (result.output_rows().repartitionByRange(n_tasks, "run_date", F.xxhash64(*result.columns))
      .write.mode("overwrite").partitionBy("run_date").parquet(path))
 
 
