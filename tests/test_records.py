@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pandas as pd
@@ -65,3 +66,17 @@ def test_backlog_log_equals_snapshots(spark):
     assert [(v, p) for v, _, p in now(log, second)] == [("", False), ("", True), ("A", True), ("A", True), ("A", False),
                                                         ("B", True), ("C", True), ("D", False)]
     assert {r.vin: r.note for r in log.rows(second).collect()}["D"] == "new"
+
+
+def test_backlog_rows_meet_their_closings_without_being_sorted(spark):
+    # made-up row of one vin
+    rows = spark.createDataFrame([("A", "VP", *[""] * (len(FEED_COLUMNS) - 2), False)], BACKLOG_SCHEMA)
+    log = BacklogLog(spark, new_work_dir(spark, "log"))
+    state = log.add(log.begin(rows), rows)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as over tables too large to broadcast
+        plan = log.rows(state)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert set(re.findall(r"(\w+Join) \[vin#", plan)) == {"ShuffledHashJoin"}

@@ -61,9 +61,12 @@ class BacklogLog:
             return base
         kind = F.coalesce("vehicle_type", F.lit(_NO_TYPE))
         # Per vin, the last run that closed rows of each vehicle type. Rows parked by then are closed.
-        closings = self._changes("closed", text_schema(["vin", "vehicle_type"]), state).groupBy(
-            "vin", kind.alias("kind")).agg(F.max("run").alias("last")).groupBy("vin").agg(
-            F.map_from_entries(F.collect_list(F.struct("kind", "last"))).alias("_closings"))
+        closings = (
+            self._changes("closed", text_schema(["vin", "vehicle_type"]), state)
+            .groupBy("vin", kind.alias("kind")).agg(F.max("run").alias("last"))
+            .groupBy("vin").agg(F.map_from_entries(F.collect_list(F.struct("kind", "last"))).alias("_closings"))
+            # A table of the narrow closings takes far less memory than sorting the wide rows that meet them.
+            .hint("shuffle_hash"))
         rows = base.withColumn("run", F.lit(state["base"])).unionByName(self._changes("parked", stored, state))
         closed = F.coalesce(F.try_element_at("_closings", kind) > F.col("run"), F.lit(False))
         return join_hot_values(rows, closings, "vin", "left").select(

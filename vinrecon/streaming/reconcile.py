@@ -20,6 +20,7 @@ from ..operators.skew import join_hot_values
 from ..plans.daily import StateStore
 from ..plans.reconcile import DEFAULT_LOOKBACK_DAYS, reconcile_files, write_output
 from ..schemas import STATE_COLUMN, text_schema
+from ..session import small_tasks
 from ..sources.feed_csv import file_date
 from ..sources.staging import staged, working_data
 from .ingest import feed_file_stream
@@ -48,7 +49,8 @@ def reconcile_stream(
             return
         rows = batch.persist()
         try:
-            with working_data(spark):
+            # A batch has its own session, and its rows meet those of the state in either.
+            with small_tasks(spark, batch.sparkSession), working_data(spark):
                 state = store.latest_backlog() or store.backlog.begin(initial_backlog)
                 waiting = store.backlog.rows(state).where(~F.col(STATE_COLUMN))
                 result = reconcile_files(rows, waiting, deliveries, resend_requests, days)
